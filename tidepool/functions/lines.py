@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A signed decimal integer in ASCII digits, optional sign.
-SIGNED_INT = r"^[+-]?[0-9]+$"
+# A signed decimal integer in ASCII digits, optional sign.  \z is the
+# absolute end of the text ($ would also accept a trailing line break).
+SIGNED_INT = r"^[+-]?[0-9]+\z"
 
 
 def _fields(line: Column) -> Column:

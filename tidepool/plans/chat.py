@@ -25,9 +25,14 @@ def chat_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "chat_records")
 
 
-def messages(records: DataFrame) -> DataFrame:
-    """Distinct records with a non-null message."""
-    return decoded_records(records).filter(F.col("value").isNotNull())
+def messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Records (distinct unless ``dedupe`` is off, for input already
+    de-duplicated upstream) with a non-null message."""
+    if dedupe:
+        return decoded_records(records).filter(F.col("value").isNotNull())
+    return (records.select(*RECORD_ID, F.col("key").cast("string").alias("key"),
+                           F.col("value").cast("string").alias("value"), "timestamp")
+            .filter(F.col("value").isNotNull()))
 
 
 def topic_echo_from(records: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def name_line_count_from(records: DataFrame, prefix: str = "N",
     """Running count of each whole message starting with ``prefix`` (case
     sensitive, no trimming), one row per matching record."""
     kept = (messages(records)
-            .filter(F.substring("value", 1, len(prefix)) == prefix)
+            .filter(F.col("value").startswith(prefix))
             .withColumnRenamed("value", "line"))
     counted = running(kept, ["line"], ARRIVAL_ORDER, Running(count="n"),
                       splits=order_splits(records, "timestamp"), carry=carry)

@@ -113,8 +113,12 @@ def month_profit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return month_profit_summary_from(sales_feed(spark, base_dir))
 
 
+# A sale date is written dd-MM-yyyy with exactly these digit counts.
+DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+
+
 def _sale_date(text):
-    return F.try_to_date(text, "dd-MM-yyyy")
+    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, "dd-MM-yyyy"))
 
 
 def profit_per_day_category_from(feed: DataFrame) -> DataFrame:
@@ -142,3 +146,111 @@ def sales_month_mismatch_from(feed: DataFrame) -> DataFrame:
 
 def sales_month_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_month_mismatch_from(sales_feed(spark, base_dir))
+
+
+# The default fold: sum the profit and count the lines, keeping the first
+# line's category and product (the accumulator is the left argument).
+SALES_FOLD_SCHEMA = "total_profit long, line_count long, category string, product string"
+
+
+def _sales_lift(row):
+    return (int(row["profit"]), 1, row["category"], row["product"])
+
+
+def _sales_combine(acc, new):
+    return (acc[0] + new[0], acc[1] + new[1], acc[2], acc[3])
+
+
+def arrival_order_fold_from(feed: DataFrame, lift=_sales_lift, combine=_sales_combine,
+                            acc_schema: str = SALES_FOLD_SCHEMA) -> DataFrame:
+    """Fold each month's valid lines in seq order with ``combine``, emitting
+    the running accumulator per line."""
+    from pyspark.sql import types as T
+    from tidepool.operators.fold import fold_in_order
+    schema = T._parse_datatype_string(acc_schema)
+    return fold_in_order(valid_from(feed), ["month"], ["seq"], ["profit", "category", "product"],
+                         lift, combine, schema, splits=order_splits(feed, "seq"))
+
+
+def arrival_order_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrival_order_fold_from(sales_feed(spark, base_dir)).select(
+        "seq", "month", "total_profit", "line_count", "category", "product")
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above compute, used by the tests to check them on real tables.
+_VALID_SALES_CTE = """
+sales_split AS (
+  SELECT seq, feed, arrived_at, line, string_split(line, ',') AS f FROM sales_feed),
+sales_checked AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(f[5], ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(f[5], ' ') AS INTEGER) END AS p FROM sales_split),
+sales_valid AS (
+  SELECT seq, feed, arrived_at, f[1] AS date_text, f[2] AS month, f[3] AS category,
+         f[4] AS product, p AS profit
+  FROM sales_checked WHERE line <> '' AND len(f) >= 5 AND p IS NOT NULL)"""
+
+SALES_LINES_VALIDATED_SQL = f"""
+WITH {_VALID_SALES_CTE},
+r AS (SELECT *, CASE WHEN line = '' THEN 'empty' WHEN len(f) < 5 THEN 'too_few_fields'
+                     WHEN p IS NULL THEN 'bad_profit' END AS reason FROM sales_checked)
+SELECT seq, feed,
+       CASE WHEN reason IS NULL THEN f[2] END AS month,
+       CASE WHEN reason IS NULL THEN f[3] END AS category,
+       CASE WHEN reason IS NULL THEN f[4] END AS product,
+       CASE WHEN reason IS NULL THEN p END AS profit, reason
+FROM r"""
+
+AVG_PROFIT_PER_MONTH_SQL = f"""
+WITH {_VALID_SALES_CTE}
+SELECT seq, month, CAST(sum(profit) OVER w AS DOUBLE) / count(*) OVER w AS avg_profit
+FROM sales_valid
+WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+PROFIT_EVERY_FIFTH_LINE_SQL = f"""
+WITH {_VALID_SALES_CTE},
+r AS (SELECT seq, month, first_value(category) OVER w AS category,
+             first_value(product) OVER w AS product,
+             CAST(sum(profit) OVER w AS BIGINT) AS total_profit, count(*) OVER w AS line_count
+      FROM sales_valid
+      WINDOW w AS (PARTITION BY month ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT * FROM r WHERE line_count % 5 = 0"""
+
+ARRIVAL_ORDER_FOLD_SQL = f"""
+WITH {_VALID_SALES_CTE}
+SELECT seq, month, CAST(sum(profit) OVER w AS BIGINT) AS total_profit,
+       count(*) OVER w AS line_count, first_value(category) OVER w AS category,
+       first_value(product) OVER w AS product
+FROM sales_valid
+WINDOW w AS (PARTITION BY month ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+PROFIT_BY_ARRIVAL_WINDOW_SQL = f"""
+WITH {_VALID_SALES_CTE},
+r AS (SELECT *, (epoch_us(arrived_at) // 1000) - ((epoch_us(arrived_at) // 1000) % 2000) AS ws
+      FROM sales_valid)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 2000) * 1000) AS window_end,
+       month, arg_min(category, seq) AS category, arg_min(product, seq) AS product,
+       CAST(sum(profit) AS BIGINT) AS total_profit, count(*) AS line_count
+FROM r GROUP BY ws, month"""
+
+MONTH_PROFIT_SUMMARY_SQL = f"""
+WITH {_VALID_SALES_CTE}
+SELECT month, CAST(sum(profit) AS BIGINT) AS total_profit, count(*) AS line_count,
+       CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit
+FROM sales_valid GROUP BY month"""
+
+PROFIT_PER_DAY_CATEGORY_SQL = f"""
+WITH {_VALID_SALES_CTE},
+r AS (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                     THEN CAST(try_strptime(date_text, '%d-%m-%Y') AS DATE) END AS sale_date
+      FROM sales_valid)
+SELECT sale_date, category, CAST(sum(profit) AS BIGINT) AS total_profit, count(*) AS line_count
+FROM r WHERE sale_date IS NOT NULL GROUP BY sale_date, category"""
+
+SALES_MONTH_MISMATCH_SQL = f"""
+WITH {_VALID_SALES_CTE},
+r AS (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+                     THEN CAST(try_strptime(date_text, '%d-%m-%Y') AS DATE) END AS d
+      FROM sales_valid)
+SELECT seq, date_text, month FROM r WHERE d IS NULL OR month <> monthname(d)"""
