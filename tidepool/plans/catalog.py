@@ -31,3 +31,17 @@ def record_schema_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per field of every stored record schema."""
     return (record_fields(read_table(spark, base_dir, "record_schemas"))
             .select("schema_name", "version", "position", "field_name", "spark_type", "nullable"))
+
+
+# Reference SQL (DuckDB, tables as views under their names): the column
+# listing with DuckDB's type names mapped to Spark's.
+DESCRIBE_TABLES_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'BLOB' THEN 'binary' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'FLOAT' THEN 'float' WHEN 'SMALLINT' THEN 'smallint'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'DOUBLE' THEN 'double' END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('reading_feed', 'sales_feed', 'op_records', 'chat_records', 'tweet_stream',
+                     'post_json', 'pizza_orders', 'record_schemas')"""

@@ -178,3 +178,101 @@ def frequent_words_from(records: DataFrame, threshold: float = 0.001,
 
 def frequent_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return frequent_words_from(chat_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above compute with their default parameters.
+_CHAT_CTE = """
+ch AS (
+  SELECT topic, partition, "offset", any_value(key) AS key, any_value(value) AS value,
+         any_value(timestamp) AS timestamp
+  FROM chat_records GROUP BY topic, partition, "offset"),
+msg AS (SELECT *, decode(value) AS txt FROM ch WHERE value IS NOT NULL),
+sp AS (
+  SELECT *, regexp_replace(txt, ' +$', '') AS s1,
+            regexp_replace(txt, '[ \\t\\n\\r\\f\\v]+$', '') AS s2 FROM msg),
+sp_words AS (
+  SELECT *, CASE WHEN txt <> '' AND s1 = '' THEN []::VARCHAR[] ELSE string_split(s1, ' ') END AS w1,
+            CASE WHEN txt <> '' AND s2 = '' THEN []::VARCHAR[]
+                 ELSE regexp_split_to_array(s2, '[ \\t\\n\\r\\f\\v]') END AS w2
+  FROM sp),
+tok_space AS (
+  SELECT topic, partition, "offset", timestamp, unnest(w1) AS word,
+         CAST(unnest(range(0, len(w1))) AS INTEGER) AS position FROM sp_words),
+tok_ws AS (
+  SELECT topic, partition, "offset", timestamp, unnest(w2) AS word,
+         CAST(unnest(range(0, len(w2))) AS INTEGER) AS position FROM sp_words),
+words_ne AS (SELECT * FROM tok_ws WHERE word <> '')"""
+
+TOPIC_ECHO_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT partition, "offset", decode(key) AS key, decode(value) AS value, timestamp FROM ch"""
+
+MESSAGE_TOKENS_SPACE_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT partition, "offset", position, word FROM tok_space"""
+
+MESSAGE_TOKENS_WHITESPACE_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT partition, "offset", position, word FROM tok_ws"""
+
+WORD_COUNT_RUNNING_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT partition, "offset", position, word,
+       count(*) OVER (PARTITION BY word ORDER BY timestamp, partition, "offset", position
+                      ROWS UNBOUNDED PRECEDING) AS n
+FROM tok_space"""
+
+NAME_LINE_COUNT_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT partition, "offset", txt AS line,
+       count(*) OVER (PARTITION BY txt ORDER BY timestamp, partition, "offset"
+                      ROWS UNBOUNDED PRECEDING) AS n
+FROM msg WHERE starts_with(txt, 'N')"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+WITH {_CHAT_CTE},
+w AS (SELECT *, (epoch_us(timestamp) // 1000) - ((epoch_us(timestamp) // 1000) % 5000) AS ws
+      FROM tok_ws)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+       word, count(*) AS n
+FROM w GROUP BY ws, word"""
+
+WORD_TOTALS_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT word, count(*) AS occurrences, count(DISTINCT (topic, partition, "offset")) AS messages
+FROM words_ne GROUP BY word"""
+
+TOP_WORDS_PER_HOUR_SQL = f"""
+WITH {_CHAT_CTE},
+c AS (SELECT date_trunc('hour', timestamp) AS hour, word, count(*) AS occurrences
+      FROM words_ne GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY occurrences DESC, word ASC) AS rank
+      FROM c)
+SELECT hour, CAST(rank AS INTEGER) AS rank, word, occurrences FROM r WHERE rank <= 10"""
+
+CHAT_USER_SESSIONS_SQL = f"""
+WITH {_CHAT_CTE},
+k AS (SELECT decode(key) AS user_key, epoch_us(timestamp) AS us, partition, "offset"
+      FROM ch WHERE key IS NOT NULL),
+s AS (SELECT *, CASE WHEN lag(us) OVER p IS NULL OR us - lag(us) OVER p > 300000000
+                     THEN 1 ELSE 0 END AS new_s
+      FROM k WINDOW p AS (PARTITION BY user_key ORDER BY us, partition, "offset")),
+g AS (SELECT *, sum(new_s) OVER (PARTITION BY user_key ORDER BY us, partition, "offset"
+                                 ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT user_key, make_timestamp(min(us)) AS session_start,
+       make_timestamp(max(us) + 300000000) AS session_end, count(*) AS messages
+FROM g GROUP BY user_key, sid"""
+
+# Exact distinct counts: the job's answer for hours with at most 1,000
+# distinct words, which covers every hour of the small test tables.
+APPROX_DISTINCT_WORDS_PER_HOUR_SQL = f"""
+WITH {_CHAT_CTE}
+SELECT date_trunc('hour', timestamp) AS hour, count(DISTINCT word) AS distinct_words
+FROM words_ne GROUP BY ALL"""
+
+FREQUENT_WORDS_APPROX_SQL = f"""
+WITH {_CHAT_CTE},
+c AS (SELECT word, count(*) AS est_occurrences FROM words_ne GROUP BY word)
+SELECT word, est_occurrences FROM c
+WHERE est_occurrences >= 0.001 * (SELECT count(*) FROM words_ne)"""

@@ -47,3 +47,21 @@ def record_dedup_from(dump: DataFrame) -> DataFrame:
 
 def kafka_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return record_dedup_from(read_table(spark, base_dir, "op_records"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+KAFKA_PARTITION_PROGRESS_SQL = """
+WITH r AS (SELECT topic, partition, "offset", timestamp FROM op_records
+           UNION ALL SELECT topic, partition, "offset", timestamp FROM chat_records)
+SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS copies,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM r GROUP BY topic, partition"""
+
+KAFKA_RECORD_DEDUP_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, topic, partition, "offset",
+       any_value(timestamp) AS timestamp, any_value(timestampType) AS timestampType,
+       count(*) AS copies
+FROM op_records GROUP BY topic, partition, "offset\""""

@@ -158,3 +158,96 @@ def top_tables_per_day_from(records: DataFrame, k: int = 10) -> DataFrame:
 
 def top_tables_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_tables_per_day_from(op_records(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above compute with their default parameters.
+_DECODED_OPS_CTE = """
+op_distinct AS (
+  SELECT topic, partition, "offset", any_value(value) AS value, any_value(timestamp) AS timestamp
+  FROM op_records GROUP BY topic, partition, "offset"),
+op_text AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM op_distinct),
+op_json AS (
+  SELECT *, coalesce(regexp_matches(txt, '^[ \\t\\n\\r]*[{]') AND json_valid(txt), false) AS is_obj
+  FROM op_text),
+op_fields AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN NULL
+         WHEN json_type(txt::JSON, '$.event_time') IN ('UBIGINT', 'BIGINT')
+           THEN TRY_CAST(json_extract_string(txt, '$.event_time') AS BIGINT)
+         WHEN json_type(txt::JSON, '$.event_time') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(txt, '$.event_time'), '[+-]?[0-9]+')
+           THEN TRY_CAST(json_extract_string(txt, '$.event_time') AS BIGINT) END AS et,
+    CASE WHEN is_obj AND json_type(txt::JSON, '$.table_name') = 'VARCHAR'
+         THEN json_extract_string(txt, '$.table_name') END AS tn,
+    CASE WHEN is_obj AND json_type(txt::JSON, '$.operation') = 'VARCHAR'
+         THEN json_extract_string(txt, '$.operation') END AS op
+  FROM op_json),
+op_reason AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_value' WHEN NOT is_obj THEN 'not_json'
+                 WHEN et IS NULL THEN 'bad_event_time' WHEN tn IS NULL THEN 'bad_table_name'
+                 WHEN op IS NULL THEN 'bad_operation' END AS reason
+  FROM op_fields),
+op_valid AS (
+  SELECT topic, partition, "offset", timestamp, et AS event_time, tn AS table_name,
+         op AS operation FROM op_reason WHERE reason IS NULL)"""
+
+OPERATION_RECORDS_VALIDATED_SQL = f"""
+WITH {_DECODED_OPS_CTE}
+SELECT partition, "offset", timestamp,
+       CASE WHEN reason IS NULL THEN et END AS event_time,
+       CASE WHEN reason IS NULL THEN tn END AS table_name,
+       CASE WHEN reason IS NULL THEN op END AS operation, reason
+FROM op_reason"""
+
+LATEST_OPERATION_EVERY_FIFTH_SQL = f"""
+WITH {_DECODED_OPS_CTE},
+n AS (SELECT *, row_number() OVER (ORDER BY timestamp, partition, "offset") AS position
+      FROM op_valid)
+SELECT position, event_time, table_name, operation FROM n WHERE position % 5 = 0"""
+
+DISTINCT_OPERATIONS_PER_WINDOW_SQL = f"""
+WITH {_DECODED_OPS_CTE},
+l AS (SELECT CASE WHEN json_type(txt::JSON, '$.event_time') IN ('UBIGINT', 'BIGINT')
+                  THEN TRY_CAST(json_extract_string(txt, '$.event_time') AS BIGINT) END AS event_time,
+             CASE WHEN json_type(txt::JSON, '$.operation') = 'VARCHAR'
+                  THEN json_extract_string(txt, '$.operation') END AS operation,
+             (epoch_us(timestamp) // 1000) - ((epoch_us(timestamp) // 1000) % 10000) AS ws
+      FROM op_json WHERE is_obj)
+SELECT DISTINCT event_time, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 10000) * 1000) AS window_end, operation
+FROM l"""
+
+LATEST_OPERATION_PER_TABLE_SQL = f"""
+WITH {_DECODED_OPS_CTE}
+SELECT table_name,
+       arg_max(event_time, (timestamp, partition, "offset")) AS event_time,
+       arg_max(operation, (timestamp, partition, "offset")) AS operation,
+       arg_max(partition, (timestamp, partition, "offset")) AS partition,
+       arg_max("offset", (timestamp, partition, "offset")) AS "offset",
+       max(timestamp) AS last_time
+FROM op_valid GROUP BY table_name"""
+
+OPERATIONS_PER_TABLE_HOUR_SQL = f"""
+WITH {_DECODED_OPS_CTE}
+SELECT date_trunc('hour', timestamp) AS hour, table_name, operation, count(*) AS records,
+       min(event_time) AS min_event_time, max(event_time) AS max_event_time
+FROM op_valid GROUP BY ALL"""
+
+OPERATION_COUNTS_SLIDING_SQL = f"""
+WITH {_DECODED_OPS_CTE},
+m AS (SELECT *, epoch_us(timestamp) // 1000 AS ms FROM op_valid),
+w AS (SELECT m.*, (ms - (ms % 600000)) - k * 600000 AS ws
+      FROM m CROSS JOIN range(0, 6) r(k))
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000) * 1000) AS window_end,
+       operation, count(*) AS records
+FROM w WHERE ws + 3600000 > ms GROUP BY ws, operation"""
+
+TOP_TABLES_PER_DAY_SQL = f"""
+WITH {_DECODED_OPS_CTE},
+c AS (SELECT CAST(timestamp AS DATE) AS day, table_name, count(*) AS records
+      FROM op_valid GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY records DESC,
+                                   table_name ASC) AS rank FROM c)
+SELECT day, rank, table_name, records FROM r WHERE rank <= 10"""

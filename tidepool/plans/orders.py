@@ -87,3 +87,28 @@ def typed_parquet_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed_roundtrip_from(spark, pizza_orders(spark, base_dir),
                                 read_table(spark, base_dir, "record_schemas"),
                                 new_run_dir(spark, "typed-orders"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SHIPPED_ORDERS_SQL = """
+SELECT seq, order_id, place_time, addr_lon, addr_lat, pizza_type, status
+FROM pizza_orders WHERE status = 'Shipped'"""
+
+ORDERS_PER_MINUTE_BY_TYPE_SQL = """
+WITH m AS (SELECT *, epoch_us(place_time) // 1000 AS ms FROM pizza_orders),
+w AS (SELECT *, max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - 100000 AS wm,
+             ms - (((ms % 60000) + 60000) % 60000) AS ws FROM m)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       pizza_type, count(DISTINCT order_id) AS orders
+FROM w WHERE wm IS NULL OR ws + 60000 > wm GROUP BY ws, pizza_type"""
+
+ORDER_STATUS_UPSERT_SQL = """
+SELECT order_id, arg_max(status, seq) AS status, arg_max(place_time, seq) AS place_time,
+       arg_max(addr_lon, seq) AS addr_lon, arg_max(addr_lat, seq) AS addr_lat,
+       arg_max(pizza_type, seq) AS pizza_type, count(*) AS updates, max(seq) AS last_seq
+FROM pizza_orders WHERE status IS NOT NULL GROUP BY order_id"""
+
+TYPED_PARQUET_ROUNDTRIP_SQL = """
+SELECT order_id, place_time, addr_lon, addr_lat, CAST(pizza_type AS INTEGER) AS pizza_type, status
+FROM pizza_orders"""

@@ -36,3 +36,20 @@ def write_typed_posts(spark: SparkSession, base_dir: str, table_path: str,
     write_quarantine(conformed.filter(F.col("reason").isNotNull()).select("doc_id", "reason"),
                      quarantine_path)
     conformed.unpersist()
+
+
+# Reference SQL (DuckDB, tables as views under their names): posts that
+# conform to post_record v1 (username and tweet JSON strings, timestamp a
+# JSON integer within 64 bits).
+JSON_TO_TYPED_RECORDS_SQL = """
+WITH p AS (
+  SELECT doc_id, CASE WHEN regexp_matches(body, '^[ \\t\\n\\r]*[{]') AND json_valid(body)
+                      THEN body::JSON END AS j
+  FROM post_json)
+SELECT doc_id, json_extract_string(j, '$.username') AS username,
+       json_extract_string(j, '$.tweet') AS tweet,
+       TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) AS timestamp
+FROM p
+WHERE json_type(j, '$.username') = 'VARCHAR' AND json_type(j, '$.tweet') = 'VARCHAR'
+  AND json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+  AND TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) IS NOT NULL"""

@@ -264,3 +264,131 @@ def sample_from(feed: DataFrame, fraction: float = 0.01, seed: int = 42) -> Data
 
 def sampled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_from(reading_feed(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above compute with their default parameters.
+_VALID_READINGS_CTE = """
+rd_split AS (
+  SELECT seq, feed, arrived_at, line, string_split(line, ',') AS f FROM reading_feed),
+rd_checked AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(f[1], ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS t,
+            CASE WHEN regexp_full_match(trim(f[2], ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(f[2], ' ') AS INTEGER) END AS v
+  FROM rd_split),
+rd_reason AS (
+  SELECT *, CASE WHEN line = '' THEN 'empty' WHEN len(f) < 2 THEN 'too_few_fields'
+                 WHEN t IS NULL THEN 'bad_time' WHEN v IS NULL THEN 'bad_value' END AS reason
+  FROM rd_checked),
+rd_valid AS (
+  SELECT seq, feed, arrived_at, line, t AS ms, v AS value FROM rd_reason WHERE reason IS NULL),
+rd_marked AS (
+  SELECT *, max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+  FROM rd_valid)"""
+
+READINGS_VALIDATED_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT seq, feed, arrived_at,
+       CASE WHEN reason IS NULL THEN make_timestamp(t * 1000) END AS event_time,
+       CASE WHEN reason IS NULL THEN v END AS value, reason
+FROM rd_reason"""
+
+READING_TUMBLING_SUM_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+w AS (SELECT *, ms - (((ms % 5000) + 5000) % 5000) AS ws FROM rd_marked)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS rows
+FROM w WHERE wm IS NULL OR ws + 5000 > wm GROUP BY ws"""
+
+READING_SLIDING_SUM_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+w AS (SELECT m.*, (ms - (((ms % 2000) + 2000) % 2000)) - k * 2000 AS ws
+      FROM rd_marked m CROSS JOIN range(0, 2) r(k))
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 4000) * 1000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS rows
+FROM w WHERE ws + 4000 > ms AND (wm IS NULL OR ws + 4000 > wm) GROUP BY ws"""
+
+READING_SESSION_SUM_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+c AS (SELECT * FROM rd_marked WHERE wm IS NULL OR ms + 1000 > wm),
+s AS (SELECT *, CASE WHEN lag(ms) OVER (ORDER BY ms, seq) IS NULL
+                       OR ms - lag(ms) OVER (ORDER BY ms, seq) > 1000 THEN 1 ELSE 0 END AS new_s
+      FROM c),
+g AS (SELECT *, sum(new_s) OVER (ORDER BY ms, seq ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+SELECT make_timestamp(min(ms) * 1000) AS session_start,
+       make_timestamp((max(ms) + 1000) * 1000) AS session_end,
+       CAST(sum(value) AS BIGINT) AS total, count(*) AS rows
+FROM g GROUP BY sid"""
+
+LATE_READING_REPORT_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+w AS (SELECT *, ms - (((ms % 5000) + 5000) % 5000) + 5000 AS we FROM rd_marked)
+SELECT seq, feed, make_timestamp(ms * 1000) AS event_time, make_timestamp(we * 1000) AS window_end,
+       make_timestamp(wm * 1000) AS watermark, wm - ms AS lateness_ms
+FROM w WHERE wm IS NOT NULL AND we <= wm"""
+
+FEED_TUMBLING_STATS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+w AS (SELECT *, ms - (((ms % 60000) + 60000) % 60000) AS ws FROM rd_valid)
+SELECT feed, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       count(*) AS rows, CAST(sum(value) AS BIGINT) AS total, min(value) AS min_value,
+       max(value) AS max_value
+FROM w GROUP BY feed, ws"""
+
+FEED_SESSIONS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+s AS (SELECT *, CASE WHEN lag(ms) OVER p IS NULL OR ms - lag(ms) OVER p > 30000
+                     THEN 1 ELSE 0 END AS new_s
+      FROM rd_valid WINDOW p AS (PARTITION BY feed ORDER BY ms, seq)),
+g AS (SELECT *, sum(new_s) OVER (PARTITION BY feed ORDER BY ms, seq ROWS UNBOUNDED PRECEDING) AS sid
+      FROM s)
+SELECT feed, make_timestamp(min(ms) * 1000) AS session_start,
+       make_timestamp((max(ms) + 30000) * 1000) AS session_end, count(*) AS rows,
+       CAST(sum(value) AS BIGINT) AS total
+FROM g GROUP BY feed, sid"""
+
+READING_ARRIVAL_INDEX_SQL = """
+SELECT seq, row_number() OVER (ORDER BY seq) AS position FROM reading_feed"""
+
+FEED_QUALITY_SUMMARY_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+lines AS (SELECT feed, count(*) AS lines, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid,
+                 count(*) - count(DISTINCT line) AS replays, min(arrived_at) AS first_arrival,
+                 max(arrived_at) AS last_arrival
+          FROM rd_reason GROUP BY feed),
+hw AS (SELECT feed, ms, max(ms) OVER (PARTITION BY feed ORDER BY seq
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h
+       FROM rd_valid),
+late AS (SELECT feed, count(*) FILTER (WHERE ms < h - 60000) AS late FROM hw GROUP BY feed)
+SELECT l.feed, lines, invalid, replays, coalesce(late, 0) AS late, first_arrival, last_arrival
+FROM lines l LEFT JOIN late USING (feed)"""
+
+REPEATED_READING_LINES_SQL = """
+SELECT feed, line, count(*) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
+FROM reading_feed GROUP BY feed, line HAVING count(*) >= 2"""
+
+FEED_SLIDING_AVG_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+w AS (SELECT v.*, (ms - (((ms % 10000) + 10000) % 10000)) - k * 10000 AS ws
+      FROM rd_valid v CROSS JOIN range(0, 6) r(k))
+SELECT feed, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + 60000) * 1000) AS window_end, count(*) AS rows,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg_value
+FROM w WHERE ws + 60000 > ms GROUP BY feed, ws"""
+
+FEED_SILENCE_GAPS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+t AS (SELECT DISTINCT feed, ms FROM rd_valid),
+p AS (SELECT feed, ms, lag(ms) OVER (PARTITION BY feed ORDER BY ms) AS prev FROM t)
+SELECT feed, make_timestamp(prev * 1000) AS gap_start, make_timestamp(ms * 1000) AS gap_end,
+       ms - prev AS gap_ms
+FROM p WHERE ms - prev > 60000"""
+
+FEED_ARRIVAL_LAG_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+l AS (SELECT feed, date_trunc('hour', arrived_at) AS hour,
+             (epoch_us(arrived_at) // 1000) - ms AS lag_ms FROM rd_valid)
+SELECT feed, hour, count(*) AS rows, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms,
+       count(*) FILTER (WHERE lag_ms > 60000) AS over_minute
+FROM l GROUP BY feed, hour"""

@@ -193,3 +193,93 @@ def show_inferred(spark: SparkSession, base_dir: str, rows: int = 20) -> None:
     df = inspect_json_schema(spark, base_dir)
     df.printSchema()
     df.show(rows, truncate=False)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above compute with their default parameters.
+_TWEETS_CTE = """
+tw AS (
+  SELECT seq, received_at, payload,
+         CASE WHEN regexp_matches(payload, '^[ \\t\\n\\r]*[{]') AND json_valid(payload)
+              THEN payload::JSON END AS j
+  FROM tweet_stream),
+tw_status AS (
+  SELECT * FROM tw
+  WHERE j IS NOT NULL AND NOT json_exists(j, '$.delete') AND NOT json_exists(j, '$.limit'))"""
+
+ENGLISH_TWEETS_SQL = f"""
+WITH {_TWEETS_CTE}
+SELECT seq,
+       CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN json_extract_string(j, '$.text')
+            ELSE CAST(json_extract(j, '$.text') AS VARCHAR) END AS text,
+       1 AS n
+FROM tw
+WHERE j IS NOT NULL AND json_type(j, '$.user') = 'OBJECT'
+  AND json_type(j, '$.user.lang') = 'VARCHAR' AND json_extract_string(j, '$.user.lang') = 'en'
+  AND json_exists(j, '$.text')"""
+
+TWEETS_PER_USER_LANG_WINDOW_SQL = f"""
+WITH {_TWEETS_CTE},
+w AS (SELECT CASE WHEN json_type(j, '$.user.lang') = 'VARCHAR'
+                  THEN json_extract_string(j, '$.user.lang') END AS user_lang,
+             (epoch_us(received_at) // 1000) - ((epoch_us(received_at) // 1000) % 60000) AS ws
+      FROM tw_status)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       user_lang, count(*) AS statuses
+FROM w GROUP BY ws, user_lang"""
+
+_STATUS_ID = """CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END"""
+
+TWEET_STATUS_DEDUP_SQL = f"""
+WITH {_TWEETS_CTE},
+s AS (SELECT *, {_STATUS_ID} AS status_id FROM tw_status)
+SELECT status_id, min(seq) AS seq, arg_min(received_at, seq) AS received_at, count(*) AS receipts,
+       arg_min(payload, seq) AS payload
+FROM s WHERE status_id IS NOT NULL GROUP BY status_id"""
+
+_CREATED_AT = """CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
+     AND regexp_full_match(json_extract_string(j, '$.created_at'),
+         '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}')
+   THEN try_strptime(substr(json_extract_string(j, '$.created_at'), 5),
+                     '%b %d %H:%M:%S +0000 %Y') END"""
+
+_HASHTAGS = """coalesce(list_filter(list_transform(json_extract(j, '$.entities.hashtags[*]'),
+       lambda h: CASE WHEN json_type(h, '$.text') = 'VARCHAR' THEN json_extract_string(h, '$.text') END),
+       lambda x: x IS NOT NULL), []::VARCHAR[])"""
+
+HASHTAG_COUNTS_PER_DAY_SQL = f"""
+WITH {_TWEETS_CTE},
+s AS (SELECT {_STATUS_ID} AS status_id, {_CREATED_AT} AS created_at, {_HASHTAGS} AS tags
+      FROM tw_status),
+t AS (SELECT DISTINCT CAST(created_at AS DATE) AS day, status_id, unnest(tags) AS hashtag
+      FROM s WHERE status_id IS NOT NULL AND created_at IS NOT NULL)
+SELECT day, hashtag, count(*) AS statuses FROM t GROUP BY day, hashtag"""
+
+_STR = "CASE WHEN json_type(j, '{p}') = 'VARCHAR' THEN json_extract_string(j, '{p}') END"
+
+TWEET_FIELDS_FLATTENED_SQL = f"""
+WITH {_TWEETS_CTE},
+k AS (SELECT *, CASE WHEN j IS NULL THEN 'invalid' WHEN json_exists(j, '$.delete') THEN 'delete'
+                     WHEN json_exists(j, '$.limit') THEN 'limit' ELSE 'status' END AS kind FROM tw),
+s AS (SELECT seq, kind, CASE WHEN kind = 'status' THEN j END AS j FROM k)
+SELECT seq, kind, {_STATUS_ID} AS status_id, {_CREATED_AT} AS created_at,
+       {_STR.format(p='$.text')} AS text, {_STR.format(p='$.lang')} AS lang,
+       CASE WHEN json_type(j, '$.user.id') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id,
+       {_STR.format(p='$.user.screen_name')} AS screen_name,
+       {_STR.format(p='$.user.lang')} AS user_lang,
+       CASE WHEN kind = 'status' THEN {_HASHTAGS} END AS hashtags
+FROM s"""
+
+# Exact distinct counts: the job's answer for groups of at most 1,000
+# distinct users, which covers every group of the small test tables.
+APPROX_DISTINCT_USERS_PER_LANG_SQL = f"""
+WITH {_TWEETS_CTE},
+u AS (SELECT CASE WHEN json_type(j, '$.user.lang') = 'VARCHAR'
+                  THEN json_extract_string(j, '$.user.lang') END AS user_lang,
+             CASE WHEN json_type(j, '$.user.id') IN ('UBIGINT', 'BIGINT')
+                  THEN TRY_CAST(json_extract_string(j, '$.user.id') AS BIGINT) END AS user_id
+      FROM tw_status WHERE json_type(j, '$.user') = 'OBJECT')
+SELECT user_lang, count(DISTINCT user_id) AS distinct_users FROM u
+WHERE user_id IS NOT NULL GROUP BY user_lang"""
