@@ -104,10 +104,12 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) *
 FROM w WHERE wm IS NULL OR ws + 60000 > wm GROUP BY ws, pizza_type"""
 
 ORDER_STATUS_UPSERT_SQL = """
-SELECT order_id, arg_max(status, seq) AS status, arg_max(place_time, seq) AS place_time,
-       arg_max(addr_lon, seq) AS addr_lon, arg_max(addr_lat, seq) AS addr_lat,
-       arg_max(pizza_type, seq) AS pizza_type, count(*) AS updates, max(seq) AS last_seq
-FROM pizza_orders WHERE status IS NOT NULL GROUP BY order_id"""
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) AS rn,
+         count(*) OVER (PARTITION BY order_id) AS updates
+  FROM pizza_orders WHERE status IS NOT NULL)
+SELECT order_id, status, place_time, addr_lon, addr_lat, pizza_type, updates, seq AS last_seq
+FROM s WHERE rn = 1"""
 
 TYPED_PARQUET_ROUNDTRIP_SQL = """
 SELECT order_id, place_time, addr_lon, addr_lat, CAST(pizza_type AS INTEGER) AS pizza_type, status
