@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tidepool.plans import chat, kafka, operations, orders, readings, sales, tweets, catalog
@@ -44,14 +46,26 @@ def con_small(small_dir):
 
 
 @pytest.fixture(scope="module")
-def con_odd(data_root):
-    import os
-    return duckdb_over(os.path.join(data_root, "..", "odd") if False else os.path.join(
-        os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd"))
+def odd_dir(data_root):
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
+@pytest.fixture(scope="module")
+def con_odd(odd_dir):
+    return duckdb_over(odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_matches_reference_small(spark, small_dir, con_small, name):
     job, sql = ALL[name]
     assert_same(job(spark, small_dir), con_small, sql)
+
+
+@pytest.mark.parametrize("name", sorted(ALL))
+def test_matches_reference_odd(spark, odd_dir, con_odd, name):
+    job, sql = ALL[name]
+    assert_same(job(spark, odd_dir), con_odd, sql)
