@@ -8,7 +8,7 @@ stated exactly without a Python parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import SIGNED_INT
@@ -23,6 +23,18 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str, name: str = "_doc") -> DataFrame:
+    """Add ``name``: the VARIANT of JSON column ``text``, parsed once per row.
+
+    A parsed column referenced by several filters and fields would otherwise
+    be inlined by the optimizer into each use and the text re-parsed every
+    time.  Producing it from a one-element ``explode`` makes it the output of
+    a generator, which Catalyst computes once and does not copy into
+    predicates or projections above it.
+    """
+    return df.withColumn(name, F.explode(F.array(parse(F.col(text)))))
+
+
 def is_object_text(text: Column, parsed: Column) -> Column:
     """True when ``text`` is a well-formed JSON object (surrounding space allowed)."""
     return (text.rlike(r"^[ \t\n\r]*\{") & parsed.isNotNull()).astype("boolean")

@@ -138,7 +138,7 @@ def conform_json(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     null when required, or of the wrong JSON type.  Extra keys are ignored.
     """
     parsed = F.col("_doc")
-    out = df.withColumn("_doc", J.parse(F.col(text)))
+    out = J.with_parsed(df, text)
     reason = F.when(~J.is_object_text(F.col(text), parsed), F.lit("not_object"))
     typed_cols = {}
     for field in schema.fields:

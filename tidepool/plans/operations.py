@@ -36,22 +36,28 @@ def decode_operations(records: DataFrame) -> DataFrame:
     ``bad_event_time``, ``bad_table_name``, ``bad_operation``.  Fields are
     null on rejected records.
     """
-    text = F.try_validate_utf8(F.col("value"))
-    doc = J.parse(text)
+    text = F.col("_text")
+    doc = F.col("_doc")
     event_time = J.integer_or_numeric_string(doc, "$.event_time")
     table_name = J.string_field(doc, "$.table_name")
     operation = J.string_field(doc, "$.operation")
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when(~F.coalesce(J.is_object_text(text, doc), F.lit(False)), F.lit("not_json"))
-              .when(event_time.isNull(), F.lit("bad_event_time"))
-              .when(table_name.isNull(), F.lit("bad_table_name"))
-              .when(operation.isNull(), F.lit("bad_operation")))
+              .when(F.col("event_time").isNull(), F.lit("bad_event_time"))
+              .when(F.col("table_name").isNull(), F.lit("bad_table_name"))
+              .when(F.col("operation").isNull(), F.lit("bad_operation")))
     ok = F.col("reason").isNull()
-    return (distinct_records(records)
-            .withColumn("reason", reason)
-            .withColumn("event_time", F.when(ok, event_time))
-            .withColumn("table_name", F.when(ok, table_name))
-            .withColumn("operation", F.when(ok, operation)))
+    decoded = (J.with_parsed(distinct_records(records)
+                             .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
+               .withColumn("event_time", event_time)
+               .withColumn("table_name", table_name)
+               .withColumn("operation", operation)
+               .withColumn("reason", reason))
+    return (decoded
+            .withColumn("event_time", F.when(ok, F.col("event_time")))
+            .withColumn("table_name", F.when(ok, F.col("table_name")))
+            .withColumn("operation", F.when(ok, F.col("operation")))
+            .drop("_text", "_doc"))
 
 
 def valid_operations(records: DataFrame) -> DataFrame:
@@ -81,10 +87,10 @@ def lenient_operations(records: DataFrame) -> DataFrame:
     """Distinct records whose value is a UTF-8 JSON object, with
     ``event_time`` (the JSON integer, else null) and ``operation`` (the JSON
     string, else null)."""
-    text = F.try_validate_utf8(F.col("value"))
-    doc = J.parse(text)
-    return (distinct_records(records)
-            .filter(F.coalesce(J.is_object_text(text, doc), F.lit(False)))
+    parsed = J.with_parsed(distinct_records(records)
+                           .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
+    doc = F.col("_doc")
+    return (parsed.filter(F.coalesce(J.is_object_text(F.col("_text"), doc), F.lit(False)))
             .select("partition", "offset", "timestamp",
                     J.integer_field(doc, "$.event_time").alias("event_time"),
                     J.string_field(doc, "$.operation").alias("operation")))

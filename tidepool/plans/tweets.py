@@ -29,7 +29,7 @@ def tweet_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def with_doc(stream: DataFrame) -> DataFrame:
     """Add ``_doc`` (parsed payload) and ``_is_object``."""
-    return (stream.withColumn("_doc", J.parse(F.col("payload")))
+    return (J.with_parsed(stream, "payload")
             .withColumn("_is_object", F.coalesce(J.is_object_text(F.col("payload"), F.col("_doc")),
                                                  F.lit(False))))
 
