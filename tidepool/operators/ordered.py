@@ -19,8 +19,8 @@ is split in two passes that each stay bounded:
 4. The prefix (the carry from earlier buckets) is joined back on
    ``(key, bucket)`` and combined with the local value.
 
-The large data crosses exactly one shuffle (step 2); steps 3 and 4 move
-only the small table of bucket totals.  With no key, that table has at most
+The rows cross exactly one shuffle (step 2); steps 3 and 4 move only
+partial aggregates and the small table of bucket totals.  With no key, that table has at most
 ``buckets`` rows and is broadcast.
 """
 
@@ -129,19 +129,17 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
         local = local.withColumn(f"_lm_{name}", F.max(col).over(w_incl))
         if not spec.inclusive:
             local = local.withColumn(f"_lx_{name}", F.max(col).over(w_excl))
+
+    # Bucket totals are a grouped aggregate of the input itself: partial
+    # aggregation runs before the shuffle, so only one row per (key, bucket)
+    # and task crosses the network, not the rows.
+    aggs = [F.count(F.lit(1)).alias("_t_count")]
+    aggs += [F.sum(col).alias(f"_t_{n}") for n, col in spec.sums.items()]
+    aggs += [F.max(col).alias(f"_tm_{n}") for n, col in spec.maxes.items()]
     if spec.firsts:
-        first_struct = F.struct(*[F.col(c).alias(c) for c in spec.firsts])
-        local = local.withColumn("_lf", F.first(first_struct).over(w_incl))
-
-    # Bucket totals come from the last running value of each (key, bucket):
-    # the data is already partitioned by (key, bucket), so this aggregate
-    # adds no shuffle of its own.
-    aggs = [F.max("_n").cast("long").alias("_t_count")]
-    aggs += [F.max_by(f"_ls_{n}", "_n").alias(f"_t_{n}") for n in spec.sums]
-    aggs += [F.max(f"_lm_{n}").alias(f"_tm_{n}") for n in spec.maxes]
-    if spec.firsts:
-        aggs.append(F.min_by("_lf", "_n").alias("_tf"))
-    totals = local.groupBy(*part).agg(*aggs)
+        aggs.append(F.min_by(F.struct(*[F.col(c).alias(c) for c in spec.firsts]),
+                             F.struct(*[F.col(c) for c in order])).alias("_tf"))
+    totals = b.groupBy(*part).agg(*aggs)
     if carry is not None:
         totals = totals.unionByName(_carry_totals(carry, keys, spec), allowMissingColumns=True)
 
