@@ -65,3 +65,9 @@ SELECT any_value(key) AS key, any_value(value) AS value, topic, partition, "offs
        any_value(timestamp) AS timestamp, any_value(timestampType) AS timestampType,
        count(*) AS copies
 FROM op_records GROUP BY topic, partition, "offset\""""
+
+
+def write_record_dedup(spark: SparkSession, base_dir: str, table: str, path: str) -> None:
+    """The de-duplicated records of a landed dump as a Parquet table."""
+    from tidepool.sinks.files import write_parquet
+    write_parquet(record_dedup_from(read_table(spark, base_dir, table)), path)

@@ -83,11 +83,12 @@ def latest_operation_every_fifth(spark: SparkSession, base_dir: str) -> DataFram
     return every_nth_operation_from(op_records(spark, base_dir), 5)
 
 
-def lenient_operations(records: DataFrame) -> DataFrame:
+def lenient_operations(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records whose value is a UTF-8 JSON object, with
     ``event_time`` (the JSON integer, else null) and ``operation`` (the JSON
-    string, else null)."""
-    parsed = J.with_parsed(distinct_records(records)
+    string, else null).  ``dedupe=False`` is for input already
+    de-duplicated upstream."""
+    parsed = J.with_parsed((distinct_records(records) if dedupe else records)
                            .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
     doc = F.col("_doc")
     return (parsed.filter(F.coalesce(J.is_object_text(F.col("_text"), doc), F.lit(False)))
@@ -257,3 +258,26 @@ c AS (SELECT CAST(timestamp AS DATE) AS day, table_name, count(*) AS records
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY records DESC,
                                    table_name ASC) AS rank FROM c)
 SELECT day, rank, table_name, records FROM r WHERE rank <= 10"""
+
+
+def write_operations(spark: SparkSession, base_dir: str, table_path: str,
+                     quarantine_path: str) -> None:
+    """Valid operations typed by the stored ``table_operation`` schema, and
+    rejected records with their reason in a quarantine folder."""
+    from tidepool.functions.schemas import stored_schema
+    from tidepool.sinks.files import write_validated
+    schema = stored_schema(read_table(spark, base_dir, "record_schemas"), "table_operation", 1)
+    write_validated(decode_operations(op_records(spark, base_dir)), OPERATION_FIELDS, table_path,
+                    quarantine_path, ["topic", "partition", "offset", "timestamp", "value",
+                                      "reason"], schema=schema)
+
+
+def write_every_fifth_operation(spark: SparkSession, base_dir: str, path: str,
+                                every: int = 5) -> None:
+    """Every ``every``-th valid operation as Parquet under the stored
+    ``table_operation`` schema."""
+    from tidepool.functions.schemas import stored_schema
+    from tidepool.sinks.files import enforce_schema, write_parquet
+    schema = stored_schema(read_table(spark, base_dir, "record_schemas"), "table_operation", 1)
+    write_parquet(enforce_schema(every_nth_operation_from(op_records(spark, base_dir), every),
+                                 schema), path)

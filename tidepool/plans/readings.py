@@ -392,3 +392,20 @@ l AS (SELECT feed, date_trunc('hour', arrived_at) AS hour,
 SELECT feed, hour, count(*) AS rows, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms,
        count(*) FILTER (WHERE lag_ms > 60000) AS over_minute
 FROM l GROUP BY feed, hour"""
+
+
+def write_readings(spark: SparkSession, base_dir: str, table_path: str,
+                   quarantine_path: str) -> None:
+    """Valid readings to a typed table, rejected lines with their reason to a
+    quarantine folder."""
+    from tidepool.sinks.files import write_validated
+    write_validated(validated_from(reading_feed(spark, base_dir)),
+                    ["seq", "feed", "arrived_at", "event_time", "value"], table_path,
+                    quarantine_path, ["seq", "feed", "arrived_at", "line", "reason"])
+
+
+def write_late_readings(spark: SparkSession, base_dir: str, side_path: str,
+                        size="5 seconds", delay=0) -> None:
+    """The rows a tumbling window would drop, into a side folder."""
+    from tidepool.sinks.files import write_parquet
+    write_parquet(late_reading_report_from(reading_feed(spark, base_dir), size, delay), side_path)

@@ -254,3 +254,24 @@ r AS (SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{{2}}-[0-9]{{2}}-[0
                      THEN CAST(try_strptime(date_text, '%d-%m-%Y') AS DATE) END AS d
       FROM sales_valid)
 SELECT seq, date_text, month FROM r WHERE d IS NULL OR month <> monthname(d)"""
+
+
+def write_sales_lines(spark: SparkSession, base_dir: str, table_path: str,
+                      quarantine_path: str) -> None:
+    """Valid sales lines to a typed table, rejected lines with their reason to
+    a quarantine folder."""
+    from tidepool.sinks.files import write_validated
+    write_validated(validated_from(sales_feed(spark, base_dir)),
+                    ["seq", "feed", "month", "category", "product", "profit"], table_path,
+                    quarantine_path, ["seq", "feed", "arrived_at", "line", "reason"])
+
+
+def write_avg_profit_lines(spark: SparkSession, base_dir: str, lines_path: str,
+                           quarantine_path: str) -> None:
+    """Running averages as ``(month,avg)`` text lines into a new folder (fails
+    if it exists), and rejected lines into a quarantine folder."""
+    from tidepool.sinks.files import write_lines, write_quarantine
+    feed = sales_feed(spark, base_dir)
+    write_lines(avg_profit_lines(avg_profit_per_month_from(feed)), lines_path)
+    write_quarantine(validated_from(feed).filter(F.col("reason").isNotNull())
+                     .select("seq", "feed", "arrived_at", "line", "reason"), quarantine_path)

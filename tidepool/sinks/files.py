@@ -65,3 +65,19 @@ def read_hourly_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_quarantine(rejected: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Keep rejected rows with their reason, as Parquet, for later inspection."""
     write_parquet(rejected, path, mode)
+
+
+def write_validated(validated: DataFrame, columns: list[str], path: str,
+                    quarantine_path: str, quarantine_columns: list[str],
+                    schema: T.StructType | None = None) -> None:
+    """Write good rows (``reason`` null) to a Parquet table and rejected rows
+    with their reason to a quarantine folder.
+
+    The validated input is computed once per output; each write only scans
+    the columns it needs."""
+    good = validated.filter(F.col("reason").isNull()).select(*columns)
+    if schema is not None:
+        good = enforce_schema(good, schema)
+    write_parquet(good, path)
+    write_quarantine(validated.filter(F.col("reason").isNotNull()).select(*quarantine_columns),
+                     quarantine_path)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.plans import chat, operations, orders, sales, tweets
+from tidepool.functions import json as J
+from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.state import run_with_state
 
@@ -174,3 +175,151 @@ def windowed_word_count_stream(records: DataFrame, output_path: str, checkpoint:
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
 
+
+
+def name_line_count_stream(records: DataFrame, output_root: str, state_root: str,
+                           checkpoint: str, prefix: str = "N", trigger: dict | None = None):
+    """Running count of each whole message starting with ``prefix``; counts
+    carry on across micro-batches (state is one count per distinct line)."""
+    deduped = records.dropDuplicates(RECORD_ID)
+
+    def step(batch: DataFrame, carry: DataFrame | None):
+        result = chat.name_line_count_from(batch, prefix, carry)
+        totals = result.groupBy("line").agg(F.max("n").alias("n"))
+        if carry is not None:
+            totals = totals.unionByName(carry.select("line", "n"))
+        return result, totals.groupBy("line").agg(F.max("n").alias("n"))
+    return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
+
+
+def _latest_state(step_latest, key: str, order: str):
+    """A step that merges each batch's latest rows into the current-state table.
+
+    A stored row is replaced only by a row that is later by ``order``, so a
+    replayed or out-of-date batch never reverts a newer row."""
+    def step(batch: DataFrame, carry: DataFrame | None):
+        latest = step_latest(batch)
+        if carry is not None:
+            latest = latest.unionByName(carry)
+        merged = (latest.groupBy(key)
+                  .agg(F.max_by(F.struct(*[c for c in latest.columns if c != key]),
+                                F.col(order)).alias("_row"))
+                  .select(key, "_row.*"))
+        return merged.drop(order), merged
+    return step
+
+
+def latest_operation_per_table_stream(records: DataFrame, output_root: str, state_root: str,
+                                      checkpoint: str, trigger: dict | None = None):
+    """Upsert the latest valid operation per table name, by arrival order.
+    The newest batch folder of ``output_root`` is the current table."""
+    def latest(batch: DataFrame) -> DataFrame:
+        return (operations.latest_per_table_from(batch)
+                .withColumn("_order", F.struct("last_time", "partition", "offset")))
+    step = _latest_state(latest, "table_name", "_order")
+    return run_with_state(records, step, output_root, state_root, checkpoint, trigger)
+
+
+def order_status_upsert_stream(feed: DataFrame, output_root: str, state_root: str,
+                               checkpoint: str, trigger: dict | None = None):
+    """Upsert the current status per order; update counts add up across
+    batches and a row older than the stored ``last_seq`` never wins."""
+    def step(batch: DataFrame, carry: DataFrame | None):
+        latest = orders.order_status_from(batch)
+        if carry is not None:
+            latest = latest.unionByName(carry)
+        merged = (latest.groupBy("order_id")
+                  .agg(F.max_by(F.struct("status", "place_time", "addr_lon", "addr_lat",
+                                         "pizza_type", "last_seq"), F.col("last_seq")).alias("_r"),
+                       F.sum("updates").alias("updates"))
+                  .select("order_id", "_r.status", "_r.place_time", "_r.addr_lon", "_r.addr_lat",
+                          "_r.pizza_type", "updates", "_r.last_seq"))
+        return merged, merged
+    return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
+
+
+def reading_window_sum_stream(feed: DataFrame, output_path: str, checkpoint: str,
+                              size: str = "5 seconds", slide: str | None = None,
+                              delay: str = "0 seconds", trigger: dict | None = None):
+    """Sum per event-time window over all feeds with Spark's watermark: a
+    window is emitted once, when the watermark passes its end, into hourly
+    folders of the hour it was emitted.  Late rows are dropped by the
+    watermark (Spark starts dropping one micro-batch later than the per-row
+    rule of the batch job)."""
+    valid = readings.valid_from(feed).withWatermark("event_time", delay)
+    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
+    sums = (valid.groupBy(window.alias("w"))
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "total", "rows"))
+    lines = sums.select(
+        F.concat(F.lit("("), F.col("window_start").cast("string"), F.lit(","),
+                 F.col("total").cast("string"), F.lit(")")).alias("value"),
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("bucket"))
+    return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def reading_session_sum_stream(feed: DataFrame, output_path: str, checkpoint: str,
+                               gap: str = "1 second", delay: str = "0 seconds",
+                               trigger: dict | None = None):
+    """Sum per burst over all feeds with a streaming session window.  A
+    streaming session window needs a grouping key; pooling all feeds uses a
+    constant one, so session state sits in one task (per-feed sessions
+    spread out)."""
+    valid = readings.valid_from(feed).withWatermark("event_time", delay)
+    # A literal key would be folded away; a key computed from the row is not.
+    pooled = (F.col("ms") * 0).alias("_all")
+    sums = (valid.groupBy(pooled, F.session_window("event_time", gap).alias("s"))
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
+            .select(F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                    "total", "rows"))
+    return (sums.writeStream.format("parquet").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def distinct_operations_stream(records: DataFrame, table_path: str, checkpoint: str,
+                               size: str = "10 seconds", trigger: dict | None = None):
+    """Insert distinct ``(event_time, window, operation)`` rows per
+    processing-time window into a Parquet table, through SQL over a view.
+    Windows close on a zero-delay watermark on the record time."""
+    spark = records.sparkSession
+    # Copies are exact, so keying the de-duplication on the record time too
+    # lets the watermark evict its state.
+    deduped = (records.withWatermark("timestamp", "0 seconds")
+               .dropDuplicates([*RECORD_ID, "timestamp"]))
+    lenient = operations.lenient_operations(deduped, dedupe=False)
+    lenient.createOrReplaceTempView("table_operations")
+    rows = spark.sql(f"""
+        SELECT event_time, window.start AS window_start, window.end AS window_end, operation
+        FROM table_operations
+        GROUP BY event_time, window(timestamp, '{size}'), operation""")
+    return (rows.writeStream.format("parquet").outputMode("append")
+            .option("path", table_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def tweet_status_dedup_stream(stream: DataFrame, output_path: str, checkpoint: str,
+                              horizon: str = "1 hour", trigger: dict | None = None):
+    """First receipt of each status id; repeats within ``horizon`` of
+    arrival time are dropped, and state older than the horizon is evicted."""
+    ids = (tweets.statuses(stream)
+           .withColumn("status_id", J.integer_field(F.col("_doc"), "$.id"))
+           .filter(F.col("status_id").isNotNull())
+           .withWatermark("received_at", horizon)
+           .dropDuplicatesWithinWatermark(["status_id"])
+           .select("status_id", "seq", "received_at", "payload"))
+    return (ids.writeStream.format("parquet").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def sampled_readings_stream(feed: DataFrame, output_path: str, checkpoint: str,
+                            fraction: float = 0.01, seed: int = 42, trigger: dict | None = None):
+    """The same per-row sample as the batch job: the decision depends only on
+    the seed and ``seq``, never on how rows are split into micro-batches."""
+    return (readings.sample_from(feed, fraction, seed).writeStream.format("parquet")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
