@@ -190,6 +190,17 @@ def _carry_totals(carry: DataFrame, keys: list[str], spec: Running) -> DataFrame
     return carry.select(*cols)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    A scan reads its input more than once (quantiles, rows, totals).  When
+    that input is itself the output of a scan, each read would recompute
+    the earlier scan, and chained scans would grow the plan exponentially;
+    a reliable checkpoint cuts the lineage so each scan runs once.
+    """
+    return df.checkpoint(eager=True)
+
+
 def arrival_index(df: DataFrame, order: list[str], name: str = "position", *,
                   keys: list[str] | None = None,
                   splits: list[float] | None = None) -> DataFrame:

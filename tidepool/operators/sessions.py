@@ -11,7 +11,8 @@ over time ranges (:mod:`tidepool.operators.ordered`):
 2. session start = largest start time at or before the row.
 
 Each row then carries its session's start, and a plain grouped aggregate on
-``(keys, session_start)`` with partial aggregation finishes the job.
+``(keys, session_start)`` with partial aggregation finishes the job.  The
+rows between the two scans are checkpointed, so the first scan runs once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordered import Running, order_splits, running
+from tidepool.operators.ordered import Running, materialize, order_splits, running
 from tidepool.operators.windows import duration_ms
 
 
@@ -32,10 +33,10 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
     splits = order_splits(df, ms)
     prev = running(df, keys, order, Running(maxes={"_prev_ms": ms}, inclusive=False),
                    splits=splits)
-    starts = prev.withColumn(
+    starts = materialize(prev.withColumn(
         "_start_ms",
         F.when(F.col("_prev_ms").isNull() | (F.col(ms) - F.col("_prev_ms") > gap_ms),
-               F.col(ms)))
+               F.col(ms))))
     tagged = running(starts, keys, order, Running(maxes={name: "_start_ms"}), splits=splits)
     return tagged.drop("_prev_ms", "_start_ms")
 

@@ -38,11 +38,11 @@ def kafka_partition_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_dedup_from(dump: DataFrame) -> DataFrame:
-    """Each record once, all columns unchanged, with its number of copies."""
-    others = [c for c in KAFKA_COLUMNS if c not in RECORD_ID]
-    return (dump.groupBy(*RECORD_ID)
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-            .select(*KAFKA_COLUMNS, "copies"))
+    """Each record once, all columns unchanged, with its number of copies.
+
+    Copies are exact, so grouping on every column is grouping on the record
+    id; it keeps the aggregate hash-based with partial counts."""
+    return dump.groupBy(*KAFKA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def kafka_record_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, parse_reading, timestamp_to_millis
-from tidepool.operators.ordered import Running, arrival_index, order_splits, previous_max, running
+from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
+                                        previous_max, running)
 from tidepool.operators.sessions import session_totals
 from tidepool.operators.windows import (duration_ms, on_time, sliding, tumbling,
                                         window_bounds, with_watermark)
@@ -76,8 +77,9 @@ def reading_session_sum_from(feed: DataFrame, gap="1 second", delay=0) -> DataFr
     gap_ms = duration_ms(gap)
     valid = valid_from(feed)
     marked = with_watermark(valid, ["seq"], "ms", delay, splits=order_splits(feed, "seq"))
-    counted = marked.filter(F.col("watermark_ms").isNull()
-                            | (F.col("ms") + F.lit(gap_ms) > F.col("watermark_ms")))
+    counted = materialize(marked.filter(F.col("watermark_ms").isNull()
+                                        | (F.col("ms") + F.lit(gap_ms) > F.col("watermark_ms")))
+                          .select("seq", "ms", "value"))
     sessions = session_totals(counted, [], "ms", gap_ms,
                               [F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows")],
                               tiebreak=["seq"])
@@ -208,7 +210,7 @@ def feed_silence_gaps_from(feed: DataFrame, threshold="60 seconds") -> DataFrame
     """Per feed, stretches of event time longer than ``threshold`` with no
     valid reading, between consecutive distinct event times."""
     threshold_ms = duration_ms(threshold)
-    times = valid_from(feed).select("feed", "ms").distinct()
+    times = materialize(valid_from(feed).select("feed", "ms").distinct())
     prev = previous_max(times, ["ms"], "ms", "_prev", keys=["feed"])
     gaps = prev.filter(F.col("ms") - F.col("_prev") > threshold_ms)
     return gaps.select("feed", millis_to_timestamp(F.col("_prev")).alias("gap_start"),

@@ -36,11 +36,16 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: redelivered copies share ``(topic, partition, offset)``.
 
-    Copies are exact, so any survivor is the record.  Spark plans this as a
-    partial aggregate before the shuffle, so a record delivered many times
-    collapses map-side instead of piling onto one task.
+    Copies are exact, so removing duplicate rows keeps each record once.
+    ``distinct`` plans a hash aggregate with partial aggregation before the
+    shuffle, so a record delivered many times collapses map-side instead of
+    piling onto one task (keeping the first of each id instead would need a
+    sort of every task's rows).  On a stream, use ``dropDuplicates`` on the
+    record id, whose state Spark keeps across micro-batches.
     """
-    return records.dropDuplicates(RECORD_ID)
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def message_text(value: Column) -> Column:
