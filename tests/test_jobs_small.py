@@ -221,3 +221,18 @@ def test_flattened_kinds(spark):
     assert (s.status_id, s.created_at, s.user_id, s.user_lang, s.hashtags) == (
         7, dt.datetime(2026, 3, 2, 0, 1, 17), 9, " en", ["x", "y"])
     assert out[4].status_id is None and out[4].hashtags == []
+
+
+def test_order_lifecycle(spark):
+    import datetime as dt
+    from tidepool.plans import orders
+    cols = ("seq long, order_id long, place_time timestamp, addr_lon float, addr_lat float, "
+            "pizza_type smallint, status string")
+    t = dt.datetime(2026, 3, 2)
+    rows = [(1, 7, t, 1.0, 1.0, 2, "Inprocess"), (2, 8, t, None, None, 3, "Shipped"),
+            (3, 7, t, 1.0, 1.0, 2, "Shipped"), (4, 8, t, None, None, 3, "Inprocess"),
+            (5, 7, t, 1.0, 1.0, 2, "SHIPPED"), (6, 7, t, 1.0, 1.0, 2, None),
+            (7, 7, t, 1.0, 1.0, 2, "Delivered")]
+    out = orders.order_lifecycle_from(spark.createDataFrame(rows, cols))
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [(7, 1, 3, 7, 5, True), (8, 4, 2, None, 2, False)]

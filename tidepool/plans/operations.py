@@ -281,3 +281,35 @@ def write_every_fifth_operation(spark: SparkSession, base_dir: str, path: str,
     schema = stored_schema(read_table(spark, base_dir, "record_schemas"), "table_operation", 1)
     write_parquet(enforce_schema(every_nth_operation_from(op_records(spark, base_dir), every),
                                  schema), path)
+
+
+# The operations a table-operation record normally carries.
+KNOWN_OPERATIONS = ["insert", "update", "delete"]
+
+
+def operation_mix_from(records: DataFrame) -> DataFrame:
+    """Per table name, how many valid operations were inserts, updates,
+    deletes and anything else (exact text, so 'Insert' counts as other).
+
+    Conditional counts in one grouped aggregate: one pass, partial
+    aggregation, no pivot pass to discover the values."""
+    valid = valid_operations(records)
+    counts = [F.sum((F.col("operation") == op).cast("long")).alias(f"{op}s")
+              for op in KNOWN_OPERATIONS]
+    other = F.sum((~F.col("operation").isin(KNOWN_OPERATIONS)).cast("long")).alias("others")
+    return (valid.groupBy("table_name")
+            .agg(*counts, other, F.count(F.lit(1)).alias("records")))
+
+
+def operation_mix_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operation_mix_from(op_records(spark, base_dir))
+
+
+OPERATION_MIX_PER_TABLE_SQL = f"""
+WITH {_DECODED_OPS_CTE}
+SELECT table_name, count(*) FILTER (WHERE operation = 'insert') AS inserts,
+       count(*) FILTER (WHERE operation = 'update') AS updates,
+       count(*) FILTER (WHERE operation = 'delete') AS deletes,
+       count(*) FILTER (WHERE operation NOT IN ('insert', 'update', 'delete')) AS others,
+       count(*) AS records
+FROM op_valid GROUP BY table_name"""

@@ -114,3 +114,40 @@ FROM s WHERE rn = 1"""
 TYPED_PARQUET_ROUNDTRIP_SQL = """
 SELECT order_id, place_time, addr_lon, addr_lat, CAST(pizza_type AS INTEGER) AS pizza_type, status
 FROM pizza_orders"""
+
+
+# The statuses an order passes through, in order.
+LIFECYCLE = ["Inprocess", "Shipped", "Delivered"]
+
+
+def order_lifecycle_from(orders: DataFrame) -> DataFrame:
+    """Per order: the arrival (seq) of the first row of each status, how many
+    rows it sent, and whether its statuses first arrived in lifecycle order.
+
+    Status text must match exactly; other spellings are counted in ``rows``
+    only.  One grouped aggregate with conditional minimums."""
+    firsts = [F.min(F.when(F.col("status") == s, F.col("seq"))).alias(f"first_{s.lower()}_seq")
+              for s in LIFECYCLE]
+    agg = orders.groupBy("order_id").agg(*firsts, F.count(F.lit(1)).alias("rows"))
+    seen = [F.col(f"first_{s.lower()}_seq") for s in LIFECYCLE]
+    # in order: every status seen arrives after every earlier status seen
+    pairs = [F.coalesce(a < b, F.lit(True)) for i, a in enumerate(seen) for b in seen[i + 1:]]
+    in_order = pairs[0]
+    for p in pairs[1:]:
+        in_order = in_order & p
+    return agg.withColumn("in_order", in_order)
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_lifecycle_from(pizza_orders(spark, base_dir))
+
+
+ORDER_LIFECYCLE_SQL = """
+WITH f AS (
+  SELECT order_id, min(seq) FILTER (WHERE status = 'Inprocess') AS a,
+         min(seq) FILTER (WHERE status = 'Shipped') AS b,
+         min(seq) FILTER (WHERE status = 'Delivered') AS c, count(*) AS rows
+  FROM pizza_orders GROUP BY order_id)
+SELECT order_id, a AS first_inprocess_seq, b AS first_shipped_seq, c AS first_delivered_seq, rows,
+       coalesce(a < b, true) AND coalesce(a < c, true) AND coalesce(b < c, true) AS in_order
+FROM f"""

@@ -411,3 +411,21 @@ def write_late_readings(spark: SparkSession, base_dir: str, side_path: str,
     """The rows a tumbling window would drop, into a side folder."""
     from tidepool.sinks.files import write_parquet
     write_parquet(late_reading_report_from(reading_feed(spark, base_dir), size, delay), side_path)
+
+
+def value_histogram_from(feed: DataFrame, width: int = 10) -> DataFrame:
+    """Per feed, valid reading values counted in bins ``[start, start + width)``;
+    rare values far above the usual range land in their own bins."""
+    binned = valid_from(feed).withColumn(
+        "bin_start", (F.col("value") - F.pmod(F.col("value"), F.lit(width))).cast("long"))
+    return binned.groupBy("feed", "bin_start").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def reading_value_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return value_histogram_from(reading_feed(spark, base_dir))
+
+
+READING_VALUE_HISTOGRAM_SQL = f"""
+WITH {_VALID_READINGS_CTE}
+SELECT feed, CAST(value - (((value % 10) + 10) % 10) AS BIGINT) AS bin_start, count(*) AS rows
+FROM rd_valid GROUP BY ALL"""
