@@ -38,9 +38,9 @@ from tidepool.session import shuffle_width
 
 BUCKET = "_bucket"
 _KEY = "_order_key"
-# Upper bound on the number of order ranges, which bounds the broadcast
-# table of bucket totals for unkeyed scans.
-MAX_BUCKETS = 100_000
+# Upper bound on the number of order ranges.  It bounds the broadcast table
+# of bucket totals for unkeyed scans and the size of the quantile sketch.
+MAX_BUCKETS = 20_000
 
 
 def _numeric(df: DataFrame, column: str) -> Column:
@@ -69,7 +69,8 @@ def order_splits(df: DataFrame, column: str, buckets: int | None = None) -> list
         return []
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.select(_numeric(df, column).alias(_KEY))
-    found = keyed.approxQuantile(_KEY, probs, 1.0 / (4 * buckets))
+    # A rank error of half a range keeps every range under twice its share.
+    found = keyed.approxQuantile(_KEY, probs, 1.0 / (2 * buckets))
     return sorted({q for q in found if q is not None and not math.isnan(q)})
 
 

@@ -14,6 +14,8 @@ allowed delay.  The high-water mark comes from the parallel prefix scan in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def sliding(df: DataFrame, ms: str, size, slide, prefix: str = "window") -> Data
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     last = floor_to(F.col(ms), slide_ms)
     first = floor_to(F.col(ms) - F.lit(size_ms), slide_ms) + F.lit(slide_ms)
-    starts = F.sequence(first, last, F.lit(slide_ms).cast("long"))
+    # With a size below the slide some rows fall in no window at all.
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))
     return (df.withColumn(f"{prefix}_start_ms", F.explode(starts))
               .withColumn(f"{prefix}_end_ms", F.col(f"{prefix}_start_ms") + F.lit(size_ms)))
 
@@ -78,3 +81,61 @@ def window_bounds(df: DataFrame, prefix: str = "window") -> DataFrame:
     return (df.withColumn(f"{prefix}_start", millis_to_timestamp(F.col(f"{prefix}_start_ms")))
               .withColumn(f"{prefix}_end", millis_to_timestamp(F.col(f"{prefix}_end_ms")))
               .drop(f"{prefix}_start_ms", f"{prefix}_end_ms"))
+
+
+def _ceil_to(ms: Column, step_ms: int) -> Column:
+    return floor_to(ms - F.lit(1), step_ms) + F.lit(step_ms)
+
+
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+
+
+def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
+                      aggs: dict[str, tuple[str, str | None]],
+                      watermark: str | None = None) -> DataFrame:
+    """Sliding-window aggregates computed from panes.
+
+    Copying each row into every window that holds it multiplies the data by
+    ``size / slide`` before anything is aggregated.  Instead rows are first
+    aggregated per pane of width ``gcd(size, slide)`` (every row of a pane
+    lies in the same windows), and only the pane totals are spread over
+    their windows and merged.  ``aggs`` maps an output name to ``(kind,
+    column)`` with kind ``sum``, ``count``, ``min`` or ``max``.
+
+    With ``watermark`` (a column of epoch ms, null for none), a row is left
+    out of every window ending at or before its watermark.  Window ends grow
+    with window starts, so the windows a row misses are always the earliest
+    ones; rows are grouped by pane and by how many leading windows they
+    miss, which keeps the rule exact.
+
+    Returns ``keys, window_start_ms, window_end_ms`` and the aggregates.
+    """
+    size_ms, slide_ms = duration_ms(size), duration_ms(slide)
+    pane_ms = math.gcd(size_ms, slide_ms)
+    pane = floor_to(F.col(ms), pane_ms)
+    first = _ceil_to(pane + F.lit(pane_ms - size_ms), slide_ms)
+    last = floor_to(pane, slide_ms)
+    windows = ((last - first) / F.lit(slide_ms) + F.lit(1)).cast("long")
+    rows = df.withColumn("_pane", pane).withColumn("_first", first).withColumn("_n", windows)
+    if watermark:
+        late = ((floor_to(F.col(watermark) - F.lit(size_ms), slide_ms) - F.col("_first"))
+                / F.lit(slide_ms) + F.lit(1)).cast("long")
+        skip = F.when(F.col(watermark).isNull(), F.lit(0)).otherwise(
+            F.least(F.greatest(late, F.lit(0)), F.col("_n")))
+        rows = rows.withColumn("_skip", skip.cast("long"))
+    else:
+        rows = rows.withColumn("_skip", F.lit(0).cast("long"))
+    partial = []
+    for name, (kind, col) in aggs.items():
+        if kind == "count":
+            partial.append(F.count(F.lit(1)).alias(name))
+        else:
+            partial.append({"sum": F.sum, "min": F.min, "max": F.max}[kind](col).alias(name))
+    panes = (rows.filter(F.col("_skip") < F.col("_n"))
+             .groupBy(*keys, "_pane", "_first", "_skip").agg(*partial))
+    starts = F.sequence(F.col("_first") + F.col("_skip") * F.lit(slide_ms),
+                        floor_to(F.col("_pane"), slide_ms), F.lit(slide_ms).cast("long"))
+    spread = panes.withColumn("window_start_ms", F.explode(starts))
+    merged = spread.groupBy(*keys, "window_start_ms").agg(
+        *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
+    return merged.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))

@@ -15,7 +15,7 @@ from tidepool.functions import json as J
 from tidepool.functions.lines import timestamp_to_millis
 from tidepool.operators.ordered import arrival_index, order_splits
 from tidepool.operators.ranking import top_k_per_group
-from tidepool.operators.windows import sliding, tumbling, window_bounds
+from tidepool.operators.windows import sliding_aggregate, tumbling, window_bounds
 from tidepool.sources.kafka import ARRIVAL_ORDER, distinct_records
 from tidepool.sources.tables import read_table
 
@@ -145,9 +145,8 @@ def operations_per_table_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 def operation_counts_sliding_from(records: DataFrame, size="1 hour",
                                   slide="10 minutes") -> DataFrame:
     valid = valid_operations(records).withColumn("_ms", timestamp_to_millis(F.col("timestamp")))
-    win = sliding(valid, "_ms", size, slide)
-    agg = (win.groupBy("window_start_ms", "window_end_ms", "operation")
-           .agg(F.count(F.lit(1)).alias("records")))
+    agg = sliding_aggregate(valid, ["operation"], "_ms", size, slide,
+                            {"records": ("count", None)})
     return window_bounds(agg).select("window_start", "window_end", "operation", "records")
 
 

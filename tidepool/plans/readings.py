@@ -15,7 +15,7 @@ from tidepool.functions.lines import millis_to_timestamp, parse_reading, timesta
 from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
                                         previous_max, running)
 from tidepool.operators.sessions import session_totals
-from tidepool.operators.windows import (duration_ms, on_time, sliding, tumbling,
+from tidepool.operators.windows import (duration_ms, on_time, sliding_aggregate, tumbling,
                                         window_bounds, with_watermark)
 from tidepool.sources.tables import read_table
 
@@ -63,8 +63,10 @@ def reading_sliding_sum_from(feed: DataFrame, size="4 seconds", slide="2 seconds
     so a row can count in a later window and not an earlier one."""
     valid = valid_from(feed)
     marked = with_watermark(valid, ["seq"], "ms", delay, splits=order_splits(feed, "seq"))
-    win = sliding(marked, "ms", size, slide)
-    return _window_sums(win.filter(on_time(F.col("window_end_ms"), F.col("watermark_ms"))))
+    sums = sliding_aggregate(marked, [], "ms", size, slide,
+                             {"total": ("sum", "value"), "rows": ("count", None)},
+                             watermark="watermark_ms")
+    return window_bounds(sums).select("window_start", "window_end", "total", "rows")
 
 
 def reading_sliding_sum(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,9 +196,8 @@ def repeated_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_sliding_avg_from(feed: DataFrame, size="1 minute", slide="10 seconds") -> DataFrame:
     """Moving average per feed over sliding event-time windows."""
-    win = sliding(valid_from(feed), "ms", size, slide)
-    agg = (win.groupBy("feed", "window_start_ms", "window_end_ms")
-           .agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("_sum")))
+    agg = sliding_aggregate(valid_from(feed), ["feed"], "ms", size, slide,
+                            {"rows": ("count", None), "_sum": ("sum", "value")})
     return (window_bounds(agg)
             .select("feed", "window_start", "window_end", "rows",
                     (F.col("_sum").cast("double") / F.col("rows")).alias("avg_value")))

@@ -31,8 +31,13 @@ Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
 def state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
     """The state committed by the latest batch before ``batch_id``, if any.
 
-    State folders are ``batch=<id>``; partition discovery lists them and a
-    folder only counts once its write job committed."""
+    State folders are ``batch=<id>``.  Batch ids are consecutive, so the
+    previous batch's folder is read directly; only when it is missing are
+    the committed folders listed."""
+    try:
+        return spark.read.parquet(os.path.join(state_root, f"batch={batch_id - 1}"))
+    except AnalysisException:
+        pass
     try:
         states = spark.read.parquet(state_root)
     except AnalysisException:
