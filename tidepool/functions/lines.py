@@ -21,6 +21,18 @@ def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, evaluated exactly once per row.
+
+    The optimizer inlines a derived column into every filter and projection
+    that uses it, so a parse referenced by a validity filter, a window key
+    and a watermark would run once per use.  Columns produced by a generator
+    (``inline`` of a one-element array) are computed once and are not
+    copied into operators above it."""
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def signed_int(text: Column, type_name: str) -> Column:
     """``text`` as an integer of ``type_name`` (``int`` or ``bigint``), or null.
 
@@ -44,14 +56,13 @@ def parse_sales(df: DataFrame, line: str = "line") -> DataFrame:
               .when(F.size(parts) < 5, F.lit("too_few_fields"))
               .when(profit.isNull(), F.lit("bad_profit")))
     ok = reason.isNull()
-    return (df.withColumn("_parts", parts)
-              .withColumn("reason", reason)
-              .withColumn("sale_date_text", F.when(ok, F.get(F.col("_parts"), 0)))
-              .withColumn("month", F.when(ok, F.get(F.col("_parts"), 1)))
-              .withColumn("category", F.when(ok, F.get(F.col("_parts"), 2)))
-              .withColumn("product", F.when(ok, F.get(F.col("_parts"), 3)))
-              .withColumn("profit", F.when(ok, profit))
-              .drop("_parts"))
+    return computed_once(df, {
+        "reason": reason,
+        "sale_date_text": F.when(ok, F.get(parts, 0)),
+        "month": F.when(ok, F.get(parts, 1)),
+        "category": F.when(ok, F.get(parts, 2)),
+        "product": F.when(ok, F.get(parts, 3)),
+        "profit": F.when(ok, profit)})
 
 
 def parse_reading(df: DataFrame, line: str = "line") -> DataFrame:
@@ -71,12 +82,9 @@ def parse_reading(df: DataFrame, line: str = "line") -> DataFrame:
               .when(ms.isNull(), F.lit("bad_time"))
               .when(value.isNull(), F.lit("bad_value")))
     ok = reason.isNull()
-    return (df.withColumn("_parts", parts)
-              .withColumn("reason", reason)
-              .withColumn("ms", F.when(ok, ms))
-              .withColumn("value", F.when(ok, value))
-              .withColumn("event_time", millis_to_timestamp(F.col("ms")))
-              .drop("_parts"))
+    parsed = computed_once(df, {"reason": reason, "ms": F.when(ok, ms),
+                                "value": F.when(ok, value)})
+    return parsed.withColumn("event_time", millis_to_timestamp(F.col("ms")))
 
 
 def millis_to_timestamp(ms: Column) -> Column:
