@@ -81,3 +81,22 @@ def write_validated(validated: DataFrame, columns: list[str], path: str,
     write_parquet(good, path)
     write_quarantine(validated.filter(F.col("reason").isNotNull()).select(*quarantine_columns),
                      quarantine_path)
+
+
+def console(df: DataFrame, checkpoint: str, num_rows: int = 20, trigger: dict | None = None):
+    """Print a stream's rows per micro-batch, untruncated."""
+    return (df.writeStream.format("console").option("truncate", "false")
+            .option("numRows", str(num_rows)).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def rolling_text(lines: DataFrame, path: str, checkpoint: str, bucket: str = "bucket",
+                 max_records_per_file: int | None = None, trigger: dict | None = None):
+    """Stream ``value`` lines into one folder per bucket.  Files roll at every
+    micro-batch and, optionally, every ``max_records_per_file`` lines; the
+    sink's log commits them, so readers never see a partial batch."""
+    writer = (lines.select("value", bucket).writeStream.format("text").partitionBy(bucket)
+              .option("path", path).option("checkpointLocation", checkpoint))
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
