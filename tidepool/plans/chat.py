@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.lines import timestamp_to_millis
 from tidepool.functions.tokens import SPACE, WHITESPACE, explode_words
+from tidepool.operators.heavy_hitters import frequent_items
 from tidepool.operators.ordered import Running, order_splits, running
 from tidepool.operators.ranking import top_k_per_group
 from tidepool.operators.sessions import session_totals
@@ -162,18 +163,10 @@ def approx_distinct_words_per_hour(spark: SparkSession, base_dir: str) -> DataFr
 
 def frequent_words_from(records: DataFrame, threshold: float = 0.001,
                         error: float = 0.0001) -> DataFrame:
-    """Words holding at least ``threshold`` of all word occurrences.
-
-    Counts come from a partial-then-final aggregate, so each task holds one
-    counter per distinct word it saw and spills when that grows; the total N
-    is a one-row aggregate broadcast to the filter.  Counts are exact, which
-    is within the allowed ``error``."""
-    del error  # exact counts satisfy any allowed under-count
-    counts = words(records).groupBy("word").agg(F.count(F.lit(1)).alias("est_occurrences"))
-    total = words(records).agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("est_occurrences") >= F.lit(threshold) * F.col("_total"))
-            .select("word", "est_occurrences"))
+    """Words holding at least ``threshold`` of all word occurrences, with
+    estimates at most ``error x N`` below the exact counts, from per-task
+    summaries of bounded size (see :mod:`tidepool.operators.heavy_hitters`)."""
+    return frequent_items(words(records), "word", threshold, error)
 
 
 def frequent_words_approx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,9 +263,3 @@ APPROX_DISTINCT_WORDS_PER_HOUR_SQL = f"""
 WITH {_CHAT_CTE}
 SELECT date_trunc('hour', timestamp) AS hour, count(DISTINCT word) AS distinct_words
 FROM words_ne GROUP BY ALL"""
-
-FREQUENT_WORDS_APPROX_SQL = f"""
-WITH {_CHAT_CTE},
-c AS (SELECT word, count(*) AS est_occurrences FROM words_ne GROUP BY word)
-SELECT word, est_occurrences FROM c
-WHERE est_occurrences >= 0.001 * (SELECT count(*) FROM words_ne)"""
