@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import timestamp_to_millis
-from tidepool.functions.tokens import SPACE, WHITESPACE, explode_words
+from tidepool.functions.tokens import SPACE, WHITESPACE, explode_words, split_words
 from tidepool.operators.heavy_hitters import frequent_items
 from tidepool.operators.ordered import Running, order_splits, running
 from tidepool.operators.ranking import top_k_per_group
@@ -108,11 +108,19 @@ def words(records: DataFrame) -> DataFrame:
 
 
 def word_totals_from(records: DataFrame) -> DataFrame:
-    """Occurrences and distinct messages per word.  Counting per (word,
-    record) first keeps both counts exact with plain partial aggregation."""
-    per_record = words(records).groupBy("word", *RECORD_ID).agg(F.count(F.lit(1)).alias("_n"))
-    return (per_record.groupBy("word")
-            .agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("messages")))
+    """Occurrences and distinct messages per word.
+
+    Both counts are plain per-word counts with map-side partial aggregation:
+    occurrences over every word, messages over each message's distinct
+    words (``array_distinct`` inside the row), so only per-word partial
+    counts cross the network."""
+    msgs = messages(records)
+    split = F.filter(split_words(F.col("value"), WHITESPACE), lambda w: w != "")
+    per_word = msgs.select(F.explode(split).alias("word")).groupBy("word") \
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    per_message = msgs.select(F.explode(F.array_distinct(split)).alias("word")).groupBy("word") \
+        .agg(F.count(F.lit(1)).alias("messages"))
+    return per_word.join(per_message, "word")
 
 
 def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
