@@ -101,3 +101,15 @@ def test_every_fifth_operation_stream(spark, small_dir, run_dir):
     streamed = spark.read.parquet(out).drop("batch")
     assert normalized(map(tuple, streamed.collect())) == normalized(
         map(tuple, operations.every_nth_operation_from(table).collect()))
+
+
+def test_running_average_stream_as_text(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "sales_feed")
+    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    _run_twice(spark, table, table.schema,
+               lambda s: [jobs.avg_profit_per_month_stream(s, out, state, ck, as_text=True)],
+               run_dir)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    want = sorted(r.value for r in sales.avg_profit_lines(
+        sales.avg_profit_per_month_from(table)).collect())
+    assert lines == want

@@ -23,18 +23,23 @@ def _trigger(trigger: dict | None) -> dict:
 
 
 def avg_profit_per_month_stream(feed: DataFrame, output_root: str, state_root: str,
-                                checkpoint: str, trigger: dict | None = None):
+                                checkpoint: str, trigger: dict | None = None,
+                                as_text: bool = False):
     """Running average profit per month, one row per valid line, across
-    micro-batches; state is ``(month, total, n)``."""
+    micro-batches; state is ``(month, total, n)``.  With ``as_text`` each
+    batch is written as ``(month,avg_profit)`` text lines."""
     def step(batch: DataFrame, carry: DataFrame | None):
         result = sales.avg_profit_per_month_from(batch, carry)
+        if as_text:
+            result = sales.avg_profit_lines(result)
         totals = (sales.valid_from(batch).groupBy("month")
                   .agg(F.sum("profit").alias("total"), F.count(F.lit(1)).alias("n")))
         if carry is not None:
             totals = totals.unionByName(carry.select("month", "total", "n"))
         state = totals.groupBy("month").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
         return result, state
-    return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
+    return run_with_state(feed, step, output_root, state_root, checkpoint, trigger,
+                          output_format="text" if as_text else "parquet")
 
 
 def profit_every_n_stream(feed: DataFrame, output_root: str, state_root: str,

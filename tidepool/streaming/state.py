@@ -50,18 +50,21 @@ def state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFra
 
 
 def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root: str,
-                   checkpoint: str, trigger: dict | None = None, query_name: str | None = None):
+                   checkpoint: str, trigger: dict | None = None, query_name: str | None = None,
+                   output_format: str = "parquet"):
     """Start a streaming query applying ``step`` to every micro-batch.
 
-    Results land in ``output_root/batch=<id>`` as Parquet; read the root to
-    see every committed batch.  Returns the ``StreamingQuery``.
+    Results land in ``output_root/batch=<id>`` (Parquet, or text when the
+    result is one string column and ``output_format="text"``); read the
+    root to see every committed batch.  Returns the ``StreamingQuery``.
     """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carry = state_before(spark, state_root, batch_id)
         result, new_state = step(batch, carry)
-        result.write.mode("overwrite").parquet(os.path.join(output_root, f"batch={batch_id}"))
+        result.write.mode("overwrite").format(output_format).save(
+            os.path.join(output_root, f"batch={batch_id}"))
         # The new state is small (one row per key); cut its lineage by writing it.
         new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
 
