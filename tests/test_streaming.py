@@ -113,3 +113,14 @@ def test_running_average_stream_as_text(spark, small_dir, run_dir):
     want = sorted(r.value for r in sales.avg_profit_lines(
         sales.avg_profit_per_month_from(table)).collect())
     assert lines == want
+
+
+def test_fold_stream_equals_batch(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "sales_feed")
+    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    _run_twice(spark, table, table.schema,
+               lambda s: [jobs.arrival_order_fold_stream(s, out, state, ck)], run_dir)
+    cols = ["seq", "month", "total_profit", "line_count", "category", "product"]
+    streamed = spark.read.parquet(out).select(*cols)
+    assert normalized(map(tuple, streamed.collect())) == normalized(
+        map(tuple, sales.arrival_order_fold_from(table).select(*cols).collect()))

@@ -33,12 +33,15 @@ Acc = tuple
 
 def fold_in_order(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
                   lift: Callable[[dict[str, Any]], Acc], combine: Callable[[Acc, Acc], Acc],
-                  acc_schema: T.StructType, *, splits: list[float] | None = None) -> DataFrame:
+                  acc_schema: T.StructType, *, splits: list[float] | None = None,
+                  carry: DataFrame | None = None) -> DataFrame:
     """Running fold per key along ``order``.
 
     ``columns`` are the input columns ``lift`` reads.  The result has
     ``keys``, ``order`` and the ``acc_schema`` fields, one row per input
-    row.  ``order`` must be unique within a key.
+    row.  ``order`` must be unique within a key.  ``carry`` (optional) holds
+    each key's accumulator from earlier input (``keys`` plus the
+    ``acc_schema`` fields); a key's fold continues from it.
     """
     if splits is None:
         splits = order_splits(df, order[0])
@@ -65,6 +68,10 @@ def fold_in_order(df: DataFrame, keys: list[str], order: list[str], columns: lis
 
     totals_schema = T.StructType([*part_fields, *acc_schema.fields])
     totals = rows.groupBy(*part).applyInPandas(bucket_total, totals_schema)
+    if carry is not None:
+        # earlier input acts as a bucket before every real one
+        totals = totals.unionByName(carry.select(
+            *keys, F.lit(-1).alias(BUCKET), *acc_names))
 
     carry_fields = [T.StructField(f"_c_{f.name}", f.dataType) for f in acc_schema.fields]
     carry_schema = T.StructType([*part_fields, T.StructField("_has_carry", T.BooleanType()),

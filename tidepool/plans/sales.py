@@ -162,14 +162,16 @@ def _sales_combine(acc, new):
 
 
 def arrival_order_fold_from(feed: DataFrame, lift=_sales_lift, combine=_sales_combine,
-                            acc_schema: str = SALES_FOLD_SCHEMA) -> DataFrame:
+                            acc_schema: str = SALES_FOLD_SCHEMA,
+                            carry: DataFrame | None = None) -> DataFrame:
     """Fold each month's valid lines in seq order with ``combine``, emitting
-    the running accumulator per line."""
+    the running accumulator per line; ``carry`` continues each month from
+    an earlier accumulator."""
     from pyspark.sql import types as T
     from tidepool.operators.fold import fold_in_order
     schema = T._parse_datatype_string(acc_schema)
     return fold_in_order(valid_from(feed), ["month"], ["seq"], ["profit", "category", "product"],
-                         lift, combine, schema, splits=order_splits(feed, "seq"))
+                         lift, combine, schema, splits=order_splits(feed, "seq"), carry=carry)
 
 
 def arrival_order_fold(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -328,3 +328,21 @@ def sampled_readings_stream(feed: DataFrame, output_path: str, checkpoint: str,
     return (readings.sample_from(feed, fraction, seed).writeStream.format("parquet")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
+
+
+def arrival_order_fold_stream(feed: DataFrame, output_root: str, state_root: str,
+                              checkpoint: str, trigger: dict | None = None, **fold):
+    """The per-month arrival-order fold over a stream: each micro-batch is
+    folded from the accumulators the earlier batches ended with.  ``fold``
+    passes ``lift``, ``combine`` and ``acc_schema`` through."""
+    def step(batch: DataFrame, carry: DataFrame | None):
+        result = sales.arrival_order_fold_from(batch, carry=carry, **fold)
+        acc = [c for c in result.columns if c not in ("month", "seq")]
+        last = (result.groupBy("month")
+                .agg(F.max_by(F.struct(*acc), F.col("seq")).alias("_a"))
+                .select("month", "_a.*"))
+        if carry is not None:
+            # months without new lines keep their accumulator
+            last = last.unionByName(carry.join(last.select("month"), "month", "left_anti"))
+        return result, last
+    return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
