@@ -100,3 +100,42 @@ def test_writers_split_every_line(spark, small_dir, run_dir):
     ops_good, ops_bad = os.path.join(run_dir, "ops"), os.path.join(run_dir, "ops_bad")
     operations.write_operations(spark, small_dir, ops_good, ops_bad)
     assert spark.read.parquet(ops_good).columns == ["event_time", "table_name", "operation"]
+
+
+def test_orders_per_minute_stream(spark, small_dir, run_dir):
+    from tests.test_streaming import _split_into_files, _stage
+    table = read_table(spark, small_dir, "pizza_orders")
+    src, landing = os.path.join(run_dir, "src"), os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    _split_into_files(table, "seq", 3, src)
+    _stage(src, landing, 3)
+    # a far-future order closes every window
+    late = table.limit(1).withColumn("place_time", F.lit(dt.datetime(2030, 1, 1))) \
+        .withColumn("seq", F.lit(10 ** 18))
+    late.coalesce(1).write.parquet(os.path.join(src, "p999"))
+    for f in os.listdir(os.path.join(src, "p999")):
+        if f.endswith(".parquet"):
+            os.symlink(os.path.join(src, "p999", f), os.path.join(landing, "zz-" + f))
+    stream = read_folder_stream(spark, landing, table.schema, max_files_per_trigger=1)
+    out = os.path.join(run_dir, "out")
+    jobs.orders_per_minute_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
+    got = {(r.window_start, r.pizza_type): r.orders for r in spark.read.parquet(out).collect()}
+    batch = {(r.window_start, r.pizza_type): r.orders
+             for r in orders.orders_per_minute_from(table).collect()}
+    # windows the stream closed agree with the batch rule wherever both count
+    common = set(got) & set(batch)
+    assert common and all(got[k] == batch[k] for k in common)
+
+
+def test_profit_window_stream_lines(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "sales_feed")
+    landing = os.path.join(run_dir, "landing")
+    table.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    closing = spark.createDataFrame([(10 ** 18, dt.datetime(2030, 1, 1), "f", "x,June,C,P,1")],
+                                    FEED_SCHEMA)
+    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
+    out = os.path.join(run_dir, "out")
+    jobs.profit_by_arrival_window_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
+    lines = spark.read.schema("value string, bucket string").text(out).count()
+    assert lines == sales.profit_by_arrival_window_from(table).count()

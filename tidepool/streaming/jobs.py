@@ -346,3 +346,42 @@ def arrival_order_fold_stream(feed: DataFrame, output_root: str, state_root: str
             last = last.unionByName(carry.join(last.select("month"), "month", "left_anti"))
         return result, last
     return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
+
+
+def profit_by_arrival_window_stream(feed: DataFrame, output_path: str, checkpoint: str,
+                                    size: str = "2 seconds", delay: str = "0 seconds",
+                                    trigger: dict | None = None):
+    """Profit and line count per month and processing-time window
+    (``arrived_at``), with the category and product of the window's
+    earliest line, as ``(window_start,month,category,product,total,count)``
+    text lines in hourly folders of the window start.  A window is written
+    once, when the watermark on arrival time passes its end."""
+    valid = sales.valid_from(feed).withWatermark("arrived_at", delay)
+    sums = (valid.groupBy(F.window("arrived_at", size).alias("w"), "month")
+            .agg(F.min_by(F.struct("category", "product"), F.col("seq")).alias("_f"),
+                 F.sum("profit").alias("total_profit"), F.count(F.lit(1)).alias("line_count")))
+    from tidepool.functions.lines import format_pair
+    lines = sums.select(
+        format_pair(F.col("w.start"), F.col("month"), F.col("_f.category"), F.col("_f.product"),
+                    F.col("total_profit"), F.col("line_count")).alias("value"),
+        F.date_format("w.start", "yyyy-MM-dd--HH").alias("bucket"))
+    return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
+
+
+def orders_per_minute_stream(feed: DataFrame, output_path: str, checkpoint: str,
+                             size: str = "1 minute", delay: str = "100 seconds",
+                             trigger: dict | None = None):
+    """Distinct orders per minute of place time and pizza type.  Repeated
+    rows of an order are dropped per window first (state evicted by the
+    watermark), then the remaining rows are counted per window."""
+    timed = (feed.withWatermark("place_time", delay)
+             .select(F.window("place_time", size).alias("w"), "pizza_type", "order_id"))
+    once = timed.dropDuplicates(["w", "pizza_type", "order_id"])
+    counts = (once.groupBy("w", "pizza_type").agg(F.count(F.lit(1)).alias("orders"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "pizza_type", "orders"))
+    return (counts.writeStream.format("parquet").outputMode("append")
+            .option("path", output_path).option("checkpointLocation", checkpoint)
+            .trigger(**_trigger(trigger)).start())
