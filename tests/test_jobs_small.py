@@ -236,3 +236,12 @@ def test_order_lifecycle(spark):
     out = orders.order_lifecycle_from(spark.createDataFrame(rows, cols))
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(7, 1, 3, 7, 5, True), (8, 4, 2, None, 2, False)]
+
+
+def test_created_at_weekday_must_match(spark):
+    from tidepool.plans import tweets as tw
+    df = spark.createDataFrame([("Mon Mar 02 00:01:17 +0000 2026",), ("Tue Mar 02 00:01:17 +0000 2026",),
+                                ("Mon Mar 2 00:01:17 +0000 2026",), ("Mon Mar 02 00:01:17 +0100 2026",)],
+                               "s string")
+    got = [r.t for r in df.select(tw.parse_created_at(F.col("s")).alias("t")).collect()]
+    assert got == [dt.datetime(2026, 3, 2, 0, 1, 17), None, None, None]

@@ -39,8 +39,11 @@ def _is_status(doc) -> object:
 
 
 def parse_created_at(text) -> object:
-    return F.when(text.rlike(CREATED_AT_SHAPE),
-                  F.try_to_timestamp(F.substring(text, 5, 100), F.lit(CREATED_AT_FORMAT)))
+    """The UTC instant of a created_at text, or null when it is not in the
+    form or its weekday name does not match its date."""
+    ts = F.when(text.rlike(CREATED_AT_SHAPE),
+                F.try_to_timestamp(F.substring(text, 5, 100), F.lit(CREATED_AT_FORMAT)))
+    return F.when(F.date_format(ts, "EEE") == F.substring(text, 1, 3), ts)
 
 
 def english_tweets_from(stream: DataFrame) -> DataFrame:
@@ -241,6 +244,9 @@ FROM s WHERE status_id IS NOT NULL GROUP BY status_id"""
 _CREATED_AT = """CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
      AND regexp_full_match(json_extract_string(j, '$.created_at'),
          '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}')
+     AND strftime(try_strptime(substr(json_extract_string(j, '$.created_at'), 5),
+                               '%b %d %H:%M:%S +0000 %Y'), '%a')
+         = substr(json_extract_string(j, '$.created_at'), 1, 3)
    THEN try_strptime(substr(json_extract_string(j, '$.created_at'), 5),
                      '%b %d %H:%M:%S +0000 %Y') END"""
 
