@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sessions import session_totals
 from tidepool.plans import chat, operations, readings, sales, tweets
-from tests.builders import at_ms, feed, kafka, tweets as tweet_rows
+from tests.builders import feed, kafka, tweets as tweet_rows
 
 SALES = ["01-06-2018,June,Category5,Bat,12", "02-06-2018,June,Category4,Perfume,10",
          "01-07-2018,July,Category1,Pen,7"] + [

@@ -46,7 +46,6 @@ def test_record_dedup_is_hash_aggregated(spark, small_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
-    from pyspark.sql import functions as F
     from tidepool.plans import orders
     plan = _plan(orders.shipped_orders(spark, small_dir))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,Shipped)]" in plan

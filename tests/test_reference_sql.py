@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tidepool.plans import chat, kafka, operations, orders, readings, sales, tweets, catalog
+from tidepool.plans import sales
 from tests.reference import assert_same, duckdb_over
 
 # (job, reference SQL) pairs; the SQL states what the job returns.

@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidepool.functions.schemas import conform_json, record_fields, stored_schema
 from tidepool.plans import orders

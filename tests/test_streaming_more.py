@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.plans import chat, operations, orders, readings, sales
+from tidepool.plans import chat, operations, orders, sales
 from tidepool.sources.tables import read_folder_stream, read_table
 from tidepool.streaming import jobs
 from tests.builders import FEED_SCHEMA, feed

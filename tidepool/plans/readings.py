@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, parse_reading, timestamp_to_millis
-from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
-                                        previous_max, running)
+from tidepool.operators.ordered import arrival_index, materialize, order_splits, previous_max
 from tidepool.operators.sessions import session_totals
 from tidepool.operators.windows import (duration_ms, on_time, sliding_aggregate, tumbling,
                                         window_bounds, with_watermark)
