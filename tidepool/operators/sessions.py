@@ -3,42 +3,72 @@
 Rows sorted by time form a session until the distance to the previous row
 exceeds the gap (rows exactly one gap apart stay together).  Sorting a key's
 rows in one task is what a plain ``lag`` window does; with a hot key, or no
-key at all, that task holds everything.  Here both steps are prefix scans
-over time ranges (:mod:`tidepool.operators.ordered`):
+key at all, that task holds everything.  Here the time axis is cut into
+ranges of equal row counts (see :mod:`tidepool.operators.ordered`) and one
+window per ``(key, range)`` finds, for every row, the gap to the previous
+row of its range and the latest session start inside the range so far.
 
-1. previous time = largest time of strictly earlier rows -> a row starts a
-   session when there is none or the distance exceeds the gap;
-2. session start = largest start time at or before the row.
+What a range cannot see locally is decided from a small per-range table:
 
-Each row then carries its session's start, and a plain grouped aggregate on
-``(keys, session_start)`` with partial aggregation finishes the job.  The
-rows between the two scans are checkpointed, so the first scan runs once.
+* the range's first row starts a session when it is more than the gap after
+  the largest time of the key's earlier ranges (or when there are none);
+* session starts only grow with time, so the start in effect when a range
+  begins is the largest start found in the key's earlier ranges.
+
+That table has one row per ``(key, range)``; it is joined back, and a
+grouped aggregate on ``(key, session start)`` with partial aggregation
+finishes the job.  The rows cross one window shuffle; the windowed rows are
+checkpointed so they are computed once and read twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordered import Running, materialize, order_splits, running
+from tidepool.operators.ordered import BUCKET, materialize, order_splits, with_bucket
 from tidepool.operators.windows import duration_ms
 
 
 def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
                     tiebreak: list[str] | None = None,
                     name: str = "session_start_ms") -> DataFrame:
-    """Add ``name``: the start (epoch ms) of the session each row belongs to."""
+    """Add ``name``: the start (an ``ms`` value) of the session each row
+    belongs to.  Keys must not be null; ``ms`` may be any integer time unit
+    as long as ``gap`` is given in the same unit."""
     gap_ms = duration_ms(gap)
-    order = [ms, *(tiebreak or [])]
-    splits = order_splits(df, ms)
-    prev = running(df, keys, order, Running(maxes={"_prev_ms": ms}, inclusive=False),
-                   splits=splits)
-    starts = materialize(prev.withColumn(
-        "_start_ms",
-        F.when(F.col("_prev_ms").isNull() | (F.col(ms) - F.col("_prev_ms") > gap_ms),
-               F.col(ms))))
-    tagged = running(starts, keys, order, Running(maxes={name: "_start_ms"}), splits=splits)
-    return tagged.drop("_prev_ms", "_start_ms")
+    part = [*keys, BUCKET]
+    ranged = with_bucket(df, ms, order_splits(df, ms))
+
+    in_range = Window.partitionBy(*part).orderBy(F.col(ms), *[F.col(c) for c in tiebreak or []])
+    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(ms).over(in_range)
+    local = (ranged
+             .withColumn("_inner_start", F.when(prev.isNotNull() & (F.col(ms) - prev > gap_ms),
+                                                F.col(ms)))
+             .withColumn("_local_start", F.max("_inner_start").over(upto)))
+    local = materialize(local)
+
+    summary = local.groupBy(*part).agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
+                                       F.max("_inner_start").alias("_inner"))
+    earlier = (Window.partitionBy(*keys).orderBy(BUCKET)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.withColumn("_last_before", F.max("_last").over(earlier))
+    summary = summary.withColumn(
+        "_opens", F.col("_last_before").isNull() | (F.col("_first") - F.col("_last_before") > gap_ms))
+    summary = summary.withColumn(
+        "_range_start", F.greatest(F.col("_inner"), F.when(F.col("_opens"), F.col("_first"))))
+    summary = summary.withColumn("_start_before", F.max("_range_start").over(earlier))
+    carry = summary.select(*part, "_first", "_opens", "_start_before")
+    if not keys:
+        # one row per range: bounded by the number of ranges
+        carry = F.broadcast(carry)
+
+    joined = local.join(carry, on=part, how="inner")
+    start = F.coalesce(F.col("_local_start"),
+                       F.when(F.col("_opens"), F.col("_first")).otherwise(F.col("_start_before")))
+    return (joined.withColumn(name, start)
+            .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", BUCKET))
 
 
 def session_totals(df: DataFrame, keys: list[str], ms: str, gap, aggs: list, *,
