@@ -80,3 +80,23 @@ def test_carry_continues_counts(spark):
 def test_single_bucket_when_empty_splits(spark):
     df = spark.range(5).select(F.col("id").alias("seq"))
     assert order_splits(df.limit(0), "seq", 4) == []
+
+
+def test_null_keys_keep_their_rows(spark):
+    from tidepool.operators.sessions import session_totals
+    from tidepool.operators.fold import fold_in_order
+    from pyspark.sql import types as T
+    rows = [(1, None, 5, "a"), (2, "k", 1, "b"), (3, None, 7, "c"), (4, None, 1, "d")]
+    df = spark.createDataFrame(rows, "seq long, key string, v int, tag string")
+    out = running(df, ["key"], ["seq"], Running(sums={"s": "v"}, count="n", firsts=["tag"]),
+                  splits=order_splits(df, "seq", 3))
+    assert sorted((r.seq, r.s, r.n, r.first_tag) for r in out.collect()) == [
+        (1, 5, 1, "a"), (2, 1, 1, "b"), (3, 12, 2, "a"), (4, 13, 3, "a")]
+    sessions = session_totals(df.withColumn("ms", F.col("seq") * 10), ["key"], "ms", 15,
+                              [F.count(F.lit(1)).alias("n")], tiebreak=["seq"])
+    assert sorted((r.key or "", r.session_start_ms, r.n) for r in sessions.collect()) == [
+        ("", 10, 1), ("", 30, 2), ("k", 20, 1)]
+    folded = fold_in_order(df, ["key"], ["seq"], ["v"], lambda r: (int(r["v"]),),
+                           lambda a, b: (a[0] + b[0],), T.StructType([T.StructField("s", T.LongType())]),
+                           splits=order_splits(df, "seq", 3))
+    assert sorted((r.seq, r.s) for r in folded.collect()) == [(1, 5), (2, 1), (3, 12), (4, 13)]

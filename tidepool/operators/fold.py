@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.ordered import BUCKET, order_splits, with_bucket
+from tidepool.operators.ordered import BUCKET, KEY, order_splits, with_bucket
 
 Acc = tuple
 
@@ -103,5 +103,8 @@ def fold_in_order(df: DataFrame, keys: list[str], order: list[str], columns: lis
             res[n] = [a[i] for a in accs]
         return res
 
-    joined = rows.join(carry, on=part, how="inner")
+    # keys join as one struct so a null key still finds its carry
+    def with_key(d: DataFrame) -> DataFrame:
+        return d.withColumn(KEY, F.struct(*[F.col(k) for k in part]))
+    joined = with_key(rows).join(with_key(carry).drop(*part), on=KEY, how="inner").drop(KEY)
     return joined.groupBy(*part).applyInPandas(emit, out_schema).drop(BUCKET)

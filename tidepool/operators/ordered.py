@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from tidepool.session import shuffle_width
 
 BUCKET = "_bucket"
+KEY = "_key"
 _KEY = "_order_key"
 # Upper bound on the number of order ranges.  It bounds the broadcast table
 # of bucket totals for unkeyed scans and the size of the quantile sketch.
@@ -111,13 +112,19 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
     ``df`` with :func:`order_splits`.  ``carry`` (optional) holds totals from
     earlier input, one row per key, with columns ``<name>`` for every sum,
     max and count and ``first_<col>`` for every first column; a streaming
-    job passes the state of previous micro-batches here.  Keys must not be
-    null.
+    job passes the state of previous micro-batches here.  A null key is a
+    key like any other.
     """
     if splits is None:
         splits = order_splits(df, order[0])
-    part = [*keys, BUCKET]
+    # Keys travel as one struct: a struct is never null and compares its
+    # null fields as equal, so rows with a null key keep their group
+    # through the join below instead of dropping out.
+    key_cols = [KEY] if keys else []
+    part = [*key_cols, BUCKET]
     b = with_bucket(df, order[0], splits)
+    if keys:
+        b = b.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
     w_incl = (Window.partitionBy(*part).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -144,9 +151,9 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
     if carry is not None:
         totals = totals.unionByName(_carry_totals(carry, keys, spec), allowMissingColumns=True)
 
-    w_before = (Window.partitionBy(*keys).orderBy(BUCKET)
+    w_before = (Window.partitionBy(*key_cols).orderBy(BUCKET)
                 .rowsBetween(Window.unboundedPreceding, -1))
-    w_upto = (Window.partitionBy(*keys).orderBy(BUCKET)
+    w_upto = (Window.partitionBy(*key_cols).orderBy(BUCKET)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offsets = totals.select(
         *part,
@@ -174,7 +181,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
         out = out.withColumn(name, F.greatest(F.col(f"_om_{name}"), local_max))
     for c in spec.firsts:
         out = out.withColumn(f"first_{c}", F.col(f"_of.{c}"))
-    helper = [c for c in out.columns if c.startswith(("_l", "_o", "_n")) or c == BUCKET]
+    helper = [c for c in out.columns if c.startswith(("_l", "_o", "_n")) or c in (BUCKET, KEY)]
     helper = [c for c in helper if c not in df.columns]
     return out.drop(*helper)
 
@@ -182,7 +189,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
 def _carry_totals(carry: DataFrame, keys: list[str], spec: Running) -> DataFrame:
     """State from earlier input as a bucket that precedes every real bucket."""
     count = F.col(spec.count) if spec.count else F.lit(0)
-    cols = [*[F.col(k) for k in keys], F.lit(-1).alias(BUCKET),
+    key = [F.struct(*[F.col(k) for k in keys]).alias(KEY)] if keys else []
+    cols = [*key, F.lit(-1).alias(BUCKET),
             count.cast("long").alias("_t_count")]
     cols += [F.col(n).cast("long").alias(f"_t_{n}") for n in spec.sums]
     cols += [F.col(n).alias(f"_tm_{n}") for n in spec.maxes]

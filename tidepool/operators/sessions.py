@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.ordered import BUCKET, materialize, order_splits, with_bucket
+from tidepool.operators.ordered import BUCKET, KEY, materialize, order_splits, with_bucket
 from tidepool.operators.windows import duration_ms
 
 
@@ -34,11 +34,15 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
                     tiebreak: list[str] | None = None,
                     name: str = "session_start_ms") -> DataFrame:
     """Add ``name``: the start (an ``ms`` value) of the session each row
-    belongs to.  Keys must not be null; ``ms`` may be any integer time unit
-    as long as ``gap`` is given in the same unit."""
+    belongs to.  A null key is a key like any other; ``ms`` may be any
+    integer time unit as long as ``gap`` is given in the same unit."""
     gap_ms = duration_ms(gap)
-    part = [*keys, BUCKET]
+    # keys travel as one struct so a null key still joins (see ordered.running)
+    key_cols = [KEY] if keys else []
+    part = [*key_cols, BUCKET]
     ranged = with_bucket(df, ms, order_splits(df, ms))
+    if keys:
+        ranged = ranged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
 
     in_range = Window.partitionBy(*part).orderBy(F.col(ms), *[F.col(c) for c in tiebreak or []])
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -51,7 +55,7 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
 
     summary = local.groupBy(*part).agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
                                        F.max("_inner_start").alias("_inner"))
-    earlier = (Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = (Window.partitionBy(*key_cols).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.withColumn("_last_before", F.max("_last").over(earlier))
     summary = summary.withColumn(
@@ -68,7 +72,8 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
     start = F.coalesce(F.col("_local_start"),
                        F.when(F.col("_opens"), F.col("_first")).otherwise(F.col("_start_before")))
     return (joined.withColumn(name, start)
-            .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", BUCKET))
+            .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", BUCKET,
+                  KEY))
 
 
 def session_totals(df: DataFrame, keys: list[str], ms: str, gap, aggs: list, *,
