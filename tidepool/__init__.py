@@ -20,4 +20,14 @@ Layout:
   ``(spark, base_dir)``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run in Python workers (the arrival-order
+# fold, frequent-item summaries, user-function hooks) are pickled with their
+# code rather than by module reference, so executors need no installed copy
+# of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -33,11 +33,6 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    # Python workers import this package to run grouped-map steps; point
-    # them at the folder it was loaded from.  On a cluster the package is
-    # shipped with the job (--py-files) and this path is simply unused.
-    package_parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    builder = builder.config("spark.executorEnv.PYTHONPATH", package_parent)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
