@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.session import shuffle_width
+from tidepool.session import shared_dir, shuffle_width
 
 BUCKET = "_bucket"
 KEY = "_key"
@@ -207,6 +207,7 @@ def materialize(df: DataFrame) -> DataFrame:
     the earlier scan, and chained scans would grow the plan exponentially;
     a reliable checkpoint cuts the lineage so each scan runs once.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,17 +45,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local folder: on a cluster every
-    executor must see what another one wrote.
+    On a cluster there is no fallback: every executor must see what another
+    one wrote, so a machine-local folder would be wrong.  A local-mode
+    session, where driver and executors share one machine, gets a fresh
+    temporary folder when none is configured.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
-    return found
+    sc = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
+        return found
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidepool-"))
+        return sc.getCheckpointDir()
+    raise RuntimeError(
+        "no shared folder: set spark.checkpoint.dir (or call "
+        "SparkContext.setCheckpointDir) to a folder every executor can reach")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
