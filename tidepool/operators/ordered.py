@@ -80,8 +80,9 @@ def with_bucket(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
     if not splits:
         return df.withColumn(BUCKET, F.lit(0))
     keyed = df.withColumn(_KEY, _numeric(df, column))
+    # a null order value goes to one extra range after the others
     bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf],
-                            inputCol=_KEY, outputCol=BUCKET)
+                            inputCol=_KEY, outputCol=BUCKET, handleInvalid="keep")
     return (bucketizer.transform(keyed)
             .withColumn(BUCKET, F.col(BUCKET).cast("int")).drop(_KEY))
 
