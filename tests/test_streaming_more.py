@@ -139,3 +139,65 @@ def test_profit_window_stream_lines(spark, small_dir, run_dir):
     jobs.profit_by_arrival_window_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
     lines = spark.read.schema("value string, bucket string").text(out).count()
     assert lines == sales.profit_by_arrival_window_from(table).count()
+
+
+def test_stateless_streams_equal_batch(spark, small_dir, run_dir):
+    from tidepool.plans import readings as rd
+    orders_table = read_table(spark, small_dir, "pizza_orders")
+    readings_table = read_table(spark, small_dir, "reading_feed")
+    out1, out2 = os.path.join(run_dir, "shipped"), os.path.join(run_dir, "sample")
+    jobs.shipped_orders_stream(
+        read_folder_stream(spark, small_dir, orders_table.schema, file_glob="pizza_orders.parquet"),
+        out1, os.path.join(run_dir, "ck1")).awaitTermination()
+    jobs.sampled_readings_stream(
+        read_folder_stream(spark, small_dir, readings_table.schema, file_glob="reading_feed.parquet"),
+        out2, os.path.join(run_dir, "ck2")).awaitTermination()
+    assert normalized(map(tuple, spark.read.parquet(out1).collect())) == normalized(
+        map(tuple, orders.shipped_from(orders_table).collect()))
+    assert normalized(map(tuple, spark.read.parquet(out2).collect())) == normalized(
+        map(tuple, rd.sample_from(readings_table).collect()))
+
+
+def test_status_dedup_stream_keeps_first_receipt(spark, small_dir, run_dir):
+    from tidepool.plans import tweets as tw
+    table = read_table(spark, small_dir, "tweet_stream")
+    # every status received a second time, later
+    table = table.unionByName(table.withColumn("seq", F.col("seq") + F.lit(10 ** 17)))
+    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    _run_twice(spark, table, table.schema,
+               lambda s: [jobs.tweet_status_dedup_stream(s, out, state, ck, horizon="30 days")],
+               run_dir)
+    got = spark.read.parquet(out).drop("batch")
+    want = tw.tweet_status_dedup_from(table).drop("receipts")
+    assert normalized(map(tuple, got.select(*want.columns).collect())) == normalized(
+        map(tuple, want.collect()))
+
+
+def test_word_window_stream_one_batch(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "chat_records")
+    landing = os.path.join(run_dir, "landing")
+    table.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    closing = spark.createDataFrame([(None, b"x", "chat-lines", 0, 10 ** 9, dt.datetime(2030, 1, 1), 0)],
+                                    table.schema)
+    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
+    out = os.path.join(run_dir, "out")
+    jobs.windowed_word_count_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
+    assert normalized(map(tuple, spark.read.parquet(out).collect())) == normalized(
+        map(tuple, chat.windowed_word_count_from(table).collect()))
+
+
+def test_sliding_window_stream_one_batch(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    lines = ["101000,1", "104999,2", "105000,4", "102000,8", "103000,16", "111000,32"]
+    feed(spark, lines).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    spark.createDataFrame([(99, dt.datetime(2000, 1, 1), "f", "999999999,0")], FEED_SCHEMA) \
+        .coalesce(1).write.parquet(os.path.join(landing, "b"))
+    stream = read_folder_stream(spark, landing + "/*", spark.createDataFrame([], FEED_SCHEMA).schema,
+                                max_files_per_trigger=1)
+    out = os.path.join(run_dir, "out")
+    jobs.reading_window_sum_stream(stream, out, os.path.join(run_dir, "ck"), size="4 seconds",
+                                   slide="2 seconds").awaitTermination()
+    got = sorted(r.line for r in spark.read.schema("line string, bucket string").text(out).collect())
+    assert got == ["(1970-01-01 00:01:38,1)", "(1970-01-01 00:01:40,25)", "(1970-01-01 00:01:42,30)",
+                   "(1970-01-01 00:01:44,6)", "(1970-01-01 00:01:48,32)", "(1970-01-01 00:01:50,32)"]

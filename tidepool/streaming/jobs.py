@@ -306,19 +306,31 @@ def distinct_operations_stream(records: DataFrame, table_path: str, checkpoint:
             .trigger(**_trigger(trigger)).start())
 
 
-def tweet_status_dedup_stream(stream: DataFrame, output_path: str, checkpoint: str,
-                              horizon: str = "1 hour", trigger: dict | None = None):
-    """First receipt of each status id; repeats within ``horizon`` of
-    arrival time are dropped, and state older than the horizon is evicted."""
-    ids = (tweets.statuses(stream)
-           .withColumn("status_id", J.integer_field(F.col("_doc"), "$.id"))
-           .filter(F.col("status_id").isNotNull())
-           .withWatermark("received_at", horizon)
-           .dropDuplicatesWithinWatermark(["status_id"])
-           .select("status_id", "seq", "received_at", "payload"))
-    return (ids.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+def tweet_status_dedup_stream(stream: DataFrame, output_root: str, state_root: str,
+                              checkpoint: str, horizon: str = "1 hour",
+                              trigger: dict | None = None):
+    """First receipt of each status id, as statuses arrive.
+
+    Within a micro-batch the receipt with the smallest ``seq`` wins; ids
+    already emitted are remembered for ``horizon`` of arrival time, so a
+    repeat within the horizon is dropped and the remembered set stays
+    bounded (a repeat arriving later than the horizon is emitted again)."""
+    from tidepool.operators.windows import duration_ms
+    horizon_us = duration_ms(horizon) * 1000
+
+    def step(batch: DataFrame, carry: DataFrame | None):
+        firsts = tweets.tweet_status_dedup_from(batch).drop("receipts")
+        if carry is not None:
+            firsts = firsts.join(carry.select("status_id"), "status_id", "left_anti")
+        seen = firsts.select("status_id", "received_at")
+        if carry is not None:
+            seen = seen.unionByName(carry)
+        newest = seen.agg(F.max(F.unix_micros("received_at")).alias("_newest"))
+        kept = (seen.crossJoin(F.broadcast(newest))
+                .filter(F.unix_micros("received_at") > F.col("_newest") - F.lit(horizon_us))
+                .drop("_newest"))
+        return firsts, kept
+    return run_with_state(stream, step, output_root, state_root, checkpoint, trigger)
 
 
 def sampled_readings_stream(feed: DataFrame, output_path: str, checkpoint: str,
