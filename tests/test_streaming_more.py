@@ -42,7 +42,8 @@ def test_latest_operation_upsert(spark, small_dir, run_dir):
     out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
     _run_twice(spark, table, table.schema,
                lambda s: [jobs.latest_operation_per_table_stream(s, out, state, ck)], run_dir)
-    assert normalized(map(tuple, _latest_batch(spark, out).collect())) == normalized(
+    current = jobs.current_operations(_latest_batch(spark, out))
+    assert normalized(map(tuple, current.collect())) == normalized(
         map(tuple, operations.latest_per_table_from(table).collect()))
 
 

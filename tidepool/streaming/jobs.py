@@ -78,10 +78,13 @@ def word_count_running_stream(records: DataFrame, output_root: str, state_root:
 
     def step(batch: DataFrame, carry: DataFrame | None):
         result = chat.word_count_running_from(batch, carry)
-        totals = (result.groupBy("word").agg(F.max("n").alias("n")))
-        if carry is not None:
-            totals = totals.unionByName(carry.select("word", "n"))
-        return result, totals.groupBy("word").agg(F.max("n").alias("n"))
+
+        def state(written: DataFrame) -> DataFrame:
+            totals = written.groupBy("word").agg(F.max("n").alias("n"))
+            if carry is not None:
+                totals = totals.unionByName(carry.select("word", "n"))
+            return totals.groupBy("word").agg(F.max("n").alias("n"))
+        return result, state
     return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
 
 
@@ -190,10 +193,13 @@ def name_line_count_stream(records: DataFrame, output_root: str, state_root: str
 
     def step(batch: DataFrame, carry: DataFrame | None):
         result = chat.name_line_count_from(batch, prefix, carry)
-        totals = result.groupBy("line").agg(F.max("n").alias("n"))
-        if carry is not None:
-            totals = totals.unionByName(carry.select("line", "n"))
-        return result, totals.groupBy("line").agg(F.max("n").alias("n"))
+
+        def state(written: DataFrame) -> DataFrame:
+            totals = written.groupBy("line").agg(F.max("n").alias("n"))
+            if carry is not None:
+                totals = totals.unionByName(carry.select("line", "n"))
+            return totals.groupBy("line").agg(F.max("n").alias("n"))
+        return result, state
     return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
 
 
@@ -210,7 +216,8 @@ def _latest_state(step_latest, key: str, order: str):
                   .agg(F.max_by(F.struct(*[c for c in latest.columns if c != key]),
                                 F.col(order)).alias("_row"))
                   .select(key, "_row.*"))
-        return merged.drop(order), merged
+        # the table as written is the next state
+        return merged, lambda written: written
     return step
 
 
@@ -225,6 +232,12 @@ def latest_operation_per_table_stream(records: DataFrame, output_root: str, stat
     return run_with_state(records, step, output_root, state_root, checkpoint, trigger)
 
 
+def current_operations(table: DataFrame) -> DataFrame:
+    """The current-state table of ``latest_operation_per_table_stream`` (the
+    latest batch folder), without its ordering column."""
+    return table.drop("_order")
+
+
 def order_status_upsert_stream(feed: DataFrame, output_root: str, state_root: str,
                                checkpoint: str, trigger: dict | None = None):
     """Upsert the current status per order; update counts add up across
@@ -239,7 +252,8 @@ def order_status_upsert_stream(feed: DataFrame, output_root: str, state_root: st
                        F.sum("updates").alias("updates"))
                   .select("order_id", "_r.status", "_r.place_time", "_r.addr_lon", "_r.addr_lat",
                           "_r.pizza_type", "updates", "_r.last_seq"))
-        return merged, merged
+        # the table as written is the next state
+        return merged, lambda written: written
     return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
 
 
@@ -322,14 +336,17 @@ def tweet_status_dedup_stream(stream: DataFrame, output_root: str, state_root: s
         firsts = tweets.tweet_status_dedup_from(batch).drop("receipts")
         if carry is not None:
             firsts = firsts.join(carry.select("status_id"), "status_id", "left_anti")
-        seen = firsts.select("status_id", "received_at")
-        if carry is not None:
-            seen = seen.unionByName(carry)
-        newest = seen.agg(F.max(F.unix_micros("received_at")).alias("_newest"))
-        kept = (seen.crossJoin(F.broadcast(newest))
-                .filter(F.unix_micros("received_at") > F.col("_newest") - F.lit(horizon_us))
-                .drop("_newest"))
-        return firsts, kept
+
+        def state(written: DataFrame) -> DataFrame:
+            seen = written.select("status_id", "received_at")
+            if carry is not None:
+                seen = seen.unionByName(carry)
+            # one row: the newest arrival remembered
+            newest = seen.agg(F.max(F.unix_micros("received_at")).alias("_newest"))
+            return (seen.crossJoin(F.broadcast(newest))
+                    .filter(F.unix_micros("received_at") > F.col("_newest") - F.lit(horizon_us))
+                    .drop("_newest"))
+        return firsts, state
     return run_with_state(stream, step, output_root, state_root, checkpoint, trigger)
 
 
@@ -349,14 +366,17 @@ def arrival_order_fold_stream(feed: DataFrame, output_root: str, state_root: str
     passes ``lift``, ``combine`` and ``acc_schema`` through."""
     def step(batch: DataFrame, carry: DataFrame | None):
         result = sales.arrival_order_fold_from(batch, carry=carry, **fold)
-        acc = [c for c in result.columns if c not in ("month", "seq")]
-        last = (result.groupBy("month")
-                .agg(F.max_by(F.struct(*acc), F.col("seq")).alias("_a"))
-                .select("month", "_a.*"))
-        if carry is not None:
-            # months without new lines keep their accumulator
-            last = last.unionByName(carry.join(last.select("month"), "month", "left_anti"))
-        return result, last
+
+        def state(written: DataFrame) -> DataFrame:
+            acc = [c for c in written.columns if c not in ("month", "seq")]
+            last = (written.groupBy("month")
+                    .agg(F.max_by(F.struct(*acc), F.col("seq")).alias("_a"))
+                    .select("month", "_a.*"))
+            if carry is not None:
+                # months without new lines keep their accumulator
+                last = last.unionByName(carry.join(last.select("month"), "month", "left_anti"))
+            return last
+        return result, state
     return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
 
 

@@ -24,8 +24,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Result of one micro-batch and the state to carry into the next.
-Step = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+# Result of one micro-batch and the state to carry into the next.  The state
+# may also be a function of the result as written, which avoids computing
+# the result a second time.
+Step = Callable[[DataFrame, DataFrame | None],
+                tuple[DataFrame, DataFrame | Callable[[DataFrame], DataFrame]]]
 
 
 def state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
@@ -63,8 +66,11 @@ def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         carry = state_before(spark, state_root, batch_id)
         result, new_state = step(batch, carry)
-        result.write.mode("overwrite").format(output_format).save(
-            os.path.join(output_root, f"batch={batch_id}"))
+        written = os.path.join(output_root, f"batch={batch_id}")
+        result.write.mode("overwrite").format(output_format).save(written)
+        if callable(new_state):
+            new_state = new_state(spark.read.format(output_format).schema(result.schema)
+                                  .load(written))
         # The new state is small (one row per key); cut its lineage by writing it.
         new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
 
