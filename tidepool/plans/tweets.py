@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.lines import format_pair
+from tidepool.operators.ordered import materialize
 from tidepool.operators.sketches import distinct_count_exact_when_small
 from tidepool.operators.windows import tumbling, window_bounds
 from tidepool.functions.lines import timestamp_to_millis
@@ -165,7 +166,10 @@ def approx_distinct_users_from(stream: DataFrame) -> DataFrame:
             .withColumn("user_id", J.integer_field(doc, "$.user.id"))
             .filter(F.col("user_id").isNotNull())
             .withColumn("user_lang", J.string_field(doc, "$.user.lang")))
-    return distinct_count_exact_when_small(rows, ["user_lang"], "user_id", "distinct_users")
+    # the estimate and the exact recount both read these two columns; keep
+    # them instead of parsing every payload twice
+    pairs = materialize(rows.select("user_lang", "user_id"))
+    return distinct_count_exact_when_small(pairs, ["user_lang"], "user_id", "distinct_users")
 
 
 def approx_distinct_users_per_lang(spark: SparkSession, base_dir: str) -> DataFrame:
