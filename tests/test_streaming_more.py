@@ -202,3 +202,24 @@ def test_sliding_window_stream_one_batch(spark, run_dir):
     got = sorted(r.line for r in spark.read.schema("line string, bucket string").text(out).collect())
     assert got == ["(1970-01-01 00:01:38,1)", "(1970-01-01 00:01:40,25)", "(1970-01-01 00:01:42,30)",
                    "(1970-01-01 00:01:44,6)", "(1970-01-01 00:01:48,32)", "(1970-01-01 00:01:50,32)"]
+
+
+def test_remaining_writers(spark, small_dir, run_dir):
+    from tidepool.plans import kafka, posts, readings as rd
+    p = lambda name: os.path.join(run_dir, name)
+    posts.write_typed_posts(spark, small_dir, p("posts"), p("posts_bad"))
+    total = read_table(spark, small_dir, "post_json").count()
+    good, bad = spark.read.parquet(p("posts")), spark.read.parquet(p("posts_bad"))
+    assert good.count() + bad.count() == total
+    assert good.columns == ["doc_id", "username", "tweet", "timestamp"]
+    assert bad.columns == ["doc_id", "reason"] and bad.filter(F.col("reason").isNull()).count() == 0
+    rd.write_readings(spark, small_dir, p("readings"), p("readings_bad"))
+    assert (spark.read.parquet(p("readings")).count() + spark.read.parquet(p("readings_bad")).count()
+            == read_table(spark, small_dir, "reading_feed").count())
+    rd.write_late_readings(spark, small_dir, p("late"))
+    assert spark.read.parquet(p("late")).count() == rd.late_reading_report(spark, small_dir).count()
+    operations.write_every_fifth_operation(spark, small_dir, p("fifth"))
+    assert spark.read.parquet(p("fifth")).columns == ["event_time", "table_name", "operation"]
+    kafka.write_record_dedup(spark, small_dir, "op_records", p("dedup"))
+    assert spark.read.parquet(p("dedup")).count() == \
+        read_table(spark, small_dir, "op_records").dropDuplicates(["topic", "partition", "offset"]).count()
