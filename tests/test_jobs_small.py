@@ -93,8 +93,7 @@ def test_sliding_every_row_counts(spark):
 
 def test_sessions_join_rows_exactly_one_gap_apart(spark):
     valid = readings.valid_from(feed(spark, READINGS))
-    out = session_totals(valid, [], "ms", "1 second", [F.sum("value").alias("total")],
-                         tiebreak=["seq"])
+    out = session_totals(valid, [], "ms", "1 second", {"total": ("sum", "value")})
     assert sorted((r.session_start_ms, r.session_end_ms, r.total) for r in out.collect()) == [
         (101000, 104000, 25), (104999, 106000, 6), (111000, 112000, 32)]
 

@@ -93,7 +93,7 @@ def test_null_keys_keep_their_rows(spark):
     assert sorted((r.seq, r.s, r.n, r.first_tag) for r in out.collect()) == [
         (1, 5, 1, "a"), (2, 1, 1, "b"), (3, 12, 2, "a"), (4, 13, 3, "a")]
     sessions = session_totals(df.withColumn("ms", F.col("seq") * 10), ["key"], "ms", 15,
-                              [F.count(F.lit(1)).alias("n")], tiebreak=["seq"])
+                              {"n": ("count", None)})
     assert sorted((r.key or "", r.session_start_ms, r.n) for r in sessions.collect()) == [
         ("", 10, 1), ("", 30, 2), ("k", 20, 1)]
     folded = fold_in_order(df, ["key"], ["seq"], ["v"], lambda r: (int(r["v"]),),

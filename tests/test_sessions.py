@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidepool.operators.sessions import session_totals
 
@@ -41,8 +40,7 @@ def test_sessions_match_direct(spark, gap, keyed):
         rows.append((key, ms, rng.randint(-3, 9), seq))
     df = spark.createDataFrame(rows, "k string, ms long, v int, seq long")
     keys = ["k"] if keyed else []
-    got = session_totals(df, keys, "ms", gap, [F.sum("v").alias("t"), F.count(F.lit(1)).alias("n")],
-                         tiebreak=["seq"])
+    got = session_totals(df, keys, "ms", gap, {"t": ("sum", "v"), "n": ("count", None)})
     result = {((r.k if keyed else "all"), r.session_start_ms): (r.session_end_ms, r.t, r.n)
               for r in got.collect()}
     assert result == _direct(rows, gap)

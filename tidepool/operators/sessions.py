@@ -16,8 +16,9 @@ What a range cannot see locally is decided from a small per-range table:
   begins is the largest start found in the key's earlier ranges.
 
 That table has one row per ``(key, range)``; it is joined back, and a
-grouped aggregate on ``(key, session start)`` with partial aggregation
-finishes the job.  The rows cross one window shuffle; the windowed rows are
+grouped aggregate on ``(key, session start)`` finishes the job.
+:func:`session_totals` first collapses rows that share a key and a time,
+so a burst at one instant is one row before any sorting.  The rows cross one window shuffle; the windowed rows are
 checkpointed so they are computed once and read twice.
 """
 
@@ -76,11 +77,24 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
                   KEY))
 
 
-def session_totals(df: DataFrame, keys: list[str], ms: str, gap, aggs: list, *,
-                   tiebreak: list[str] | None = None) -> DataFrame:
+_PARTIAL = {"sum": F.sum, "min": F.min, "max": F.max}
+_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+
+
+def session_totals(df: DataFrame, keys: list[str], ms: str, gap,
+                   aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
     """One row per session: keys, ``session_start_ms``, ``session_end_ms``
-    (last time plus the gap) and the given aggregate columns."""
+    (last time plus the gap) and the aggregates in ``aggs`` (output name ->
+    ``(kind, column)``, kind ``sum``, ``count``, ``min`` or ``max``).
+
+    Sessions depend only on the distinct times of a key, so rows are first
+    aggregated per ``(key, time)`` with partial aggregation; many rows at
+    one instant become one row before anything is sorted."""
     gap_ms = duration_ms(gap)
-    tagged = assign_sessions(df, keys, ms, gap, tiebreak=tiebreak)
+    partial = [F.count(F.lit(1)).alias(name) if kind == "count"
+               else _PARTIAL[kind](col).alias(name) for name, (kind, col) in aggs.items()]
+    per_time = df.groupBy(*keys, ms).agg(*partial)
+    tagged = assign_sessions(per_time, keys, ms, gap)
     return (tagged.groupBy(*keys, "session_start_ms")
-            .agg((F.max(ms) + F.lit(gap_ms)).alias("session_end_ms"), *aggs))
+            .agg((F.max(ms) + F.lit(gap_ms)).alias("session_end_ms"),
+                 *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]))

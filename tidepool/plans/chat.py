@@ -146,8 +146,7 @@ def chat_user_sessions_from(records: DataFrame, gap="5 minutes") -> DataFrame:
              .withColumnRenamed("key", "user_key")
              .withColumn("_us", F.unix_micros("timestamp")))
     sessions = session_totals(keyed, ["user_key"], "_us", gap_us,
-                              [F.count(F.lit(1)).alias("messages")],
-                              tiebreak=["partition", "offset"])
+                              {"messages": ("count", None)})
     return sessions.select("user_key",
                            F.timestamp_micros("session_start_ms").alias("session_start"),
                            F.timestamp_micros("session_end_ms").alias("session_end"),

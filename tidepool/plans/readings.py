@@ -82,8 +82,7 @@ def reading_session_sum_from(feed: DataFrame, gap="1 second", delay=0) -> DataFr
                                         | (F.col("ms") + F.lit(gap_ms) > F.col("watermark_ms")))
                           .select("seq", "ms", "value"))
     sessions = session_totals(counted, [], "ms", gap_ms,
-                              [F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows")],
-                              tiebreak=["seq"])
+                              {"total": ("sum", "value"), "rows": ("count", None)})
     return sessions.select(millis_to_timestamp(F.col("session_start_ms")).alias("session_start"),
                            millis_to_timestamp(F.col("session_end_ms")).alias("session_end"),
                            "total", "rows")
@@ -127,8 +126,7 @@ def feed_tumbling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_sessions_from(feed: DataFrame, gap="30 seconds") -> DataFrame:
     """Per feed, bursts separated by more than ``gap`` of event time."""
     sessions = session_totals(valid_from(feed), ["feed"], "ms", gap,
-                              [F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total")],
-                              tiebreak=["seq"])
+                              {"rows": ("count", None), "total": ("sum", "value")})
     return sessions.select("feed",
                            millis_to_timestamp(F.col("session_start_ms")).alias("session_start"),
                            millis_to_timestamp(F.col("session_end_ms")).alias("session_end"),

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions import json as J
 from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.state import run_with_state
