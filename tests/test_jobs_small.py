@@ -244,3 +244,14 @@ def test_created_at_weekday_must_match(spark):
                                "s string")
     got = [r.t for r in df.select(tw.parse_created_at(F.col("s")).alias("t")).collect()]
     assert got == [dt.datetime(2026, 3, 2, 0, 1, 17), None, None, None]
+
+
+def test_inferred_schema_with_unusual_keys(spark):
+    # made-up payloads for the test: keys with spaces and colons, a broken document
+    rows = [(1, None, '{"a b": 1, "c:d": {"x": "y"}, "ok": [1,2], "n": null}'),
+            (2, None, '{"ok": [3], "z": true}'), (3, None, 'bad')]
+    df = spark.createDataFrame(rows, "seq long, received_at timestamp, payload string")
+    out = tweets.inferred_payloads_from(df).orderBy("seq").collect()
+    assert out[0].status["a b"] == 1 and out[0].status["c:d"]["x"] == "y"
+    assert out[1].status["ok"] == [3] and out[1].status["z"] is True
+    assert out[2].status is None
