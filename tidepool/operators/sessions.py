@@ -17,8 +17,8 @@ What a range cannot see locally is decided from a small per-range table:
 
 That table has one row per ``(key, range)``; it is joined back, and a
 grouped aggregate on ``(key, session start)`` finishes the job.
-:func:`session_totals` first collapses rows that share a key and a time,
-so a burst at one instant is one row before any sorting.  The rows cross one window shuffle; the windowed rows are
+:func:`session_totals` also collapses rows that share a key and a time
+before the window, so a burst at one instant is aggregated, not sorted.  The rows cross one window shuffle; the windowed rows are
 checkpointed so they are computed once and read twice.
 """
 
@@ -31,21 +31,20 @@ from tidepool.operators.ordered import BUCKET, KEY, materialize, order_splits, w
 from tidepool.operators.windows import duration_ms
 
 
-def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
-                    tiebreak: list[str] | None = None,
-                    name: str = "session_start_ms") -> DataFrame:
-    """Add ``name``: the start (an ``ms`` value) of the session each row
-    belongs to.  A null key is a key like any other; ``ms`` may be any
-    integer time unit as long as ``gap`` is given in the same unit."""
-    gap_ms = duration_ms(gap)
-    # keys travel as one struct so a null key still joins (see ordered.running)
-    key_cols = [KEY] if keys else []
-    part = [*key_cols, BUCKET]
+def _ranged(df: DataFrame, keys: list[str], ms: str) -> tuple[DataFrame, list[str]]:
+    """Add the time range and (for keyed input) the key struct; return the
+    partitioning columns.  Keys travel as one struct so that a null key
+    still joins (see :func:`tidepool.operators.ordered.running`)."""
     ranged = with_bucket(df, ms, order_splits(df, ms))
     if keys:
         ranged = ranged.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    return ranged, ([KEY] if keys else []) + [BUCKET]
+
 
-    in_range = Window.partitionBy(*part).orderBy(F.col(ms), *[F.col(c) for c in tiebreak or []])
+def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: list[str],
+         name: str) -> DataFrame:
+    key_cols = part[:-1]
+    in_range = Window.partitionBy(*part).orderBy(F.col(ms), *[F.col(c) for c in tiebreak])
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(ms).over(in_range)
     local = (ranged
@@ -65,7 +64,7 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
         "_range_start", F.greatest(F.col("_inner"), F.when(F.col("_opens"), F.col("_first"))))
     summary = summary.withColumn("_start_before", F.max("_range_start").over(earlier))
     carry = summary.select(*part, "_first", "_opens", "_start_before")
-    if not keys:
+    if not key_cols:
         # one row per range: bounded by the number of ranges
         carry = F.broadcast(carry)
 
@@ -73,8 +72,17 @@ def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
     start = F.coalesce(F.col("_local_start"),
                        F.when(F.col("_opens"), F.col("_first")).otherwise(F.col("_start_before")))
     return (joined.withColumn(name, start)
-            .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", BUCKET,
-                  KEY))
+            .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", *part))
+
+
+def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
+                    tiebreak: list[str] | None = None,
+                    name: str = "session_start_ms") -> DataFrame:
+    """Add ``name``: the start (an ``ms`` value) of the session each row
+    belongs to.  A null key is a key like any other; ``ms`` may be any
+    integer time unit as long as ``gap`` is given in the same unit."""
+    ranged, part = _ranged(df, keys, ms)
+    return _tag(ranged, part, ms, duration_ms(gap), tiebreak or [], name)
 
 
 _PARTIAL = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -87,14 +95,17 @@ def session_totals(df: DataFrame, keys: list[str], ms: str, gap,
     (last time plus the gap) and the aggregates in ``aggs`` (output name ->
     ``(kind, column)``, kind ``sum``, ``count``, ``min`` or ``max``).
 
-    Sessions depend only on the distinct times of a key, so rows are first
-    aggregated per ``(key, time)`` with partial aggregation; many rows at
-    one instant become one row before anything is sorted."""
+    Sessions depend only on the distinct times of a key.  Rows are shuffled
+    once by ``(key, time range)``; inside those partitions rows sharing a
+    time are collapsed (the partitioning already groups them, so this adds
+    no shuffle), and the session window runs on the collapsed rows.  Many
+    rows at one instant are aggregated, never sorted."""
     gap_ms = duration_ms(gap)
+    ranged, part = _ranged(df, keys, ms)
     partial = [F.count(F.lit(1)).alias(name) if kind == "count"
                else _PARTIAL[kind](col).alias(name) for name, (kind, col) in aggs.items()]
-    per_time = df.groupBy(*keys, ms).agg(*partial)
-    tagged = assign_sessions(per_time, keys, ms, gap)
+    per_time = ranged.repartition(*part).groupBy(*part, *keys, ms).agg(*partial)
+    tagged = _tag(per_time, part, ms, gap_ms, [], "session_start_ms")
     return (tagged.groupBy(*keys, "session_start_ms")
             .agg((F.max(ms) + F.lit(gap_ms)).alias("session_end_ms"),
                  *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]))
