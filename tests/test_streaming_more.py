@@ -223,3 +223,36 @@ def test_remaining_writers(spark, small_dir, run_dir):
     kafka.write_record_dedup(spark, small_dir, "op_records", p("dedup"))
     assert spark.read.parquet(p("dedup")).count() == \
         read_table(spark, small_dir, "op_records").dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_word_count_stream_carries_counts(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "chat_records")
+    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    _run_twice(spark, table, table.schema,
+               lambda s: [jobs.word_count_running_stream(s, out, state, ck)], run_dir)
+    assert normalized(map(tuple, spark.read.parquet(out).drop("batch").collect())) == normalized(
+        map(tuple, chat.word_count_running_from(table).collect()))
+
+
+def test_distinct_operations_sql_stream(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "op_records")
+    landing = os.path.join(run_dir, "landing")
+    table.coalesce(1).write.parquet(os.path.join(landing, "a"))
+    closing = spark.createDataFrame([(None, b"{}", "table-ops", 0, 10 ** 9, dt.datetime(2030, 1, 1), 0)],
+                                    table.schema)
+    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
+    out = os.path.join(run_dir, "out")
+    jobs.distinct_operations_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.columns == ["event_time", "window_start", "window_end", "operation"]
+    assert normalized(map(tuple, got.collect())) == normalized(
+        map(tuple, operations.distinct_operations_from(table).collect()))
+
+
+def test_topic_echo_console(spark, small_dir, run_dir):
+    table = read_table(spark, small_dir, "chat_records")
+    stream = read_folder_stream(spark, small_dir, table.schema, file_glob="chat_records.parquet")
+    query = jobs.topic_echo_stream(stream, os.path.join(run_dir, "ck"), num_rows=2)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["numInputRows"] == table.count()
