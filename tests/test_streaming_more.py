@@ -256,3 +256,17 @@ def test_topic_echo_console(spark, small_dir, run_dir):
     query = jobs.topic_echo_stream(stream, os.path.join(run_dir, "ck"), num_rows=2)
     query.awaitTermination()
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] == table.count()
+
+
+def test_english_tweets_from_text_lines(spark, run_dir):
+    from tidepool.plans import tweets as tw
+    from tidepool.sources.text import read_lines_stream
+    landing = os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    # made-up status lines for the test
+    with open(os.path.join(landing, "a.txt"), "w") as fh:
+        fh.write('{"user":{"lang":"en"},"text":"hi\\nthere"}\n{"user":{"lang":"fr"},"text":"x"}\nbroken\n')
+    out = os.path.join(run_dir, "out")
+    feed_ = tw.as_status_feed(read_lines_stream(spark, landing))
+    jobs.english_tweets_hourly_stream(feed_, out, os.path.join(run_dir, "ck")).awaitTermination()
+    assert [r.value for r in spark.read.text(out).collect()] == ["(hi\\nthere,1)"]

@@ -47,10 +47,23 @@ def parse_created_at(text) -> object:
     return F.when(F.date_format(ts, "EEE") == F.substring(text, 1, 3), ts)
 
 
+def as_status_feed(lines: DataFrame, payload: str = "value") -> DataFrame:
+    """A stream of raw text lines as a status feed: the line is the payload,
+    arrival is stamped with the processing time, and ``seq`` is null when
+    the source has no arrival order of its own."""
+    out = lines.withColumnRenamed(payload, "payload") if payload != "payload" else lines
+    if "received_at" not in out.columns:
+        out = out.withColumn("received_at", F.current_timestamp())
+    if "seq" not in out.columns:
+        out = out.withColumn("seq", F.lit(None).cast("long"))
+    return out
+
+
 def english_tweets_from(stream: DataFrame) -> DataFrame:
     """``(seq, text, 1)`` for every payload whose ``user.lang`` is the JSON
     string ``en`` exactly and that has a ``text`` key.  A JSON-null text is
-    the text ``null``; any other non-string value is its JSON text."""
+    the text ``null``; any other non-string value is its JSON text.  Raw
+    text lines go through :func:`as_status_feed` first."""
     doc = F.col("_doc")
     parsed = with_doc(stream)
     user_is_object = J.json_type(J.field(doc, "$.user")).startswith("OBJECT")
