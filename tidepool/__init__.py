@@ -15,7 +15,7 @@ Layout:
 * ``operators`` -- order-dependent scans (running totals, arrival index,
   watermarks), windows, sessions, de-duplication, ranking, sketches.
 * ``sinks``     -- text, rolling-text and Parquet writers.
-* ``streaming`` -- micro-batch drivers that carry state across batches.
+* ``streaming`` -- micro-batch runners that carry state across batches.
 * ``plans``     -- the jobs: one function per named query, taking
   ``(spark, base_dir)``.
 """

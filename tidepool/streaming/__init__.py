@@ -1,2 +1,2 @@
-"""Streaming drivers: the batch operators run per micro-batch with state
+"""Streaming runners: the batch operators run per micro-batch with state
 carried between batches, plus file-sink jobs that survive restarts."""
