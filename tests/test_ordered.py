@@ -100,3 +100,37 @@ def test_null_keys_keep_their_rows(spark):
                            lambda a, b: (a[0] + b[0],), T.StructType([T.StructField("s", T.LongType())]),
                            splits=order_splits(df, "seq", 3))
     assert sorted((r.seq, r.s) for r in folded.collect()) == [(1, 5), (2, 1), (3, 12), (4, 13)]
+
+
+def test_hot_order_value_is_split_further(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    # 40% of the rows share one timestamp-like first order value; ties are
+    # broken by (part, off), as records are by partition and offset
+    for i in range(2500):
+        t = 5000 if rng.random() < 0.4 else rng.randint(0, 10_000)
+        rows.append((t, rng.randint(0, 3), i, rng.choice(["x", "y", None]), rng.randint(-9, 50)))
+    df = spark.createDataFrame(rows, "t long, part int, off long, key string, v int")
+    splits = order_splits(df, "t", 12)
+    from tidepool.operators.ordered import hot_buckets
+    assert hot_buckets(splits), splits
+    spec = Running(sums={"s": "v"}, maxes={"m": "v"}, count="n", maxes_before={"mb": "v"})
+    out = running(df, ["key"], ["t", "part", "off"], spec, splits=splits)
+    got = {(r.t, r.part, r.off): (r.s, r.n, r.m, r.mb) for r in out.collect()}
+    state, want = {}, {}
+    for t, part, off, key, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        s, n, m = state.get(key, (0, 0, None))
+        before = m
+        s, n, m = s + v, n + 1, v if m is None else max(m, v)
+        state[key] = (s, n, m)
+        want[(t, part, off)] = (s, n, m, before)
+    assert got == want
+    excl = running(df, [], ["t", "part", "off"], Running(count="n", maxes={"m": "v"}, inclusive=False),
+                   splits=splits)
+    order = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    expect, hi = {}, None
+    for i, (t, part, off, _, v) in enumerate(order):
+        expect[(t, part, off)] = (i, hi)
+        hi = v if hi is None else max(hi, v)
+    assert {(r.t, r.part, r.off): (r.n, r.m) for r in excl.collect()} == expect

@@ -62,8 +62,10 @@ def order_splits(df: DataFrame, column: str, buckets: int | None = None) -> list
     """Boundaries cutting ``column`` into about ``buckets`` equal-count ranges.
 
     One distributed pass builds a quantile sketch per task and merges them;
-    the driver receives ``buckets - 1`` numbers.  Duplicate boundaries (a
-    value holding many rows) are merged, which keeps buckets contiguous.
+    the driver receives ``buckets - 1`` numbers.  A value that comes back
+    more than once holds more than a range's worth of rows by itself; it is
+    given a range of its own, ``[v, nextafter(v))``, which :func:`running`
+    then splits further along the remaining order columns.
     """
     buckets = buckets or default_buckets(df)
     if buckets <= 1:
@@ -71,8 +73,19 @@ def order_splits(df: DataFrame, column: str, buckets: int | None = None) -> list
     probs = [i / buckets for i in range(1, buckets)]
     keyed = df.select(_numeric(df, column).alias(_KEY))
     # A rank error of half a range keeps every range under twice its share.
-    found = keyed.approxQuantile(_KEY, probs, 1.0 / (2 * buckets))
-    return sorted({q for q in found if q is not None and not math.isnan(q)})
+    found = [q for q in keyed.approxQuantile(_KEY, probs, 1.0 / (2 * buckets))
+             if q is not None and not math.isnan(q)]
+    splits = set(found)
+    for value in {q for q in found if found.count(q) > 1}:
+        splits.update((value, math.nextafter(value, math.inf)))
+    return sorted(splits)
+
+
+def hot_buckets(splits: list[float]) -> list[int]:
+    """Indexes of the ranges that hold a single order value (see
+    :func:`order_splits`)."""
+    return [i + 1 for i in range(len(splits) - 1)
+            if splits[i + 1] == math.nextafter(splits[i], math.inf)]
 
 
 def with_bucket(df: DataFrame, column: str, splits: list[float]) -> DataFrame:
@@ -102,6 +115,8 @@ class Running:
     count: str | None = None
     firsts: list[str] = field(default_factory=list)
     inclusive: bool = True
+    # maxima over strictly earlier rows, whatever ``inclusive`` says
+    maxes_before: dict[str, str] = field(default_factory=dict)
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
@@ -131,13 +146,22 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_excl = (Window.partitionBy(*part).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    local = b.withColumn("_n", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    # A range holding one hot order value is ordered by the remaining order
+    # columns; its rows get their local running values from a scan of their
+    # own, keyed by (key, range), instead of one window sorting them all.
+    hot = hot_buckets(splits) if len(order) > 1 else []
+    rows = b.filter(~F.col(BUCKET).isin(hot)) if hot else b
+    local = rows.withColumn("_n", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
     for name, col in spec.sums.items():
         local = local.withColumn(f"_ls_{name}", F.sum(col).over(w_incl))
     for name, col in spec.maxes.items():
         local = local.withColumn(f"_lm_{name}", F.max(col).over(w_incl))
         if not spec.inclusive:
             local = local.withColumn(f"_lx_{name}", F.max(col).over(w_excl))
+    for name, col in spec.maxes_before.items():
+        local = local.withColumn(f"_lb_{name}", F.max(col).over(w_excl))
+    if hot:
+        local = local.unionByName(_hot_local(b.filter(F.col(BUCKET).isin(hot)), keys, order, spec))
 
     # Bucket totals are a grouped aggregate of the input itself: partial
     # aggregation runs before the shuffle, so only one row per (key, bucket)
@@ -145,6 +169,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
     aggs = [F.count(F.lit(1)).alias("_t_count")]
     aggs += [F.sum(col).alias(f"_t_{n}") for n, col in spec.sums.items()]
     aggs += [F.max(col).alias(f"_tm_{n}") for n, col in spec.maxes.items()]
+    aggs += [F.max(col).alias(f"_tb_{n}") for n, col in spec.maxes_before.items()]
     if spec.firsts:
         aggs.append(F.min_by(F.struct(*[F.col(c).alias(c) for c in spec.firsts]),
                              F.struct(*[F.col(c) for c in order])).alias("_tf"))
@@ -162,6 +187,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
         *[F.coalesce(F.sum(f"_t_{n}").over(w_before), F.lit(0)).alias(f"_o_{n}")
           for n in spec.sums],
         *[F.max(f"_tm_{n}").over(w_before).alias(f"_om_{n}") for n in spec.maxes],
+        *[F.max(f"_tb_{n}").over(w_before).alias(f"_ob_{n}") for n in spec.maxes_before],
         *([F.first("_tf").over(w_upto).alias("_of")] if spec.firsts else []))
     if not keys:
         # At most one row per bucket: a size bounded by construction.
@@ -180,13 +206,37 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
     for name in spec.maxes:
         local_max = F.col(f"_lm_{name}") if spec.inclusive else F.col(f"_lx_{name}")
         out = out.withColumn(name, F.greatest(F.col(f"_om_{name}"), local_max))
+    for name in spec.maxes_before:
+        out = out.withColumn(name, F.greatest(F.col(f"_ob_{name}"), F.col(f"_lb_{name}")))
     for c in spec.firsts:
         out = out.withColumn(f"first_{c}", F.col(f"_of.{c}"))
+    outputs = {spec.count, *spec.sums, *spec.maxes, *spec.maxes_before,
+               *[f"first_{c}" for c in spec.firsts]}
     helper = [c for c in out.columns if c.startswith(("_l", "_o", "_n")) or c in (BUCKET, KEY)]
-    helper = [c for c in helper if c not in df.columns]
+    helper = [c for c in helper if c not in df.columns and c not in outputs]
     return out.drop(*helper)
 
 
+def _hot_local(hot: DataFrame, keys: list[str], order: list[str], spec: Running) -> DataFrame:
+    """Local running values for rows of single-value ranges, computed by a
+    prefix scan keyed by (key, range) along the remaining order columns."""
+    inner = Running(
+        sums={f"_ls_{n}": col for n, col in spec.sums.items()},
+        maxes={f"_lm_{n}": col for n, col in spec.maxes.items()},
+        maxes_before={**{f"_lx_{n}": col for n, col in spec.maxes.items()
+                         if not spec.inclusive},
+                      **{f"_lb_{n}": col for n, col in spec.maxes_before.items()}},
+        count="_n")
+    # the outer range becomes a key of the inner scan, under a name of its own
+    outer = f"_range{len(order)}"
+    scanned = running(hot.drop(KEY).withColumnRenamed(BUCKET, outer), [*keys, outer],
+                      order[1:], inner)
+    scanned = scanned.withColumnRenamed(outer, BUCKET)
+    if keys:
+        scanned = scanned.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    return scanned.withColumn("_n", F.col("_n").cast("int"))
+
+
 def _carry_totals(carry: DataFrame, keys: list[str], spec: Running) -> DataFrame:
     """State from earlier input as a bucket that precedes every real bucket."""
     count = F.col(spec.count) if spec.count else F.lit(0)
@@ -195,6 +245,7 @@ def _carry_totals(carry: DataFrame, keys: list[str], spec: Running) -> DataFrame
             count.cast("long").alias("_t_count")]
     cols += [F.col(n).cast("long").alias(f"_t_{n}") for n in spec.sums]
     cols += [F.col(n).alias(f"_tm_{n}") for n in spec.maxes]
+    cols += [F.col(n).alias(f"_tb_{n}") for n in spec.maxes_before]
     if spec.firsts:
         cols.append(F.struct(*[F.col(f"first_{c}").alias(c) for c in spec.firsts]).alias("_tf"))
     return carry.select(*cols)
