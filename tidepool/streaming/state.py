@@ -8,11 +8,13 @@ same parallel prefix scan as a batch job, starting from the totals carried
 by earlier batches.
 
 Exactly-once without a transactional sink: batch ``b`` reads the state
-written by the last batch before ``b`` and writes its result and its new
-state under folders named by ``b``, overwriting them.  When Spark re-runs a
-batch after a failure it hands over the same rows with the same id, so the
-rerun rewrites identical output and state.  The query's checkpoint records
-which batches finished; a restarted query continues with the next one.
+written by batch ``b - 1``, writes its result under a folder named by ``b``
+and its new state into the other of two state slots, overwriting both.
+When Spark re-runs a batch after a failure it hands over the same rows with
+the same id, so the rerun rewrites identical output and state.  The query's
+checkpoint records which batches finished; a restarted query continues
+with the next one.  State storage stays at two copies however long the
+stream runs.
 """
 
 from __future__ import annotations
@@ -31,25 +33,31 @@ Step = Callable[[DataFrame, DataFrame | None],
                 tuple[DataFrame, DataFrame | Callable[[DataFrame], DataFrame]]]
 
 
+_BATCH = "_state_batch"
+
+
+def _slot(state_root: str, batch_id: int) -> str:
+    return os.path.join(state_root, f"slot={batch_id % 2}")
+
+
 def state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame | None:
-    """The state committed by the latest batch before ``batch_id``, if any.
+    """The state committed by batch ``batch_id - 1``, or None for the first
+    batch.
 
-    State folders are ``batch=<id>``.  Batch ids are consecutive, so the
-    previous batch's folder is read directly; only when it is missing are
-    the committed folders listed."""
-    try:
-        return spark.read.parquet(os.path.join(state_root, f"batch={batch_id - 1}"))
-    except AnalysisException:
-        pass
+    States alternate between two slots: batch ``b`` reads slot ``(b-1) % 2``
+    and writes slot ``b % 2``.  A batch that Spark runs again after a failure
+    finds its input slot untouched, since it only ever writes the other one.
+    Each state records the batch that wrote it, so a stale slot is never
+    mistaken for the previous batch's state."""
+    if batch_id == 0:
+        return None
     try:
-        states = spark.read.parquet(state_root)
+        state = spark.read.parquet(_slot(state_root, batch_id - 1))
     except AnalysisException:
-        return None
-    earlier = states.filter(F.col("batch") < batch_id)
-    latest = earlier.agg(F.max("batch")).first()[0]
-    if latest is None:
-        return None
-    return earlier.filter(F.col("batch") == latest).drop("batch")
+        state = None
+    if state is None or state.filter(F.col(_BATCH) != batch_id - 1).limit(1).count():
+        raise RuntimeError(f"state of batch {batch_id - 1} is missing under {state_root}")
+    return state.drop(_BATCH)
 
 
 def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root: str,
@@ -71,8 +79,9 @@ def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root:
         if callable(new_state):
             new_state = new_state(spark.read.format(output_format).schema(result.schema)
                                   .load(written))
-        # The new state is small (one row per key); cut its lineage by writing it.
-        new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"batch={batch_id}"))
+        # The new state is small (one row per key); writing it cuts its lineage.
+        (new_state.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(_slot(state_root, batch_id)))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
