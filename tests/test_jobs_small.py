@@ -46,6 +46,7 @@ def test_profit_by_arrival_window(spark):
 
 
 def test_sales_rejections(spark):
+    # made-up sales lines for the test, most of them deliberately malformed
     lines = ["", "a,b", "x,June,C,P,1.5", "x,June,C,P,2147483648", "x,June,C,P, 12",
              "x,June,C,P,-2147483648,extra", "x,June,C,P,12\t", "x,June,C,P,"]
     out = sales.validated_from(feed(spark, lines))
@@ -111,6 +112,7 @@ def test_late_report(spark):
 
 
 def test_reading_rejections(spark):
+    # made-up reading lines for the test, most of them deliberately malformed
     lines = ["", "5", "1.5,2", "12ms,3", " 7 , 8 ", "7,2147483648", "9223372036854775808,1",
              "7\t8", "7,8,extra"]
     out = readings.validated_from(feed(spark, lines))
@@ -120,6 +122,7 @@ def test_reading_rejections(spark):
 
 
 def test_word_count_running(spark):
+    # made-up chat messages for the test
     out = chat.word_count_running_from(kafka(spark, ["a b a", None, " a  b  "]))
     got = [(r.offset, r.position, r.word, r.n) for r in out.orderBy("offset", "position").collect()]
     assert got == [(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2),
@@ -210,6 +213,7 @@ def test_tweet_lines_escape_breaks(spark):
 
 
 def test_flattened_kinds(spark):
+    # made-up status payloads and notices for the test, one of them broken
     payloads = ['{"delete":{"status":{"id":1}}}', '{"limit":{"track":3}}', 'oops',
                 '{"id":7,"created_at":"Mon Mar 02 00:01:17 +0000 2026","text":"t",'
                 '"user":{"id":9,"screen_name":"s","lang":" en"},'

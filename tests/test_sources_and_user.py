@@ -19,6 +19,7 @@ def test_read_lines_and_json(spark):
         fh.write("01-06-2018,June,Category5,Bat,12\n\nx\n")
     assert sorted(r.value for r in read_lines(spark, folder).collect()) == [
         "", "01-06-2018,June,Category5,Bat,12", "x"]
+    # made-up status documents for the test
     with open(os.path.join(folder, "b.json"), "w") as fh:
         fh.write('{"user":{"lang":"en"},"text":"hi"}\n{"text":"yo"}\n')
     df = read_json_lines(spark, os.path.join(folder, "b.json"))
@@ -27,6 +28,7 @@ def test_read_lines_and_json(spark):
 
 
 def test_json_table_view(spark):
+    # made-up operation records for the test
     recs = kafka(spark, ['{"event_time":100,"operation":"insert"}', '{"operation":"x"}'])
     json_table(recs, "event_time BIGINT, table_name STRING, operation STRING", view="ops")
     got = spark.sql("SELECT event_time, table_name, operation FROM ops ORDER BY offset").collect()
