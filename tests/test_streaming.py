@@ -124,3 +124,45 @@ def test_fold_stream_equals_batch(spark, small_dir, run_dir):
     streamed = spark.read.parquet(out).select(*cols)
     assert normalized(map(tuple, streamed.collect())) == normalized(
         map(tuple, sales.arrival_order_fold_from(table).select(*cols).collect()))
+
+
+def test_batch_rerun_after_a_crash_is_exactly_once(spark, small_dir, run_dir):
+    from pyspark.sql import functions as F
+    from tidepool.streaming.state import run_with_state
+    table = read_table(spark, small_dir, "sales_feed")
+    src, landing = os.path.join(run_dir, "src"), os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    _split_into_files(table, "seq", 3, src)
+    _stage(src, landing, 3)
+    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    marker = os.path.join(run_dir, "crashed")
+
+    def step(batch, carry):
+        result = sales.avg_profit_per_month_from(batch, carry)
+        totals = (sales.valid_from(batch).groupBy("month")
+                  .agg(F.sum("profit").alias("total"), F.count(F.lit(1)).alias("n")))
+        if carry is not None:
+            totals = totals.unionByName(carry.select("month", "total", "n"))
+        totals = totals.groupBy("month").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+        def state(written):
+            # the second micro-batch fails once, after its result was written
+            if batch.count() and not os.path.exists(marker) and \
+                    os.path.exists(os.path.join(out, "batch=1")):
+                open(marker, "w").close()
+                raise RuntimeError("made-up failure for the test")
+            return totals
+        return result, state
+
+    schema = table.schema
+    for _ in range(2):
+        query = run_with_state(read_folder_stream(spark, landing, schema, max_files_per_trigger=1),
+                               step, out, state, ck)
+        try:
+            query.awaitTermination()
+        except Exception:
+            pass
+    assert os.path.exists(marker)
+    streamed = spark.read.parquet(out).drop("batch")
+    assert normalized(map(tuple, streamed.collect())) == normalized(
+        map(tuple, sales.avg_profit_per_month_from(table).collect()))
