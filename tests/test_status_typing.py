@@ -63,3 +63,46 @@ def test_english_and_user_lang_rules(spark):
             assert flat[i][0] in ("delete", "limit") and flat[i][1] is None
         else:
             assert flat[i] == ("status", _user_lang(p)), p
+
+
+def test_post_conformance_rule(spark):
+    from pyspark.sql import types as T
+    from tidepool.functions.schemas import conform_json
+    schema = T.StructType([T.StructField("username", T.StringType(), False),
+                           T.StructField("tweet", T.StringType(), False),
+                           T.StructField("timestamp", T.LongType(), False)])
+    rng = random.Random(9)
+    values = ["ana", "", 5, None, 1.5, ["x"], "café"]
+    stamps = [1700000000, 1700000000000, "1700000000", 1.7e9, 12.0, None, -1,
+              9223372036854775807, 9223372036854775808, True]
+    # made-up posts for the test, many of them not conforming
+    bodies = ["{}", "null", "  ", '{"username":"a"', "[]"]
+    for _ in range(250):
+        doc = {}
+        for key, pool in (("username", values), ("tweet", values), ("timestamp", stamps)):
+            if rng.random() < 0.85:
+                doc[key] = rng.choice(pool)
+        if rng.random() < 0.2:
+            doc["lang"] = "en"
+        text = json.dumps(doc)
+        bodies.append(rng.choice(["", " ", "\n"]) + text + rng.choice(["", "  "]))
+
+    def rule(body):
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            return None
+        if not isinstance(doc, dict):
+            return None
+        u, t, s = doc.get("username"), doc.get("tweet"), doc.get("timestamp")
+        if not isinstance(u, str) or not isinstance(t, str):
+            return None
+        if isinstance(s, bool) or not isinstance(s, int) or not -(1 << 63) <= s < (1 << 63):
+            return None
+        return (u, t, s)
+
+    df = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    out = conform_json(df, "body", schema).collect()
+    got = {r.doc_id: (r.username, r.tweet, r.timestamp) for r in out if r.reason is None}
+    want = {i: rule(b) for i, b in enumerate(bodies) if rule(b) is not None}
+    assert got == want
