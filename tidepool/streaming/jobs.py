@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.plans import chat, operations, orders, readings, sales, tweets
+from tidepool.sinks.files import console, rolling_text
 from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.state import run_with_state
 
@@ -143,10 +144,8 @@ def english_tweets_hourly_stream(stream: DataFrame, output_path: str, checkpoint
     """``(text,1)`` lines of English tweets into hourly folders of arrival
     time.  Files are committed per micro-batch through the sink's log."""
     lines = tweets.english_tweet_lines(tweets.english_tweets_from(stream))
-    return (lines.select(F.col("line").alias("value"), "bucket")
-            .writeStream.format("text").partitionBy("bucket")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+    return rolling_text(lines.withColumnRenamed("line", "value"), output_path, checkpoint,
+                        trigger=_trigger(trigger))
 
 
 def shipped_orders_stream(feed: DataFrame, output_path: str, checkpoint: str,
@@ -160,10 +159,7 @@ def shipped_orders_stream(feed: DataFrame, output_path: str, checkpoint: str,
 def topic_echo_stream(records: DataFrame, checkpoint: str, num_rows: int = 20,
                       trigger: dict | None = None):
     """Print records with key and value decoded, untruncated."""
-    return (chat.topic_echo_from(records).writeStream.format("console")
-            .option("truncate", "false").option("numRows", str(num_rows))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+    return console(chat.topic_echo_from(records), checkpoint, num_rows, _trigger(trigger))
 
 
 def windowed_word_count_stream(records: DataFrame, output_path: str, checkpoint: str,
