@@ -116,3 +116,21 @@ def test_frequent_items_prune_with_few_counters(spark):
     got = {r.word: r.est_occurrences for r in frequent_items(df, "word", s, e).collect()}
     _check_frequent(got, Counter(items), s, e)
     assert "hot" in got
+
+
+def test_operation_lag_quantiles(spark, mid_dir):
+    from tidepool.plans import operations
+    records = operations.op_records(spark, mid_dir)
+    got = {r.table_name: r for r in operations.operation_lag_from(records).collect()}
+    lags = {}
+    for r in operations.valid_operations(records).select(
+            "table_name", (F.unix_millis("timestamp") - F.col("event_time")).alias("lag")).collect():
+        lags.setdefault(r.table_name, []).append(r.lag)
+    assert set(got) == set(lags)
+    for name, vals in lags.items():
+        vals.sort()
+        n, row = len(vals), got[name]
+        assert (row.records, row.min_lag_ms, row.max_lag_ms) == (n, vals[0], vals[-1])
+        for q, v in ((0.5, row.p50_lag_ms), (0.9, row.p90_lag_ms), (0.99, row.p99_lag_ms)):
+            positions = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert any((q - 0.01) * n - 1 <= p <= (q + 0.01) * n + 1 for p in positions), (name, q)

@@ -312,3 +312,23 @@ SELECT table_name, count(*) FILTER (WHERE operation = 'insert') AS inserts,
        count(*) FILTER (WHERE operation NOT IN ('insert', 'update', 'delete')) AS others,
        count(*) AS records
 FROM op_valid GROUP BY table_name"""
+
+
+def operation_lag_from(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per table name, how far record time lags behind the operation's
+    ``event_time`` (milliseconds): count, minimum, approximate p50/p90/p99
+    and maximum.  Quantile sketches are kept per task and merged, with rank
+    error at most 1/``accuracy`` of the table's records."""
+    lagged = valid_operations(records).withColumn(
+        "_lag", timestamp_to_millis(F.col("timestamp")) - F.col("event_time"))
+    agg = (lagged.groupBy("table_name")
+           .agg(F.count(F.lit(1)).alias("records"), F.min("_lag").alias("min_lag_ms"),
+                F.percentile_approx("_lag", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+                F.max("_lag").alias("max_lag_ms")))
+    return agg.select("table_name", "records", "min_lag_ms",
+                      F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p90_lag_ms"),
+                      F.col("_q")[2].alias("p99_lag_ms"), "max_lag_ms")
+
+
+def operation_lag_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return operation_lag_from(op_records(spark, base_dir))
