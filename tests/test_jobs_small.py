@@ -259,3 +259,11 @@ def test_inferred_schema_with_unusual_keys(spark):
     assert out[0].status["a b"] == 1 and out[0].status["c:d"]["x"] == "y"
     assert out[1].status["ok"] == [3] and out[1].status["z"] is True
     assert out[2].status is None
+
+
+def test_replay_runs(spark):
+    # made-up reading lines for the test: "1,1" is replayed many times
+    lines = ["1,1", "2,2", "1,1", "1,1", "3,3", "2,2", "1,1", "4,4"]
+    out = readings.replay_runs_from(feed(spark, lines))
+    got = sorted((r.first_seq, r.last_seq, r.lines) for r in out.collect())
+    assert got == [(3, 4, 2), (6, 7, 2)]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, parse_reading, timestamp_to_millis
-from tidepool.operators.ordered import arrival_index, materialize, order_splits, previous_max
+from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
+                                        previous_max, running)
 from tidepool.operators.sessions import session_totals
 from tidepool.operators.windows import (duration_ms, on_time, sliding_aggregate, tumbling,
                                         window_bounds, with_watermark)
@@ -427,3 +428,41 @@ READING_VALUE_HISTOGRAM_SQL = f"""
 WITH {_VALID_READINGS_CTE}
 SELECT feed, CAST(value - (((value % 10) + 10) % 10) AS BIGINT) AS bin_start, count(*) AS rows
 FROM rd_valid GROUP BY ALL"""
+
+
+def replay_runs_from(feed: DataFrame) -> DataFrame:
+    """Per feed, runs of consecutive replayed lines in arrival order.
+
+    A row is a replay when its feed sent the same line at a smaller ``seq``;
+    consecutive replays of a feed form a run.  Both steps are prefix scans:
+    an occurrence count per ``(feed, line)`` (a line replayed many times is
+    spread over order ranges, not one task) and a running count of
+    non-replays per feed, which is constant along a run and so names it."""
+    rows = feed.select("seq", "feed", "line", "arrived_at")
+    splits = order_splits(feed, "seq")
+    seen = running(rows, ["feed", "line"], ["seq"], Running(count="_copy"), splits=splits)
+    flagged = materialize(seen.withColumn("_fresh", (F.col("_copy") == 1).cast("long")))
+    runs = running(flagged, ["feed"], ["seq"], Running(sums={"_run": "_fresh"}), splits=splits)
+    return (runs.filter(F.col("_fresh") == 0)
+            .groupBy("feed", "_run")
+            .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                 F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrival"),
+                 F.max("arrived_at").alias("last_arrival"))
+            .drop("_run"))
+
+
+def feed_replay_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replay_runs_from(reading_feed(spark, base_dir))
+
+
+FEED_REPLAY_RUNS_SQL = """
+WITH r AS (
+  SELECT seq, feed, arrived_at,
+         CASE WHEN row_number() OVER (PARTITION BY feed, line ORDER BY seq) = 1 THEN 1 ELSE 0 END
+           AS fresh
+  FROM reading_feed),
+g AS (SELECT *, sum(fresh) OVER (PARTITION BY feed ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run
+      FROM r)
+SELECT feed, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS lines,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM g WHERE fresh = 0 GROUP BY feed, run"""
