@@ -47,7 +47,7 @@ def decode_operations(records: DataFrame) -> DataFrame:
               .when(F.col("table_name").isNull(), F.lit("bad_table_name"))
               .when(F.col("operation").isNull(), F.lit("bad_operation")))
     ok = F.col("reason").isNull()
-    decoded = (J.with_parsed(distinct_records(records)
+    decoded = (J.with_parsed(distinct_records(records, ["value", "timestamp"])
                              .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
                .withColumn("event_time", event_time)
                .withColumn("table_name", table_name)
@@ -88,7 +88,8 @@ def lenient_operations(records: DataFrame, dedupe: bool = True) -> DataFrame:
     ``event_time`` (the JSON integer, else null) and ``operation`` (the JSON
     string, else null).  ``dedupe=False`` is for input already
     de-duplicated upstream."""
-    parsed = J.with_parsed((distinct_records(records) if dedupe else records)
+    parsed = J.with_parsed((distinct_records(records, ["value", "timestamp"]) if dedupe
+                            else records)
                            .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
     doc = F.col("_doc")
     return (parsed.filter(F.coalesce(J.is_object_text(F.col("_text"), doc), F.lit(False)))

@@ -33,7 +33,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record: redelivered copies share ``(topic, partition, offset)``.
 
     Copies are exact, so removing duplicate rows keeps each record once.
@@ -42,7 +42,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
     piling onto one task (keeping the first of each id instead would need a
     sort of every task's rows).  On a stream, use ``dropDuplicates`` on the
     record id, whose state Spark keeps across micro-batches.
+
+    ``columns`` keeps only those columns besides the record id; since copies
+    are exact, this gives the same records and lets the scan skip the rest.
     """
+    if columns is not None:
+        records = records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     if records.isStreaming:
         return records.dropDuplicates(RECORD_ID)
     return records.distinct()
