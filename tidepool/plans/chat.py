@@ -18,7 +18,7 @@ from tidepool.operators.ranking import top_k_per_group
 from tidepool.operators.sessions import session_totals
 from tidepool.operators.sketches import distinct_count_exact_when_small
 from tidepool.operators.windows import duration_ms, tumbling, window_bounds
-from tidepool.sources.kafka import ARRIVAL_ORDER, RECORD_ID, decoded_records
+from tidepool.sources.kafka import ARRIVAL_ORDER, RECORD_ID, decoded_records, distinct_records
 from tidepool.sources.tables import read_table
 
 
@@ -28,11 +28,11 @@ def chat_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records (distinct unless ``dedupe`` is off, for input already
-    de-duplicated upstream) with a non-null message."""
+    de-duplicated upstream) with a non-null message: record id, ``value`` as
+    text and ``timestamp``."""
     if dedupe:
-        return decoded_records(records).filter(F.col("value").isNotNull())
-    return (records.select(*RECORD_ID, F.col("key").cast("string").alias("key"),
-                           F.col("value").cast("string").alias("value"), "timestamp")
+        records = distinct_records(records, ["value", "timestamp"])
+    return (records.select(*RECORD_ID, F.col("value").cast("string").alias("value"), "timestamp")
             .filter(F.col("value").isNotNull()))
 
 
