@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.llm.folders import written
 from tidepool.llm.wordhash import byte_classes
@@ -114,17 +115,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = SIZE,
     words.  Items without an id or words are never found; an id that several
     items carry counts once.
     """
+    hits = _hits(docs, F.col(id_column).cast("long"), benchmark, size, text_column, item_column,
+                 item_text_column, block_bytes)
+    return hits.withColumnRenamed("carried", "doc_id")
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = SIZE, percent: int = PERCENT,
+                         text_column: str = "text", item_column: str = "item_id",
+                         item_text_column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, with their columns as they are."""
+    hits = _hits(docs, F.struct(*(F.col(f"`{name}`") for name in docs.columns)), benchmark, size, text_column,
+                 item_column, item_text_column, block_bytes)
+    return contaminated(hits, percent).where("not contaminated").select("carried.*")
+
+
+def _hits(docs: DataFrame, carried: F.Column, benchmark: DataFrame, size: int, text_column: str,
+          item_column: str, item_text_column: str, block_bytes: int) -> DataFrame:
+    """What is found in every text, beside a column that is passed on."""
     spark = docs.sparkSession
-    found = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+    found = docs.select(carried.alias("carried"), F.col(text_column).alias("text"),
                         F.lit(None).cast("array<array<int>>").alias("ranges"),
                         F.lit(None).cast("array<long>").alias("item_ids"))
     blocks = list(_block_filters(benchmark, item_column, item_text_column, block_bytes))
     for items in blocks[:-1]:
         found = written(found.mapInArrow(_scanner(_sent(spark, items), size, last=False), found.schema),
                         "benchmark-scan")
-    return found.mapInArrow(_scanner(_sent(spark, blocks[-1]), size, last=True),
-                            "doc_id long, n_words long, n_hit long, "
-                            "spans array<struct<start:int,end:int>>, item_ids array<long>")
+    schema = StructType([found.schema["carried"], *StructType.fromDDL(
+        "n_words long, n_hit long, spans array<struct<start:int,end:int>>, item_ids array<long>")])
+    return found.mapInArrow(_scanner(_sent(spark, blocks[-1]), size, last=True), schema)
 
 
 def _sent(spark, items: DataFrame):
@@ -146,17 +164,17 @@ def _scanner(block, size: int, last: bool):
                 all_items.append(sorted(ids | set(items.as_py() or []), key=str))
             if last:
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(counts, pa.int64()),
+                    [batch["carried"], pa.array(counts, pa.int64()),
                      pa.array([sum(b - a for a, b in ranges) for ranges in all_ranges], pa.int64()),
                      pa.array([_offsets(text.as_py(), ranges) if ranges else []
                                for text, ranges in zip(batch["text"], all_ranges)], _SPANS),
                      pa.array(all_items, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_words", "n_hit", "spans", "item_ids"])
+                    names=["carried", "n_words", "n_hit", "spans", "item_ids"])
             else:
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["text"], pa.array(all_ranges, pa.list_(pa.list_(pa.int32()))),
+                    [batch["carried"], batch["text"], pa.array(all_ranges, pa.list_(pa.list_(pa.int32()))),
                      pa.array(all_items, pa.list_(pa.int64()))],
-                    names=["doc_id", "text", "ranges", "item_ids"])
+                    names=["carried", "text", "ranges", "item_ids"])
     return scan
 
 

@@ -73,19 +73,20 @@ def _sketch_keys(size: int):
 
 def shingle_sets(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, high, low, shingles``.
+    """One row per document: ``doc_id, document, n_shingles, high, low, shingles``.
 
+    ``document`` is a hash of the row's id and text.
     ``high, low`` identify the set.  ``shingles`` is null where too few
     shingles can occur in another document for any link.
     """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                        F.col(text_column).alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
+                        F.xxhash64(F.col(id_column).cast("long"), F.col(text_column)).alias("document"))
     sketch = repeated_keys(texts.select("text"), _sketch_keys(size), depth=1)
 
     def describe(batches):
         hasher = WordHasher(byte_classes(lower=True))
         for batch in batches:
-            ids = batch["doc_id"]
+            ids, documents = batch["doc_id"], batch["document"]
             for first, sets in _sets(batch["text"], hasher, size):
                 counts = np.array([len(s) for s in sets])
                 flat = np.concatenate(sets)
@@ -98,12 +99,12 @@ def shingle_sets(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     pa.array(np.append(0, np.cumsum(counts * enough)).astype(np.int32)),
                     pa.array(flat[keep].view(np.int64)), mask=pa.array(~enough))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, len(sets)), pa.array(counts, pa.int64()),
+                    [ids.slice(first, len(sets)), documents.slice(first, len(sets)), pa.array(counts, pa.int64()),
                      pa.array(high.view(np.int64)), pa.array(low.view(np.int64)), lists],
-                    names=["doc_id", "n_shingles", "high", "low", "shingles"])
+                    names=["doc_id", "document", "n_shingles", "high", "low", "shingles"])
 
     return texts.mapInArrow(
-        describe, "doc_id long, n_shingles long, high long, low long, shingles array<long>")
+        describe, "doc_id long, document long, n_shingles long, high long, low long, shingles array<long>")
 
 
 def _totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -155,7 +156,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, document, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest document id that links lead to, the
     row's own included.  Words are lower-cased (A-Z) runs of anything but
@@ -200,11 +201,32 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                            ["high", "low"], "left")
              .select("high", "low", F.coalesce("head", "smallest").alias("component_id")))
     return (sets.join(named, ["high", "low"], "left")
-            .select("doc_id", "n_shingles",
+            .select("doc_id", "document", "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
+                            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of every group of near duplicates: the one with the smallest id.
+
+    Columns stay as they are.  Documents without words are no duplicates of
+    each other, but of rows that agree in id and text one stays.
+    """
+    groups = near_duplicates(docs, size, percent, id_column, text_column)
+    # a group is named by its smallest id, or by the row itself where it links with nothing
+    group = F.when((F.col("n_shingles") == 0) | F.col("component_id").isNull(), F.col("document"))
+    kept = written(groups.groupBy("component_id", group.alias("alone"))
+                   .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "document")).alias("first"))
+                   .select(F.col("first.document").alias("_document")).distinct()
+                   .join(groups.groupBy(F.col("document").alias("_document")).agg(F.count("*").alias("_rows")),
+                         "_document"), "kept-documents")
+    keyed = docs.withColumn("_document", F.xxhash64(F.col(id_column).cast("long"), F.col(text_column)))
+    once = keyed.join(kept.where("_rows = 1"), "_document", "left_semi")
+    more = keyed.join(kept.where("_rows > 1"), "_document", "left_semi").dropDuplicates(["_document"])
+    return once.unionByName(more).select(*(F.col(f"`{name}`") for name in docs.columns))
+
+
 def _block_links(matrix: DataFrame, percent: int) -> DataFrame:
     """Links within families, one pair of blocks at a time."""
     sizes = matrix.groupBy("family").agg(

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import contamination, jaccard, packing, passages, shards, toxicity, warc
+from tidepool.llm import (contamination, jaccard, packing, passages, personal_data, shards, syncmers,
+                          toxicity, warc)
 from tidepool.llm.folders import new_folder
 from tidepool.sources.tables import read_table
 
@@ -46,7 +47,7 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
-    return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
+    return jaccard.near_duplicates(read_table(spark, base_dir, "documents")).drop("document")
 
 
 def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,3 +91,23 @@ def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.col("item_ids").cast("array<string>"), ",").cast("binary"), SHA256_BITS)
         .alias("items_sha256"), "contaminated")
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and offsets of what was found."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    certain = F.col("personal.certain")
+    kinds = F.transform(certain, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.FORMS]
+    return personal_data.with_personal_spans(docs).select(
+        "doc_id", *counts, F.sha2(personal_data.listed(certain).cast("binary"), SHA256_BITS).alias("base_sha256"),
+        personal_data.listed(F.concat(certain, F.col("personal.further"))).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited text and the next document."""
+    return syncmers.edited_likeness(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), SHA256_BITS).alias("edited_sha256"),
+        syncmers.spelled(F.col("fingerprint")).alias("fingerprint"),
+        syncmers.spelled(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 # Labelled texts that a lexicon is learned from at most.
 TRAIN_ROWS = 30_000
@@ -161,7 +162,8 @@ def _fit(sample: DataFrame) -> Lexicon:
     exceptions = sorted(row.term for row in words.where("clean >= 3").collect()
                         if _weight(row.clean, row.toxic, clean, toxic) <= 0.5) if heads else []
     lexicon = Lexicon(terms, exceptions)
-    rows = [(row.strength, row.toxic) for row in _strengths(sample.where("curve"), lexicon, ["toxic"]).collect()]
+    rows = [(row.strength, row.carried) for row in
+            _strengths(sample.where("curve"), lexicon, F.col("toxic")).collect()]
     lexicon.bias, lexicon.slope = _curve(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]))
     return lexicon
 
@@ -179,16 +181,21 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def _strengths(docs: DataFrame, lexicon: Lexicon, keep: list[str]) -> DataFrame:
-    """The columns in ``keep`` and the strength of each text."""
+def _strengths(docs: DataFrame, lexicon: Lexicon, carried: F.Column, text_column: str = "text") -> DataFrame:
+    """The strength of each text, beside a column that is passed on."""
+    texts = docs.select(carried.alias("carried"), F.col(text_column).alias("text"))
+
     def run(batches):
         machine, folding = lexicon.automaton(), _Folding()
         for batch in batches:
             found = [strength(folded(text.as_py(), folding), machine) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), pa.array(found, pa.float64())],
-                                             names=[*keep, "strength"])
-    kinds = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in keep)
-    return docs.select(*keep, "text").mapInArrow(run, f"{kinds}, strength double")
+            yield pa.RecordBatch.from_arrays([batch["carried"], pa.array(found, pa.float64())],
+                                             names=["carried", "strength"])
+    return texts.mapInArrow(run, StructType([texts.schema["carried"], StructField("strength", DoubleType())]))
+
+
+def _score(lexicon: Lexicon) -> F.Column:
+    return 1 / (1 + F.exp(-(F.lit(lexicon.bias) + lexicon.slope * F.col("strength"))))
 
 
 def toxicity_scores(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id",
@@ -198,7 +205,11 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon, id_column: str = "doc_id"
     ``predicted`` is 1 for scores of 0.5 or more.  A null or empty text has
     no terms and gets the lowest score.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    score = 1 / (1 + F.exp(-(F.lit(lexicon.bias) + lexicon.slope * F.col("strength"))))
-    return (_strengths(texts, lexicon, ["doc_id"]).withColumn("score", score)
-            .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+    return (_strengths(docs, lexicon, F.col(id_column), text_column).withColumn("score", _score(lexicon))
+            .select(F.col("carried").alias("doc_id"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def without_toxic(docs: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` with scores under 0.5, with their columns as they are."""
+    row = F.struct(*(F.col(f"`{name}`") for name in docs.columns))
+    return _strengths(docs, lexicon, row, text_column).where(_score(lexicon) < 0.5).select("carried.*")
