@@ -125,9 +125,11 @@ def learned_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     chosen = (labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_toxic"))
               .where("_id is not null and _toxic in (0, 1)").dropDuplicates(["_id"])
               .orderBy(F.xxhash64("_id"), "_id").limit(train_rows))
+    # copies of a text would lend weight to its accidental words
     sample = (docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id"))
               .select(F.col(text_column).alias("text"), F.col("_toxic").alias("toxic"),
-                      (F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0).alias("curve"))).persist()
+                      (F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0).alias("curve"))
+              .withColumn("_content", F.xxhash64("text")).dropDuplicates(["_content"]).drop("_content").persist())
     try:
         return _fit(sample)
     finally:
