@@ -81,7 +81,7 @@ def shingle_sets(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                         F.xxhash64(F.col(id_column).cast("long"), F.col(text_column)).alias("document"))
-    sketch = repeated_keys(texts.select("text"), _sketch_keys(size), depth=1)
+    sketch = repeated_keys(texts.select("text"), _sketch_keys(size), bits=28, depth=1)
 
     def describe(batches):
         hasher = WordHasher(byte_classes(lower=True))

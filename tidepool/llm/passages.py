@@ -17,16 +17,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.folders import written
+from tidepool.llm.membership import key_bitmap, may_hold
 from tidepool.llm.repeats import is_repeated, repeated_keys
-from tidepool.llm.wordhash import WordHasher, byte_classes, mix, text_bytes, whole_windows, windows
+from tidepool.llm.wordhash import WordHasher, byte_classes, portions, text_bytes, whole_windows, windows
 
 WINDOW = 13
 INNER = 8
 _LAST = 2**63 - 1
-_WINDOW_SCHEMA = "high long, low long, owner long, document long, place int"
+# Windows that a task compares among themselves before the rest moves on.
+_HELD = 400_000
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -65,43 +68,87 @@ def _sketch_keys(size: int, inner: int):
     return keys
 
 
-def repeated_passages(docs: DataFrame, size: int = WINDOW, id_column: str = "doc_id",
-                      text_column: str = "text") -> DataFrame:
+def _may_repeat(words, size: int, sketch) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in ``words``) and rows of the windows that may occur in a second document."""
+    places, counts = whole_windows(words.edges, size)
+    if not len(places):
+        return places, places
+    maybe = is_repeated(sketch.value, _anchors(words.hashes, size, min(INNER, size))[places])
+    return places[maybe], np.repeat(np.arange(len(counts)), counts)[maybe]
+
+
+def _repeated(texts: DataFrame, chosen, size: int) -> DataFrame:
     """Windows that an earlier document also holds: ``document, place``.
 
-    ``document`` is the content key of the row and ``place`` the index of
-    the window's first word.
-    """
-    inner = min(INNER, size)
-    keyed = _keyed(docs, id_column, text_column)
-    sketch = repeated_keys(keyed.select("text"), _sketch_keys(size, inner))
+    ``chosen`` picks the rows of each batch that take part.
 
-    def candidates(batches):
-        hasher = WordHasher(byte_classes())
-        for batch in batches:
-            owners = batch["owner"].to_numpy()
-            documents = batch["document"].to_numpy()
-            for words in hasher.words(batch["text"]):
-                places, counts = whole_windows(words.edges, size)
-                if not len(places):
-                    continue
-                maybe = is_repeated(sketch.value, _anchors(words.hashes, size, inner)[places])
-                rows = words.first + np.repeat(np.arange(len(counts)), counts)[maybe]
-                places = places[maybe]
-                first = windows(words.hashes, size, seed=11)[places]
-                second = windows(words.hashes, size, seed=13)[places]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)),
-                     pa.array(owners[rows]), pa.array(documents[rows]),
-                     pa.array((places - words.edges[rows - words.first]).astype(np.int32))],
-                    names=["high", "low", "owner", "document", "place"])
-
-    found = keyed.select("owner", "document", "text").mapInArrow(candidates, _WINDOW_SCHEMA)
-    shared = (found.groupBy("high", "low")
-              .agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+    A task first compares its own documents: a window that a smaller one of
+    them holds is settled there.  Only the smallest holder in each task goes
+    on to be compared across tasks, so a passage that very many documents
+    share brings one row per task, not one per document.
+    """
+    keys = _sketch_keys(size, min(INNER, size))
+    sketch = repeated_keys(texts.select("document", "text", "checked"),
+                           lambda batch: (part for own in chosen([batch]) for part in keys(own)))
+
+    def candidates(settled: bool):
+        def run(batches):
+            hasher = WordHasher(byte_classes())
+            parts, held = [], 0
+            for batch in chosen(batches):
+                owners, documents = batch["owner"].to_numpy(), batch["document"].to_numpy()
+                for words in hasher.words(batch["text"]):
+                    places, rows = _may_repeat(words, size, sketch)
+                    parts.append((windows(words.hashes, size, seed=11)[places],
+                                  windows(words.hashes, size, seed=13)[places], owners[rows + words.first],
+                                  documents[rows + words.first], places - words.edges[rows]))
+                    held += len(places)
+                if held > _HELD:
+                    yield from _compared(parts, settled)
+                    parts, held = [], 0
+            if held:
+                yield from _compared(parts, settled)
+        return run
+
+    texts = texts.select("owner", "document", "text", "checked")
+    settled = texts.mapInArrow(candidates(True), "document long, place int")
+    first = F.min("owner").over(Window.partitionBy("high", "low"))
+    across = (texts.mapInArrow(candidates(False), "document long, place int, high long, low long, owner long")
+              .withColumn("first", first).where("owner > first").select("document", "place"))
+    return settled.unionByName(across)
+
+
+def _copies(keyed: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has: ``document``."""
+    hashed = keyed.select("owner", "document", F.md5(F.coalesce("text", F.lit(""))).alias("content"))
+    firsts = (hashed.groupBy("content").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
               .where("first < last").drop("last"))
-    return (found.join(shared, ["high", "low"]).where("owner > first")
-            .select("document", "place"))
+    return written(hashed.join(firsts, "content").where("owner > first").select("document").distinct(), "copies")
+
+
+def _split(bitmap, found: bool):
+    """Keeps rows whose document the bitmap may hold, or the others; ``checked`` rows stay anyway."""
+    def run(batches):
+        for batch in portions(batches):
+            keep = may_hold(bitmap.value, batch["document"].to_numpy()) == found
+            if "checked" in batch.schema.names:
+                keep |= batch["checked"].to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(keep))
+    return run
+
+
+def _compared(parts: list[tuple], settled: bool):
+    """Windows that a smaller document among these also holds (``settled``), or the others."""
+    high, low, owners, documents, places = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((owners, low, high))
+    high, low, owners = high[order], low[order], owners[order]
+    heads = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
+    take = (owners > owners[heads][np.cumsum(heads) - 1]) == settled
+    columns = [documents[order][take], places[order][take].astype(np.int32)]
+    if not settled:
+        columns += [high[take].view(np.int64), low[take].view(np.int64), owners[take]]
+    names = ["document", "place", "high", "low", "owner"][:len(columns)]
+    yield from pa.Table.from_arrays([pa.array(column) for column in columns], names=names).to_batches(100_000)
 
 
 def without_repeated_passages(docs: DataFrame, size: int = WINDOW, id_column: str = "doc_id",
@@ -115,26 +162,41 @@ def without_repeated_passages(docs: DataFrame, size: int = WINDOW, id_column: st
     with the same id never remove words from each other; a null id counts as
     larger than every other.
     """
-    places = (repeated_passages(docs, size, id_column, text_column).distinct()
-              .groupBy("document").agg(F.collect_list("place").alias("places")))
+    keyed = _keyed(docs, id_column, text_column)
+    # Exact copies of an earlier text lose all their windows; only first copies are searched.
+    copies = _copies(keyed)
+    copied = key_bitmap(copies)
+    doubtful = (keyed.mapInArrow(_split(copied, True), keyed.schema)
+                .join(copies.withColumn("copy", F.lit(True)), "document", "left"))
+    again = written(doubtful.where("copy is null").select(*keyed.columns), "uncopied")
+    texts = (keyed.withColumn("checked", F.lit(False))
+             .unionByName(again.withColumn("checked", F.lit(True))))
+    first_copies = _split(copied, False)
+
+    places = written(_repeated(texts, first_copies, size).groupBy("document")
+                     .agg(F.sort_array(F.collect_set("place")).alias("places")), "repeated-windows")
+    touched = key_bitmap(places.select("document"))
 
     def cut(batches):
         hasher = WordHasher(byte_classes())
-        for batch in batches:
+        for batch in portions(batches):
             data, _ = text_bytes(batch["text"])
-            listed = batch["places"]
+            listed = batch["places"] if "places" in batch.schema.names else None
+            copy = "copy" in batch.schema.names
             counts, removed, kept = [], [], []
             for words in hasher.words(batch["text"]):
                 for row in range(len(words.edges) - 1):
                     low, high = words.edges[row], words.edges[row + 1]
-                    found = listed[words.first + row]
-                    covered = np.zeros(high - low + 1, np.int64)
-                    if found.is_valid:
-                        starts = found.values.to_numpy()
-                        np.add.at(covered, starts, 1)
-                        np.add.at(covered, starts + size, -1)
-                    stay = np.cumsum(covered[:-1]) == 0
-                    begins, ends = words.starts[low:high][stay], words.ends[low:high][stay]
+                    begins, ends = words.starts[low:high], words.ends[low:high]
+                    if copy and high - low >= size:
+                        begins, ends = begins[:0], ends[:0]
+                    elif listed is not None and listed[words.first + row].is_valid:
+                        covered = np.zeros(high - low + 1, np.int64)
+                        starts = listed[words.first + row].values.to_numpy()
+                        covered[starts] += 1
+                        covered[starts + size] -= 1
+                        stay = np.cumsum(covered[:-1]) == 0
+                        begins, ends = begins[stay], ends[stay]
                     counts.append(int(high - low))
                     removed.append(int(high - low - len(begins)))
                     kept.append(_joined(data, begins, ends))
@@ -143,9 +205,23 @@ def without_repeated_passages(docs: DataFrame, size: int = WINDOW, id_column: st
                  pa.array(kept, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return (_keyed(docs, id_column, text_column).join(places, "document", "left")
-            .select("doc_id", "text", "places")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
+    result = "doc_id long, n_words long, n_removed long, kept string"
+    rest = texts.select("doc_id", "document", "text", "checked")
+    untouched, affected = _split(touched, False), _split(touched, True)
+
+    def uncut(batches):
+        # a checked row passes the first split whatever the bitmap says, but not the second
+        return cut(untouched(batch.drop_columns(["checked"]) for batch in first_copies(batches)))
+
+    def uncertain(batches):
+        for batch in affected(batch.drop_columns(["checked"]) for batch in first_copies(batches)):
+            yield batch
+
+    return (rest.mapInArrow(uncut, result)
+            .unionByName(rest.mapInArrow(uncertain, "doc_id long, document long, text string")
+                         .join(places, "document", "left").select("doc_id", "text", "places")
+                         .mapInArrow(cut, result))
+            .unionByName(doubtful.where("copy").select("doc_id", "text", "copy").mapInArrow(cut, result)))
 
 
 def _joined(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> bytes:

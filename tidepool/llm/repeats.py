@@ -7,7 +7,7 @@ documents".  An estimate is never too low, so a key that two documents share
 is always reported; a key of one document is reported only when other keys
 fill all its cells.
 
-The merged bits have a fixed size, ``depth * 2**bits / 8`` bytes (64 MB by
+The merged bits have a fixed size, ``depth * 2**bits / 8`` bytes (32 MB by
 default), whatever the input, which is what makes them safe to broadcast.
 When far more keys than cells are counted the estimates loosen, so later
 exact steps get more to do, but they lose nothing.
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 
 from tidepool.llm.wordhash import mix
 
-BITS = 28
+BITS = 27
 # Cells that one task gathers before it passes them on.
-FLUSH = 6_000_000
+FLUSH = 2_000_000
 _RANGE = 16  # log2 of the cells in one range
 _SCHEMA = pa.schema([("part", pa.int32()), ("cells", pa.binary())])
 

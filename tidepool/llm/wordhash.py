@@ -8,14 +8,14 @@ the buffer.  No Python object is made per word.  Equal words have equal
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once; bounds the temporary arrays (about 40 bytes a byte).
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 400_000
 _SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -63,6 +63,15 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of ``rows`` rows, which keeps copies of them small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Words:
     """Words of the rows ``first`` .. ``first + len(counts) - 1`` of a batch.
@@ -83,7 +92,7 @@ class Words:
 
 
 class WordHasher:
-    """Splits string columns into hashed words, a few megabytes at a time."""
+    """Splits string columns into hashed words, part by part."""
 
     def __init__(self, classes: np.ndarray):
         rng = np.random.Generator(np.random.PCG64(20_240_601))
