@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.llm.folders import written
-from tidepool.llm.wordhash import byte_classes
+from tidepool.llm.wordhash import byte_classes, portions
 
 SIZE = 13
 # Bytes of benchmark text in one automaton.  A longer benchmark is scanned for
@@ -154,7 +154,7 @@ def _scanner(block, size: int, last: bool):
     """Scans batches for one block of items and adds what earlier blocks found."""
     def scan(batches):
         machine = automaton(block.value, size)
-        for batch in batches:
+        for batch in portions(batches):
             counts, all_ranges, all_items = [], [], []
             for text, ranges, items in zip(batch["text"], batch["ranges"], batch["item_ids"]):
                 line = normalised(text.as_py())

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import components
 from tidepool.llm.folders import written
 from tidepool.llm.repeats import is_repeated, repeated_keys
-from tidepool.llm.wordhash import WordHasher, byte_classes, mix, whole_windows, windows
+from tidepool.llm.wordhash import WordHasher, byte_classes, mix, portions, whole_windows, windows
 
 SIZE = 5
 PERCENT = 80
@@ -85,7 +85,7 @@ def shingle_sets(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
 
     def describe(batches):
         hasher = WordHasher(byte_classes(lower=True))
-        for batch in batches:
+        for batch in portions(batches):
             ids, documents = batch["doc_id"], batch["document"]
             for first, sets in _sets(batch["text"], hasher, size):
                 counts = np.array([len(s) for s in sets])

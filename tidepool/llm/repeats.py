@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
-from tidepool.llm.wordhash import mix
+from tidepool.llm.wordhash import mix, portions
 
 BITS = 27
 # Cells that one task gathers before it passes them on.
@@ -68,7 +68,7 @@ def repeated_keys(df: DataFrame,
                     schema=_SCHEMA)
 
         size = 0
-        for batch in batches:
+        for batch in portions(batches):
             for document, key in keys(batch):
                 for row in range(depth):
                     packed = (document.astype(np.uint64) << np.uint64(32)) | cells(key, row, bits)

@@ -68,8 +68,12 @@ def spelled(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda value: F.lpad(F.hex(value), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") -> DataFrame:
-    """Add ``next``: a struct of ``columns`` of the document with the next larger id.
+def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id",
+              derived: dict[str, Column] | None = None) -> DataFrame:
+    """Add ``next``: a struct of the document with the next larger id.
+
+    It holds ``columns`` and the ``derived`` ones, which are added to every
+    row once the order is known.
 
     The last document is followed by the first.  Documents are ordered in
     ranges of ids, each by itself; the first document of every range also
@@ -80,17 +84,18 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id") ->
     ranged = with_bucket(docs, id_column, order_splits(docs, id_column)).withColumn("_tie", key)
     heads = sorted(ranged.groupBy(BUCKET).agg(F.min(F.struct(F.col(id_column).isNull(), id_column, "_tie"))
                                               .alias("head")).collect())  # a row per range
+    derived = derived or {}
     if not heads:
-        return docs.withColumn("next", F.struct(*columns))
+        return docs.withColumns(derived).withColumn("next", F.struct(*columns, *derived))
     follow = [(row["head"][1], row["head"][2], heads[place - 1][BUCKET]) for place, row in enumerate(heads)]
     kind = docs.schema[id_column].dataType.simpleString()
     moved = docs.sparkSession.createDataFrame(follow, f"_id {kind}, _hash long, _before int")
     copies = (ranged.join(F.broadcast(moved), F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_hash")))
               .dropDuplicates(["_before"]).withColumn(BUCKET, F.col("_before")).drop("_id", "_hash", "_before"))
     rows = (ranged.withColumn("_copy", F.lit(False))
-            .unionByName(copies.withColumn("_copy", F.lit(True))))
+            .unionByName(copies.withColumn("_copy", F.lit(True))).withColumns(derived))
     order = Window.partitionBy(BUCKET).orderBy("_copy", F.col(id_column).asc_nulls_last(), "_tie")
-    return (rows.withColumn("next", F.lead(F.struct(*columns)).over(order))
+    return (rows.withColumn("next", F.lead(F.struct(*columns, *derived)).over(order))
             .where("not _copy").drop(BUCKET, "_tie", "_copy"))
 
 
@@ -104,7 +109,7 @@ def edited_likeness(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.coalesce(text_column, F.lit("")).alias("text"))
-    texts = with_next(texts.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
+    texts = with_next(texts, ["text"], derived={"fingerprint": fingerprint(F.col("text"))})
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next.text", F.lit(1), cut))

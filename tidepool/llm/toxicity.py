@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tidepool.llm.wordhash import portions
+
 # Labelled texts that a lexicon is learned from at most.
 TRAIN_ROWS = 30_000
 # How much a term must tell (its occurrences times its log odds) to be listed.
@@ -93,10 +95,10 @@ def _counted(texts: DataFrame, count) -> dict[str, tuple[int, int]]:
     """Documents per term as (clean, toxic), with ``count`` naming a document's terms."""
     def run(batches):
         folding = _Folding()
-        for batch in batches:
+        for batch in portions(batches, 5000):
             totals = Counter()
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                totals.update((term, toxic) for term in count(set(folded(text, folding).split())))
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                totals.update((term, toxic) for term in count(set(folded(text.as_py(), folding).split())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([term for term, _ in totals], pa.string()),
                  pa.array([n * (1 - toxic) for (_, toxic), n in totals.items()], pa.int64()),
@@ -189,7 +191,7 @@ def _strengths(docs: DataFrame, lexicon: Lexicon, carried: F.Column, text_column
 
     def run(batches):
         machine, folding = lexicon.automaton(), _Folding()
-        for batch in batches:
+        for batch in portions(batches):
             found = [strength(folded(text.as_py(), folding), machine) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["carried"], pa.array(found, pa.float64())],
                                              names=["carried", "strength"])
