@@ -19,8 +19,16 @@ INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT, or null when the text is not one complete JSON document.
+
+    The parser stops at the end of the first value.  The text is therefore
+    parsed as the first member of an object whose second member states the
+    text's length: text after the document keeps that member from being read.
+    """
+    whole = F.concat(F.lit('{"document":'), text, F.lit(',"length":'), F.length(text).cast("string"), F.lit("}"))
+    return F.element_at(F.transform(F.array(F.try_parse_json(whole)), lambda value: F.when(
+        F.try_variant_get(value, "$.length", "int") == F.length(text),
+        F.variant_get(value, "$.document", "variant"))), 1)
 
 
 def with_parsed(df: DataFrame, text: str, name: str = "_doc") -> DataFrame:

@@ -16,18 +16,23 @@ SPACE = " "
 WHITESPACE = "[ \\t\\n\\r\\f\\x0B]"
 
 
+# What a trailing delimiter may consist of, for trimming.
+_TRAILING = {SPACE: " ", WHITESPACE: " \t\n\r\f\x0B"}
+
+
 def split_words(text: Column, delimiter: str = SPACE) -> Column:
-    """Array of pieces with trailing empty pieces removed (see module doc)."""
-    pattern = delimiter
-    # \z is the absolute end of the text; $ would also match before a final
-    # line break and strip delimiters that are not trailing.
-    trailing = f"(?:{pattern})+\\z"
-    stripped = F.regexp_replace(text, trailing, "")
+    """Array of pieces with trailing empty pieces removed (see module doc).
+
+    ``delimiter`` is ``SPACE`` or ``WHITESPACE``.
+    """
+    # trimming takes linear time; a pattern for trailing delimiters would
+    # start anew at every delimiter of a long inner run
+    stripped = F.rtrim(text, F.lit(_TRAILING[delimiter]))
     # A message made only of delimiters strips to '' but yields no word,
     # while a message that was '' to begin with yields one empty word.
     only_delims = (text != "") & (stripped == "")
     return F.when(only_delims, F.array().cast("array<string>")) \
-            .otherwise(F.split(stripped, pattern, -1))
+            .otherwise(F.split(stripped, delimiter, -1))
 
 
 def explode_words(df: DataFrame, text: str, delimiter: str = SPACE,

@@ -24,7 +24,7 @@ checkpointed so they are computed once and read twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordered import BUCKET, KEY, materialize, order_splits, with_bucket
@@ -41,6 +41,11 @@ def _ranged(df: DataFrame, keys: list[str], ms: str) -> tuple[DataFrame, list[st
     return ranged, ([KEY] if keys else []) + [BUCKET]
 
 
+def _apart(later: Column, earlier: Column, gap_ms: int) -> Column:
+    """Whether two times are more than a gap apart, as times too far apart for 64 bits are."""
+    return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
+
+
 def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: list[str],
          name: str) -> DataFrame:
     key_cols = part[:-1]
@@ -48,7 +53,7 @@ def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: lis
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag(ms).over(in_range)
     local = (ranged
-             .withColumn("_inner_start", F.when(prev.isNotNull() & (F.col(ms) - prev > gap_ms),
+             .withColumn("_inner_start", F.when(prev.isNotNull() & _apart(F.col(ms), prev, gap_ms),
                                                 F.col(ms)))
              .withColumn("_local_start", F.max("_inner_start").over(upto)))
     local = materialize(local)
@@ -59,7 +64,7 @@ def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: lis
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.withColumn("_last_before", F.max("_last").over(earlier))
     summary = summary.withColumn(
-        "_opens", F.col("_last_before").isNull() | (F.col("_first") - F.col("_last_before") > gap_ms))
+        "_opens", F.col("_last_before").isNull() | _apart(F.col("_first"), F.col("_last_before"), gap_ms))
     summary = summary.withColumn(
         "_range_start", F.greatest(F.col("_inner"), F.when(F.col("_opens"), F.col("_first"))))
     summary = summary.withColumn("_start_before", F.max("_range_start").over(earlier))
@@ -107,5 +112,5 @@ def session_totals(df: DataFrame, keys: list[str], ms: str, gap,
     per_time = ranged.repartition(*part).groupBy(*part, *keys, ms).agg(*partial)
     tagged = _tag(per_time, part, ms, gap_ms, [], "session_start_ms")
     return (tagged.groupBy(*keys, "session_start_ms")
-            .agg((F.max(ms) + F.lit(gap_ms)).alias("session_end_ms"),
+            .agg(F.try_add(F.max(ms), F.lit(gap_ms)).alias("session_end_ms"),
                  *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]))

@@ -1,30 +1,17 @@
-"""Approximate distinct counts that are exact for small groups."""
+"""Distinct counts per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose estimate is at most this are recounted exactly.  With a 1%
-# standard error, a group of 1,000 distinct values is estimated below this
-# with overwhelming probability.
-EXACT_BELOW = 1_100
 
+def distinct_count(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """Per group, the exact number of distinct non-null ``value``.
 
-def distinct_count_exact_when_small(df: DataFrame, groups: list[str], value: str,
-                                    name: str, rsd: float = 0.01) -> DataFrame:
-    """Per group, the number of distinct ``value``.
-
-    Pass 1 estimates every group with HyperLogLog++ (a fixed-size sketch per
-    task, merged).  Pass 2 counts exactly only the groups estimated small,
-    so the exact distinct step moves at most ``EXACT_BELOW`` values per
-    group.  Large groups keep the estimate.
+    Every task first drops its own repeats, so a frequent value moves once
+    per task.  The values of a large group are spread over all tasks and only
+    counts meet.  Null groups are groups like others.
     """
-    estimate = (df.groupBy(*groups)
-                .agg(F.approx_count_distinct(value, rsd).alias("_est")))
-    small = estimate.filter(F.col("_est") <= EXACT_BELOW).select(*groups)
-    exact = (df.join(small, groups, "left_semi")
-             .select(*groups, value).distinct()
-             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimate.join(exact, groups, "left")
-            .select(*groups, F.coalesce("_exact", "_est").cast("long").alias(name)))
+    return (df.select(*groups, value).distinct()
+            .groupBy(*groups).agg(F.count(value).alias(name)))

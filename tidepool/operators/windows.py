@@ -36,8 +36,8 @@ def duration_ms(value: str | int) -> int:
 
 
 def floor_to(ms: Column, step_ms: int) -> Column:
-    """Largest multiple of ``step_ms`` at or below ``ms``."""
-    return ms - F.pmod(ms, F.lit(step_ms))
+    """Largest multiple of ``step_ms`` at or below ``ms``; null if 64 bits can't hold it."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(step_ms)))
 
 
 def tumbling(df: DataFrame, ms: str, size, prefix: str = "window") -> DataFrame:
@@ -45,7 +45,7 @@ def tumbling(df: DataFrame, ms: str, size, prefix: str = "window") -> DataFrame:
     size_ms = duration_ms(size)
     start = floor_to(F.col(ms), size_ms)
     return (df.withColumn(f"{prefix}_start_ms", start)
-              .withColumn(f"{prefix}_end_ms", F.col(f"{prefix}_start_ms") + F.lit(size_ms)))
+              .withColumn(f"{prefix}_end_ms", F.try_add(f"{prefix}_start_ms", F.lit(size_ms))))
 
 
 def sliding(df: DataFrame, ms: str, size, slide, prefix: str = "window") -> DataFrame:
@@ -53,11 +53,11 @@ def sliding(df: DataFrame, ms: str, size, slide, prefix: str = "window") -> Data
     ``slide``; each row lands in ``ceil(size / slide)`` windows."""
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     last = floor_to(F.col(ms), slide_ms)
-    first = floor_to(F.col(ms) - F.lit(size_ms), slide_ms) + F.lit(slide_ms)
+    first = F.try_add(floor_to(F.try_subtract(F.col(ms), F.lit(size_ms)), slide_ms), F.lit(slide_ms))
     # With a size below the slide some rows fall in no window at all.
     starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))
     return (df.withColumn(f"{prefix}_start_ms", F.explode(starts))
-              .withColumn(f"{prefix}_end_ms", F.col(f"{prefix}_start_ms") + F.lit(size_ms)))
+              .withColumn(f"{prefix}_end_ms", F.try_add(f"{prefix}_start_ms", F.lit(size_ms))))
 
 
 def with_watermark(df: DataFrame, order: list[str], ms: str, delay=0,
@@ -67,7 +67,7 @@ def with_watermark(df: DataFrame, order: list[str], ms: str, delay=0,
     strictly earlier rows (in ``order``) minus ``delay``; null for the first."""
     delay_ms = duration_ms(delay)
     out = previous_max(df, order, ms, "_high_water", keys=keys, splits=splits)
-    return out.withColumn(name, F.col("_high_water") - F.lit(delay_ms)).drop("_high_water")
+    return out.withColumn(name, F.try_subtract("_high_water", F.lit(delay_ms))).drop("_high_water")
 
 
 def on_time(window_end_ms: Column, watermark_ms: Column) -> Column:
@@ -84,7 +84,7 @@ def window_bounds(df: DataFrame, prefix: str = "window") -> DataFrame:
 
 
 def _ceil_to(ms: Column, step_ms: int) -> Column:
-    return floor_to(ms - F.lit(1), step_ms) + F.lit(step_ms)
+    return F.try_add(floor_to(F.try_subtract(ms, F.lit(1)), step_ms), F.lit(step_ms))
 
 
 _MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
@@ -113,12 +113,12 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     pane_ms = math.gcd(size_ms, slide_ms)
     pane = floor_to(F.col(ms), pane_ms)
-    first = _ceil_to(pane + F.lit(pane_ms - size_ms), slide_ms)
+    first = _ceil_to(F.try_add(pane, F.lit(pane_ms - size_ms)), slide_ms)
     last = floor_to(pane, slide_ms)
     windows = ((last - first) / F.lit(slide_ms) + F.lit(1)).cast("long")
     rows = df.withColumn("_pane", pane).withColumn("_first", first).withColumn("_n", windows)
     if watermark:
-        late = ((floor_to(F.col(watermark) - F.lit(size_ms), slide_ms) - F.col("_first"))
+        late = ((F.try_subtract(floor_to(F.try_subtract(F.col(watermark), F.lit(size_ms)), slide_ms), F.col("_first")))
                 / F.lit(slide_ms) + F.lit(1)).cast("long")
         skip = F.when(F.col(watermark).isNull(), F.lit(0)).otherwise(
             F.least(F.greatest(late, F.lit(0)), F.col("_n")))
@@ -138,4 +138,4 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
     spread = panes.withColumn("window_start_ms", F.explode(starts))
     merged = spread.groupBy(*keys, "window_start_ms").agg(
         *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
-    return merged.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
+    return merged.withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))

@@ -16,7 +16,7 @@ from tidepool.operators.heavy_hitters import frequent_items
 from tidepool.operators.ordered import Running, order_splits, running
 from tidepool.operators.ranking import top_k_per_group
 from tidepool.operators.sessions import session_totals
-from tidepool.operators.sketches import distinct_count_exact_when_small
+from tidepool.operators.sketches import distinct_count
 from tidepool.operators.windows import duration_ms, tumbling, window_bounds
 from tidepool.sources.kafka import ARRIVAL_ORDER, RECORD_ID, decoded_records, distinct_records
 from tidepool.sources.tables import read_table
@@ -158,10 +158,10 @@ def chat_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_from(records: DataFrame) -> DataFrame:
-    """Estimated distinct words per hour (HyperLogLog++, 1% standard error),
+    """Distinct words per hour,
     exact for hours with few distinct words."""
     hourly = words(records).withColumn("hour", F.date_trunc("hour", "timestamp"))
-    return distinct_count_exact_when_small(hourly, ["hour"], "word", "distinct_words")
+    return distinct_count(hourly, ["hour"], "word", "distinct_words")
 
 
 def approx_distinct_words_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:

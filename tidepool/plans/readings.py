@@ -80,7 +80,7 @@ def reading_session_sum_from(feed: DataFrame, gap="1 second", delay=0) -> DataFr
     valid = valid_from(feed)
     marked = with_watermark(valid, ["seq"], "ms", delay, splits=order_splits(feed, "seq"))
     counted = materialize(marked.filter(F.col("watermark_ms").isNull()
-                                        | (F.col("ms") + F.lit(gap_ms) > F.col("watermark_ms")))
+                                        | F.coalesce(F.try_add("ms", F.lit(gap_ms)) > F.col("watermark_ms"), F.lit(True)))
                           .select("seq", "ms", "value"))
     sessions = session_totals(counted, [], "ms", gap_ms,
                               {"total": ("sum", "value"), "rows": ("count", None)})
@@ -102,7 +102,7 @@ def late_reading_report_from(feed: DataFrame, size="5 seconds", delay=0) -> Data
     return late.select("seq", "feed", "event_time",
                        millis_to_timestamp(F.col("window_end_ms")).alias("window_end"),
                        millis_to_timestamp(F.col("watermark_ms")).alias("watermark"),
-                       (F.col("watermark_ms") - F.col("ms")).alias("lateness_ms"))
+                       F.try_subtract("watermark_ms", "ms").alias("lateness_ms"))
 
 
 def late_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def feed_quality_summary_from(feed: DataFrame, late_after="60 seconds") -> DataF
     valid = checked.filter(F.col("reason").isNull())
     marked = previous_max(valid, ["seq"], "ms", "_high", keys=["feed"],
                           splits=order_splits(feed, "seq"))
-    late = (marked.filter(F.col("ms") < F.col("_high") - F.lit(late_ms))
+    late = (marked.filter(F.col("ms") < F.try_subtract("_high", F.lit(late_ms)))
             .groupBy("feed").agg(F.count(F.lit(1)).alias("late")))
     return (per_feed.join(late, "feed", "left")
             .select("feed", "lines", "invalid", "replays",
@@ -211,10 +211,11 @@ def feed_silence_gaps_from(feed: DataFrame, threshold="60 seconds") -> DataFrame
     threshold_ms = duration_ms(threshold)
     times = materialize(valid_from(feed).select("feed", "ms").distinct())
     prev = previous_max(times, ["ms"], "ms", "_prev", keys=["feed"])
-    gaps = prev.filter(F.col("ms") - F.col("_prev") > threshold_ms)
+    gaps = prev.filter(F.col("_prev").isNotNull()
+                       & F.coalesce(F.try_subtract("ms", "_prev") > threshold_ms, F.lit(True)))
     return gaps.select("feed", millis_to_timestamp(F.col("_prev")).alias("gap_start"),
                        millis_to_timestamp(F.col("ms")).alias("gap_end"),
-                       (F.col("ms") - F.col("_prev")).alias("gap_ms"))
+                       F.try_subtract("ms", "_prev").alias("gap_ms"))
 
 
 def feed_silence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,7 +225,7 @@ def feed_silence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_arrival_lag_from(feed: DataFrame) -> DataFrame:
     """Per feed and arrival hour: how far arrival lags behind event time."""
     lagged = (valid_from(feed)
-              .withColumn("_lag", timestamp_to_millis(F.col("arrived_at")) - F.col("ms"))
+              .withColumn("_lag", F.try_subtract(timestamp_to_millis(F.col("arrived_at")), F.col("ms")))
               .withColumn("hour", F.date_trunc("hour", F.col("arrived_at"))))
     return (lagged.groupBy("feed", "hour")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("_lag").alias("min_lag_ms"),

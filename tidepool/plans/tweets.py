@@ -7,13 +7,15 @@ value of the wrong type are told apart.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.lines import format_pair
 from tidepool.operators.ordered import materialize
-from tidepool.operators.sketches import distinct_count_exact_when_small
+from tidepool.operators.sketches import distinct_count
 from tidepool.operators.windows import tumbling, window_bounds
 from tidepool.functions.lines import timestamp_to_millis
 from tidepool.sources.tables import read_table
@@ -182,13 +184,16 @@ def approx_distinct_users_from(stream: DataFrame) -> DataFrame:
     # the estimate and the exact recount both read these two columns; keep
     # them instead of parsing every payload twice
     pairs = materialize(rows.select("user_lang", "user_id"))
-    return distinct_count_exact_when_small(pairs, ["user_lang"], "user_id", "distinct_users")
+    return distinct_count(pairs, ["user_lang"], "user_id", "distinct_users")
 
 
 def approx_distinct_users_per_lang(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_distinct_users_from(tweet_stream(spark, base_dir))
 
 
+_SQL_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING"}
+
+
 def inferred_payloads_from(stream: DataFrame) -> DataFrame:
     """Payloads parsed into a struct whose schema is inferred from all of them.
 
@@ -198,7 +203,9 @@ def inferred_payloads_from(stream: DataFrame) -> DataFrame:
     """
     parsed = with_doc(stream).filter(F.col("_is_object"))
     shape = parsed.agg(F.schema_of_variant_agg("_doc").alias("s")).first()["s"]
-    ddl = shape.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    # type names only: quoted keys, and keys that read like a type, stay as they are
+    ddl = re.sub(r"`(?:[^`]|``)*`|(?<![^\s<])(?:OBJECT(?=<)|VOID(?![\w:]))",
+                 lambda found: _SQL_TYPES.get(found[0], found[0]), shape)
     return stream.select(
         "seq", F.try_variant_get(J.parse(F.col("payload")), "$", ddl).alias("status"))
 

@@ -298,18 +298,16 @@ def distinct_operations_stream(records: DataFrame, table_path: str, checkpoint:
                                size: str = "10 seconds", trigger: dict | None = None):
     """Insert distinct ``(event_time, window, operation)`` rows per
     processing-time window into a Parquet table, through SQL over a view.
-    Windows close on a zero-delay watermark on the record time."""
+
+    Rows are compared after decoding, so records delivered twice and records
+    out of time order need no watermark: each distinct row is written once,
+    as soon as it appears, however the input is split."""
     spark = records.sparkSession
-    # Copies are exact, so keying the de-duplication on the record time too
-    # lets the watermark evict its state.
-    deduped = (records.withWatermark("timestamp", "0 seconds")
-               .dropDuplicates([*RECORD_ID, "timestamp"]))
-    lenient = operations.lenient_operations(deduped, dedupe=False)
-    lenient.createOrReplaceTempView("table_operations")
+    operations.lenient_operations(records, dedupe=False).createOrReplaceTempView("table_operations")
     rows = spark.sql(f"""
-        SELECT event_time, window.start AS window_start, window.end AS window_end, operation
-        FROM table_operations
-        GROUP BY event_time, window(timestamp, '{size}'), operation""")
+        SELECT event_time, span.start AS window_start, span.end AS window_end, operation
+        FROM (SELECT event_time, window(timestamp, '{size}') AS span, operation
+              FROM table_operations)""").dropDuplicates()
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
