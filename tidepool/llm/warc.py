@@ -13,6 +13,7 @@ length is verified, and the chunked framing is decoded.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -85,7 +86,7 @@ def _records(page: int | None, url: str | None, payload: bytes, holder: int | No
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
                    html_column: str = "html", segment_bytes: int = SEGMENT_BYTES,
                    records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write a record per page to archive files in ``path``.
+    """Write a record per page to gzip-compressed archive files in ``path``.
 
     Of pages with equal payloads the one with the largest id is a response
     and the others revisit it; rows that repeat that id are responses too.  A
@@ -111,7 +112,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
 
     (hashed.join(holders, "digest", "left").select("page_id", "url", "payload", "holder")
      .mapInArrow(write, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", _END).option("maxRecordsPerFile", records_per_file)
+     .option("compression", "gzip").text(path))
 
 
 def _parsed(content: bytes):
@@ -138,7 +140,7 @@ def _segments(files: DataFrame, split: bool) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows, size = [], 0
-                for headers, block in _parsed(content.as_py()):
+                for headers, block in _parsed(gzip.decompress(content.as_py())):
                     number = headers.get("warc-segment-number")
                     if (number is not None) != split:
                         continue
