@@ -98,6 +98,7 @@ def timestamp_to_millis(ts: Column) -> Column:
 
 
 def format_pair(*cols: Column) -> Column:
-    """Render values as ``(a,b,...)``, the tuple form written to text sinks."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[c.cast("string") for c in cols]),
-                    F.lit(")"))
+    """Render values as ``(a,b,...)``, the tuple form written to text sinks.
+    A null is written as ``null``, so the values after it keep their places."""
+    texts = [F.coalesce(c.cast("string"), F.lit("null")) for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *texts), F.lit(")"))

@@ -21,12 +21,13 @@ is split in two passes that each stay bounded:
 
 The rows cross exactly one shuffle (step 2); steps 3 and 4 move only
 partial aggregates and the small table of bucket totals.  With no key, that table has at most
-``buckets`` rows and is broadcast.
+``buckets`` rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import Bucketizer
@@ -39,9 +40,6 @@ from tidepool.session import shared_dir, shuffle_width
 BUCKET = "_bucket"
 KEY = "_key"
 _KEY = "_order_key"
-# Upper bound on the number of order ranges.  It bounds the broadcast table
-# of bucket totals for unkeyed scans and the size of the quantile sketch.
-MAX_BUCKETS = 20_000
 
 
 def _numeric(df: DataFrame, column: str) -> Column:
@@ -55,7 +53,7 @@ def _numeric(df: DataFrame, column: str) -> Column:
 
 def default_buckets(df: DataFrame) -> int:
     """Two order ranges per shuffle task of the cluster."""
-    return min(MAX_BUCKETS, max(1, 2 * shuffle_width(df.sparkSession)))
+    return max(1, 2 * shuffle_width(df.sparkSession))
 
 
 def order_splits(df: DataFrame, column: str, buckets: int | None = None) -> list[float]:
@@ -76,7 +74,7 @@ def order_splits(df: DataFrame, column: str, buckets: int | None = None) -> list
     found = [q for q in keyed.approxQuantile(_KEY, probs, 1.0 / (2 * buckets))
              if q is not None and not math.isnan(q)]
     splits = set(found)
-    for value in {q for q in found if found.count(q) > 1}:
+    for value in (q for q, times in Counter(found).items() if times > 1):
         splits.update((value, math.nextafter(value, math.inf)))
     return sorted(splits)
 
@@ -189,10 +187,6 @@ def running(df: DataFrame, keys: list[str], order: list[str], spec: Running, *,
         *[F.max(f"_tm_{n}").over(w_before).alias(f"_om_{n}") for n in spec.maxes],
         *[F.max(f"_tb_{n}").over(w_before).alias(f"_ob_{n}") for n in spec.maxes_before],
         *([F.first("_tf").over(w_upto).alias("_of")] if spec.firsts else []))
-    if not keys:
-        # At most one row per bucket: a size bounded by construction.
-        offsets = F.broadcast(offsets)
-
     joined = local.join(offsets, on=part, how="inner")
     out = joined
     current = F.lit(1) if spec.inclusive else F.lit(0)

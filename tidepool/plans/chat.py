@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.lines import timestamp_to_millis
 from tidepool.functions.tokens import SPACE, WHITESPACE, explode_words, split_words
+from tidepool.functions.times import utc_hour
 from tidepool.operators.heavy_hitters import frequent_items
 from tidepool.operators.ordered import Running, order_splits, running
 from tidepool.operators.ranking import top_k_per_group
@@ -128,7 +129,7 @@ def word_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_words_per_hour_from(records: DataFrame, k: int = 10) -> DataFrame:
-    counts = (words(records).withColumn("hour", F.date_trunc("hour", "timestamp"))
+    counts = (words(records).withColumn("hour", utc_hour(F.col("timestamp")))
               .groupBy("hour", "word").agg(F.count(F.lit(1)).alias("occurrences")))
     ranked = top_k_per_group(counts, ["hour"], [F.col("occurrences").desc(), F.col("word").asc()], k)
     return ranked.select("hour", "rank", "word", "occurrences")
@@ -160,7 +161,7 @@ def chat_user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_distinct_words_from(records: DataFrame) -> DataFrame:
     """Distinct words per hour,
     exact for hours with few distinct words."""
-    hourly = words(records).withColumn("hour", F.date_trunc("hour", "timestamp"))
+    hourly = words(records).withColumn("hour", utc_hour(F.col("timestamp")))
     return distinct_count(hourly, ["hour"], "word", "distinct_words")
 
 

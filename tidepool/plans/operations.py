@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.lines import timestamp_to_millis
+from tidepool.functions.times import utc_day, utc_hour
 from tidepool.operators.ordered import arrival_index, order_splits
 from tidepool.operators.ranking import top_k_per_group
 from tidepool.operators.windows import sliding_aggregate, tumbling, window_bounds
@@ -132,7 +133,7 @@ def latest_operation_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def operations_per_table_hour_from(records: DataFrame) -> DataFrame:
-    valid = valid_operations(records).withColumn("hour", F.date_trunc("hour", "timestamp"))
+    valid = valid_operations(records).withColumn("hour", utc_hour(F.col("timestamp")))
     return (valid.groupBy("hour", "table_name", "operation")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("event_time").alias("min_event_time"),
@@ -157,7 +158,7 @@ def operation_counts_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_tables_per_day_from(records: DataFrame, k: int = 10) -> DataFrame:
     counts = (valid_operations(records)
-              .withColumn("day", F.to_date("timestamp"))
+              .withColumn("day", utc_day(F.col("timestamp")))
               .groupBy("day", "table_name").agg(F.count(F.lit(1)).alias("records")))
     ranked = top_k_per_group(counts, ["day"], [F.col("records").desc(), F.col("table_name").asc()], k)
     return ranked.select("day", "rank", "table_name", "records")

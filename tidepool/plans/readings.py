@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, parse_reading, timestamp_to_millis
+from tidepool.functions.times import utc_hour
 from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
                                         previous_max, running)
 from tidepool.operators.sessions import session_totals
@@ -226,7 +227,7 @@ def feed_arrival_lag_from(feed: DataFrame) -> DataFrame:
     """Per feed and arrival hour: how far arrival lags behind event time."""
     lagged = (valid_from(feed)
               .withColumn("_lag", F.try_subtract(timestamp_to_millis(F.col("arrived_at")), F.col("ms")))
-              .withColumn("hour", F.date_trunc("hour", F.col("arrived_at"))))
+              .withColumn("hour", utc_hour(F.col("arrived_at"))))
     return (lagged.groupBy("feed", "hour")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("_lag").alias("min_lag_ms"),
                  F.max("_lag").alias("max_lag_ms"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import json as J
 from tidepool.functions.lines import format_pair
+from tidepool.functions.times import hour_bucket, utc_day
 from tidepool.operators.ordered import materialize
 from tidepool.operators.sketches import distinct_count
 from tidepool.operators.windows import tumbling, window_bounds
@@ -23,7 +24,7 @@ from tidepool.sources.tables import read_table
 # created_at looks like "Mon Mar 02 00:01:17 +0000 2026".  Spark parses no
 # day-of-week names, so the weekday is checked by shape and cut off.
 CREATED_AT_SHAPE = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
-CREATED_AT_FORMAT = "MMM dd HH:mm:ss '+0000' yyyy"
+CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def tweet_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def parse_created_at(text) -> object:
     form or its weekday name does not match its date."""
     ts = F.when(text.rlike(CREATED_AT_SHAPE),
                 F.try_to_timestamp(F.substring(text, 5, 100), F.lit(CREATED_AT_FORMAT)))
-    return F.when(F.date_format(ts, "EEE") == F.substring(text, 1, 3), ts)
+    return F.when(F.date_format(utc_day(ts), "EEE") == F.substring(text, 1, 3), ts)
 
 
 def as_status_feed(lines: DataFrame, payload: str = "value") -> DataFrame:
@@ -86,7 +87,7 @@ def english_tweet_lines(tweets: DataFrame) -> DataFrame:
     breaks inside a text are written as the two characters ``\\n`` so every
     tweet stays one line."""
     flat = F.regexp_replace(F.col("text"), "\r\n|\r|\n", "\\\\n")
-    return tweets.select(F.date_format("received_at", "yyyy-MM-dd--HH").alias("bucket"),
+    return tweets.select(hour_bucket(F.col("received_at")).alias("bucket"),
                          format_pair(flat, F.col("n")).alias("line"))
 
 
@@ -149,7 +150,7 @@ def hashtag_counts_per_day_from(stream: DataFrame) -> DataFrame:
     flat = tweet_fields_flattened_from(stream)
     tagged = (flat.filter((F.col("kind") == "status") & F.col("status_id").isNotNull()
                           & F.col("created_at").isNotNull())
-              .select(F.to_date("created_at").alias("day"), "status_id",
+              .select(utc_day(F.col("created_at")).alias("day"), "status_id",
                       F.explode(F.array_distinct("hashtags")).alias("hashtag"))
               .distinct())
     return tagged.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("statuses"))

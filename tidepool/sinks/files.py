@@ -12,14 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET_FORMAT = "yyyy-MM-dd--HH"
-
-
-def hour_bucket(ts) -> object:
-    """The ``yyyy-MM-dd--HH`` folder name of a timestamp's UTC hour."""
-    return F.date_format(ts, BUCKET_FORMAT)
-
-
 def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema`` by field name.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.json import is_object_text, parse
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file or folder, one row per line in column ``value``.
@@ -45,11 +47,21 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | None = None) -
 
 
 def json_table(records: DataFrame, ddl: str, view: str | None = None,
-               value: str = "value") -> DataFrame:
+               value: str = "value", skip_bad: bool = False) -> DataFrame:
     """A typed table over JSON text (for example a topic's values): fields
     by the DDL schema, missing fields null.  Registered as a temporary view
-    when ``view`` is given, so SQL can query it like a table."""
-    typed = records.select(F.from_json(F.col(value).cast("string"), ddl).alias("_r"), "*") \
+    when ``view`` is given, so SQL can query it like a table.
+
+    A value that is not one complete JSON object fails the query, or is left
+    out with ``skip_bad``.  Records without a value are left out."""
+    text = F.col(value).cast("string")
+    good = F.coalesce(is_object_text(text, parse(text)), F.lit(False))
+    if skip_bad:
+        records = records.filter(good)
+    else:
+        records = records.filter(text.isNotNull() & F.when(good, True).otherwise(
+            F.raise_error(F.concat(F.lit("not a JSON object: "), text)).cast("boolean")))
+    typed = records.select(F.from_json(text, ddl).alias("_r"), "*") \
         .select("_r.*", *[c for c in records.columns if c != value])
     if view:
         typed.createOrReplaceTempView(view)

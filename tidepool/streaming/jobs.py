@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import hour_bucket
 from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sinks.files import console, rolling_text
 from tidepool.sources.kafka import RECORD_ID
@@ -269,7 +270,7 @@ def reading_window_sum_stream(feed: DataFrame, output_path: str, checkpoint: str
     lines = sums.select(
         F.concat(F.lit("("), F.col("window_start").cast("string"), F.lit(","),
                  F.col("total").cast("string"), F.lit(")")).alias("value"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd--HH").alias("bucket"))
+        hour_bucket(F.current_timestamp()).alias("bucket"))
     return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
@@ -389,7 +390,7 @@ def profit_by_arrival_window_stream(feed: DataFrame, output_path: str, checkpoin
     lines = sums.select(
         format_pair(F.col("w.start"), F.col("month"), F.col("_f.category"), F.col("_f.product"),
                     F.col("total_profit"), F.col("line_count")).alias("value"),
-        F.date_format("w.start", "yyyy-MM-dd--HH").alias("bucket"))
+        hour_bucket(F.col("w.start")).alias("bucket"))
     return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
             .option("path", output_path).option("checkpointLocation", checkpoint)
             .trigger(**_trigger(trigger)).start())
