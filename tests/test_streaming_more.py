@@ -238,16 +238,17 @@ def test_distinct_operations_sql_stream(spark, small_dir, run_dir):
     table = read_table(spark, small_dir, "op_records")
     landing = os.path.join(run_dir, "landing")
     table.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    closing = spark.createDataFrame([(None, b"{}", "table-ops", 0, 10 ** 9, dt.datetime(2030, 1, 1), 0)],
-                                    table.schema)
-    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
+    # a record far later than the others changes nothing for them
+    later = spark.createDataFrame([(None, b"{}", "table-ops", 0, 10 ** 9, dt.datetime(2030, 1, 1), 0)],
+                                  table.schema)
+    later.coalesce(1).write.parquet(os.path.join(landing, "b"))
     stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
     out = os.path.join(run_dir, "out")
     jobs.distinct_operations_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
     got = spark.read.parquet(out)
     assert got.columns == ["event_time", "window_start", "window_end", "operation"]
     assert normalized(map(tuple, got.collect())) == normalized(
-        map(tuple, operations.distinct_operations_from(table).collect()))
+        map(tuple, operations.distinct_operations_from(table.unionByName(later)).collect()))
 
 
 def test_topic_echo_console(spark, small_dir, run_dir):
