@@ -6,7 +6,9 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidepool.llm import (contamination, jaccard, packing, passages, personal_data, preferences, shards,
@@ -68,6 +70,22 @@ def test_repeated_passages(docs, rows):
     assert sorted(map(tuple, found)) == sorted(plain.without_repeated_passages(pairs(rows)))
 
 
+def test_repeated_passages_when_scans_deal_documents_differently(spark):
+    def dealt(batches):
+        """Made-up texts; document 2n + 1 repeats 2n, in the same task or another, anew in each scan."""
+        for batch in batches:
+            for task in batch["id"].to_pylist():
+                context = TaskContext.get()
+                draw = random.Random(f"{context.stageId()} {context.partitionId() - task}")
+                own = [doc for doc in range(80) if (draw.randrange(2) if doc % 2 else 0) == task]
+                texts = [" ".join(f"w{doc // 2}-{n}" for n in range(20)) + f" own{doc}" for doc in own]
+                yield pa.RecordBatch.from_pydict({"doc_id": own, "text": texts})
+
+    docs = spark.range(0, 2, 1, 2).mapInArrow(dealt, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed) for r in passages.without_repeated_passages(docs).collect())
+    assert found == [(doc, 20 * (doc % 2)) for doc in range(80)]
+
+
 @pytest.mark.parametrize("block_bytes", [4_000_000, 300])
 def test_benchmark_hits(spark, docs, rows, block_bytes):
     items = [(1, rows[0][1]), (2, "A b, c d"), (10, rows[12][1].upper()), (3, None), (4, "?!"), (5, "one")]

@@ -85,37 +85,34 @@ def _repeated(texts: DataFrame, chosen, size: int) -> DataFrame:
     A task first compares its own documents: a window that a smaller one of
     them holds is settled there.  Only the smallest holder in each task goes
     on to be compared across tasks, so a passage that very many documents
-    share brings one row per task, not one per document.
+    share brings one row per task, not one per document.  Both kinds come from
+    one scan: another scan may deal the documents to other tasks.
     """
     keys = _sketch_keys(size, min(INNER, size))
     sketch = repeated_keys(texts.select("document", "text", "checked"),
                            lambda batch: (part for own in chosen([batch]) for part in keys(own)))
 
-    def candidates(settled: bool):
-        def run(batches):
-            hasher = WordHasher(byte_classes())
-            parts, held = [], 0
-            for batch in chosen(batches):
-                owners, documents = batch["owner"].to_numpy(), batch["document"].to_numpy()
-                for words in hasher.words(batch["text"]):
-                    places, rows = _may_repeat(words, size, sketch)
-                    parts.append((windows(words.hashes, size, seed=11)[places],
-                                  windows(words.hashes, size, seed=13)[places], owners[rows + words.first],
-                                  documents[rows + words.first], places - words.edges[rows]))
-                    held += len(places)
-                if held > _HELD:
-                    yield from _compared(parts, settled)
-                    parts, held = [], 0
-            if held:
-                yield from _compared(parts, settled)
-        return run
-
-    texts = texts.select("owner", "document", "text", "checked")
-    settled = texts.mapInArrow(candidates(True), "document long, place int")
-    first = F.min("owner").over(Window.partitionBy("high", "low"))
-    across = (texts.mapInArrow(candidates(False), "document long, place int, high long, low long, owner long")
-              .withColumn("first", first).where("owner > first").select("document", "place"))
-    return settled.unionByName(across)
+    def candidates(batches):
+        hasher = WordHasher(byte_classes())
+        parts, held = [], 0
+        for batch in chosen(batches):
+            owners, documents = batch["owner"].to_numpy(), batch["document"].to_numpy()
+            for words in hasher.words(batch["text"]):
+                places, rows = _may_repeat(words, size, sketch)
+                parts.append((windows(words.hashes, size, seed=11)[places],
+                              windows(words.hashes, size, seed=13)[places], owners[rows + words.first],
+                              documents[rows + words.first], places - words.edges[rows]))
+                held += len(places)
+            if held > _HELD:
+                yield from _compared(parts)
+                parts, held = [], 0
+        if held:
+            yield from _compared(parts)
+
+    first = F.min("owner").over(Window.partitionBy("settled", "high", "low"))
+    return (texts.select("owner", "document", "text", "checked")
+            .mapInArrow(candidates, "document long, place int, high long, low long, owner long, settled boolean")
+            .withColumn("first", first).where("settled or owner > first").select("document", "place"))
 
 
 def _copies(keyed: DataFrame) -> DataFrame:
@@ -137,18 +134,21 @@ def _split(bitmap, found: bool):
     return run
 
 
-def _compared(parts: list[tuple], settled: bool):
-    """Windows that a smaller document among these also holds (``settled``), or the others."""
+def _compared(parts: list[tuple]):
+    """All these windows; ``settled`` are those that a smaller document among these also holds.
+
+    Settled windows need no group, so their own place stands for the hash and
+    spreads them evenly.
+    """
     high, low, owners, documents, places = (np.concatenate(column) for column in zip(*parts))
     order = np.lexsort((owners, low, high))
-    high, low, owners = high[order], low[order], owners[order]
+    high, low, owners, documents, places = (column[order] for column in (high, low, owners, documents, places))
     heads = np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
-    take = (owners > owners[heads][np.cumsum(heads) - 1]) == settled
-    columns = [documents[order][take], places[order][take].astype(np.int32)]
-    if not settled:
-        columns += [high[take].view(np.int64), low[take].view(np.int64), owners[take]]
-    names = ["document", "place", "high", "low", "owner"][:len(columns)]
-    yield from pa.Table.from_arrays([pa.array(column) for column in columns], names=names).to_batches(100_000)
+    settled = owners > owners[heads][np.cumsum(heads) - 1]
+    columns = [documents, places.astype(np.int32), np.where(settled, documents, high.view(np.int64)),
+               np.where(settled, places, low.view(np.int64)), owners, settled]
+    yield from pa.Table.from_arrays([pa.array(column) for column in columns],
+                                    names=["document", "place", "high", "low", "owner", "settled"]).to_batches(100_000)
 
 
 def without_repeated_passages(docs: DataFrame, size: int = WINDOW, id_column: str = "doc_id",
