@@ -183,6 +183,24 @@ def test_fingerprints(spark, docs, rows):
     assert sum(r.near_edited > 0.3 for r in long) > 0.9 * len(long)
 
 
+def test_long_texts_that_share_a_passage_are_alike(spark):
+    draw = random.Random(8)
+
+    def words(count):
+        return ["".join(draw.choices("abcdefgh", k=6)) for _ in range(count)]
+
+    passage, rows = words(60), []
+    for doc in range(20):  # made-up texts of 2000 words with the passage at different places
+        own = words(1940)
+        own[97 * doc:97 * doc] = passage
+        rows.append((doc, " ".join(own)))
+    found = syncmers.edited_likeness(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(0.01 < row.near_next < 0.03 for row in found)  # 60 of 3940 words
+    for row in found:  # anchors cover the whole text, in order
+        places = [value >> 32 for value in row.fingerprint]
+        assert places == sorted(set(places)) and places[0] == 0 and places[-1] > 3980
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     plain_words = ["".join(draw.choices("lmnopqrs", k=6)) for _ in range(300)]

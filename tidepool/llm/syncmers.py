@@ -7,9 +7,10 @@ edge, the run is a closed syncmer and serves as an anchor.  Whether a run is
 chosen depends on the run alone, so an edit changes only the anchors that
 touch it, and equal passages have the same anchors at the same distances.
 
-The fingerprint keeps the ``KEPT`` smallest anchor hashes, which makes it
-short, and comparable by the share of common anchors.  Everything is built
-from Spark's own functions.
+The fingerprint keeps every anchor with its position, so it grows with the
+text.  Texts are compared by links: an anchor, the next one and the distance
+between them.  A passage that two texts share gives both the same links,
+wherever it stands.  Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,15 +23,18 @@ from tidepool.operators.ordered import BUCKET, order_splits, with_bucket
 
 SYMBOL = r"\S{1,4}"
 WIDTH = 5
-KEPT = 64
 _MASK = 0xFFFFFFFF
 
 
 def anchors(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text at their symbol positions, null elsewhere.
+    """The closed syncmers of a text at their symbol positions, null elsewhere.
+
+    Each is a number with the position in its upper and the hash in its lower
+    32 bits.
 
     The text is taken to begin with ``WIDTH - 1`` blanks, so that short texts
     have anchors too; the run that ends in the first symbol always is one.
+    A position is that of the run's last symbol, from 0.
     """
     blanks = F.array_repeat(F.lit(0).cast("long"), WIDTH - 1)
     symbols = F.concat(blanks, F.transform(F.regexp_extract_all(text, F.lit(SYMBOL), F.lit(0)),
@@ -44,28 +48,36 @@ def anchors(text: Column) -> Column:
             last = F.get(inner, i + WIDTH - 2)
             least = F.least(first, *(F.get(inner, i + n) for n in range(1, WIDTH - 1)))
             code = first.bitwiseXOR(F.shiftleft(F.get(inner, i + 2), 7)).bitwiseXOR(F.shiftright(last, 9))
-            return F.when((i == 0) | (least == first) | (least == last), code.bitwiseAND(F.lit(_MASK)))
+            return F.when((i == 0) | (least == first) | (least == last),
+                          code.bitwiseAND(F.lit(_MASK)).bitwiseOR(F.shiftleft(i.cast("long"), 32)))
         return F.transform(inner, anchor)
 
     return bound(pairs, chosen)
 
 
 def fingerprint(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, ascending; null texts are empty."""
-    found = F.array_compact(anchors(F.coalesce(text, F.lit(""))))
-    return F.slice(F.sort_array(F.array_distinct(found)), 1, KEPT)
+    """All anchors of a text in order of position; null texts are empty."""
+    return F.array_compact(anchors(F.coalesce(text, F.lit(""))))
+
+
+def links(found: Column) -> Column:
+    """The distinct links of a fingerprint; the last anchor is one by itself."""
+    return F.array_distinct(bound(found, lambda all_: F.transform(
+        all_, lambda anchor, i: F.xxhash64(anchor.bitwiseAND(F.lit(_MASK)), F.get(all_, i + 1) - anchor))))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of common anchors, from 0 to 1; two empty fingerprints are alike."""
-    both = F.slice(F.sort_array(F.array_union(one, other)), 1, KEPT)
-    return bound(both, lambda least: F.when(F.size(least) == 0, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(F.array_intersect(least, one), other)) / F.size(least)))
+    """Share of common links among all links of two fingerprints, from 0 to 1; two empty ones are alike."""
+    def share(sets: Column) -> Column:
+        common = F.size(F.array_intersect(sets["one"], sets["other"]))
+        total = F.size(sets["one"]) + F.size(sets["other"]) - common
+        return F.when(total == 0, F.lit(1.0)).otherwise(common / F.greatest(total, F.lit(1)))
+    return bound(F.struct(links(one).alias("one"), links(other).alias("other")), share)
 
 
 def spelled(found: Column) -> Column:
-    """A fingerprint as a string of eight hexadecimal digits per anchor."""
-    return F.array_join(F.transform(found, lambda value: F.lpad(F.hex(value), 8, "0")), "")
+    """A fingerprint as a string: eight hexadecimal digits for each anchor's position, eight for its hash."""
+    return F.array_join(F.transform(found, lambda value: F.lpad(F.hex(value), 16, "0")), "")
 
 
 def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id",
@@ -73,7 +85,7 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id",
     """Add ``next``: a struct of the document with the next larger id.
 
     It holds ``columns`` and the ``derived`` ones, which are added to every
-    row once the order is known.
+    row once it is in its place, so they are not shuffled.
 
     The last document is followed by the first.  Documents are ordered in
     ranges of ids, each by itself; the first document of every range also
@@ -93,8 +105,10 @@ def with_next(docs: DataFrame, columns: list[str], id_column: str = "doc_id",
     copies = (ranged.join(F.broadcast(moved), F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_tie") == F.col("_hash")))
               .dropDuplicates(["_before"]).withColumn(BUCKET, F.col("_before")).drop("_id", "_hash", "_before"))
     rows = (ranged.withColumn("_copy", F.lit(False))
-            .unionByName(copies.withColumn("_copy", F.lit(True))).withColumns(derived))
-    order = Window.partitionBy(BUCKET).orderBy("_copy", F.col(id_column).asc_nulls_last(), "_tie")
+            .unionByName(copies.withColumn("_copy", F.lit(True))))
+    places = ["_copy", F.col(id_column).asc_nulls_last(), "_tie"]
+    rows = rows.repartition(BUCKET).sortWithinPartitions(BUCKET, *places).withColumns(derived)
+    order = Window.partitionBy(BUCKET).orderBy(*places)
     return (rows.withColumn("next", F.lead(F.struct(*columns, *derived)).over(order))
             .where("not _copy").drop(BUCKET, "_tie", "_copy"))
 
