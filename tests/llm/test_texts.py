@@ -201,6 +201,14 @@ def test_long_texts_that_share_a_passage_are_alike(spark):
         assert places == sorted(set(places)) and places[0] == 0 and places[-1] > 3980
 
 
+def test_an_inserted_character_changes_few_anchors_without_spaces(spark):
+    draw = random.Random(4)
+    text = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(500))  # made up, without meaning
+    pair = spark.createDataFrame([(text, text[:9] + "x" + text[9:])], "one string, other string")
+    alike = syncmers.likeness(syncmers.fingerprint(F.col("one")), syncmers.fingerprint(F.col("other")))
+    assert pair.select(alike).first()[0] > 0.9
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     plain_words = ["".join(draw.choices("lmnopqrs", k=6)) for _ in range(300)]

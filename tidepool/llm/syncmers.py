@@ -1,7 +1,8 @@
 """Document fingerprints from closed syncmers.
 
 A text is a chain of symbols: pieces of at most four characters, counted
-from the start of each word.  Of every ``WIDTH`` symbols in a row the two-
+from the start of each word; longer runs, as in scripts written without
+spaces, are cut into single characters.  Of every ``WIDTH`` symbols in a row the two-
 symbol substring with the smallest hash is found; when it lies at either
 edge, the run is a closed syncmer and serves as an anchor.  Whether a run is
 chosen depends on the run alone, so an edit changes only the anchors that
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tidepool.llm.expressions import bound
 from tidepool.operators.ordered import BUCKET, order_splits, with_bucket
 
-SYMBOL = r"\S{1,4}"
+# A character with twelve more of its run before or after it stands alone.
+SYMBOL = r"(?:(?=\S{13})|(?<=\S{12}))\S|\S{1,4}"
 WIDTH = 5
 _MASK = 0xFFFFFFFF
 
