@@ -107,6 +107,19 @@ def test_shards(docs, rows):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_copies_of_one_row_are_spread_over_buckets(spark):
+    rows = [(None, "the same text " * 4)] * 2000 + [(n, f"text {n}") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    orders = []
+    for parts in (3, 5):
+        written = (shards.write_shards(docs.repartition(parts), shards=4, bucket_bytes=20_000)
+                   .withColumn("task", F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)))
+        assert written.groupBy("task").count().agg(F.max("count")).first()[0] < 400
+        orders.append([tuple(row) for row in written.orderBy("shard", "slot").drop("task").collect()])
+    assert orders[0] == orders[1]
+    assert sorted(map(str, (row[:2] for row in orders[0]))) == sorted(map(str, rows))
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.invalid/ x", "<p>é</p>" * 900), (2, None, "same"), (3, "u", "same"), (4, "u", None),
              (5, "u", ""), (6, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"), (None, "u", "no id")]
