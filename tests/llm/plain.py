@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import re
 import string
 from collections import defaultdict
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+BLANKS = " \t\n\v\f\r"
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERED = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -90,3 +92,48 @@ def contamination(docs, items, size=13):
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def cheapest(rows):
+    """Cost, edits and kept lines of the cheapest repair of (role, text, fault) turns.
+
+    Dijkstra over (cost, audit), so the first way to the end is the cheapest and least.
+    """
+    heap, done = [(0, "", 0, "", ())], set()
+    while heap:
+        cost, audit, at, initials, kept = heapq.heappop(heap)
+        last = initials[-1:]
+        if (at, last, not initials) in done:
+            continue
+        if at == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, kept
+        done.add((at, last, not initials))
+        follows = "a" if last == "u" else "u"
+        name = {"a": "assistant", "u": "user"}[follows]
+        heapq.heappush(heap, (cost + 3, audit + "I", at, initials + follows, (*kept, name + ":")))
+        if at < len(rows):
+            role, text, fault = rows[at]
+            heapq.heappush(heap, (cost + 4, audit + "D", at + 1, initials, kept))
+            if fault not in ("blank", "duplicate"):
+                extra = 3 * (fault == "truncated")
+                heapq.heappush(heap, (cost + 3 + extra, audit + "R", at + 1, initials + follows, (*kept, f"{name}:{text}")))
+                if role[:1] == follows or (role[:1] == "s" and not initials):
+                    heapq.heappush(heap, (cost + extra, audit + "K", at + 1, initials + role[0], (*kept, f"{role}:{text}")))
+
+
+def repair_report(conv, rows):
+    """The faults of one conversation's (turn, role, text) rows and their cheapest repair."""
+    rows = sorted(((turn, *[" " if value is None else value for value in said]) for turn, *said in rows),
+                  key=lambda row: (row[0] is not None, row[0] or 0, row[1].encode(), row[2].encode()))
+    seen, judged = set(), []
+    for _, role, text in rows:
+        fault = ("blank" if not text.strip(BLANKS) else "duplicate" if (role, text) in seen
+                 else "truncated" if text.rstrip(BLANKS)[-1] not in ".!?" else None)
+        seen.add((role, text))
+        judged.append((role, text, fault))
+    turns = {turn for turn, _, _ in rows if turn is not None}
+    cost, audit, kept = cheapest(judged)
+    return (conv, max(turns) - min(turns) + 1 - len(turns) if turns else 0,
+            *[sum(fault == kind for _, _, fault in judged) for kind in ("blank", "duplicate", "truncated")],
+            sum(one[0][:1] + other[0][:1] not in ("su", "ua", "au") for one, other in zip(judged, judged[1:])),
+            cost, audit, sha256("\n".join(kept)))
