@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import (contamination, jaccard, packing, passages, personal_data, shards, syncmers,
-                          toxicity, warc)
+                          toxicity, warc, whitening)
 from tidepool.llm.folders import new_folder
 from tidepool.sources.tables import read_table
 
@@ -111,3 +111,12 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), SHA256_BITS).alias("edited_sha256"),
         syncmers.spelled(F.col("fingerprint")).alias("fingerprint"),
         syncmers.spelled(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def embedding_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the principal components of all of them, a row per component."""
+    found = whitening.whitened(read_table(spark, base_dir, "embeddings"))
+    return (found.select("vec_id", "n", F.expr("try_cast(deviation as long)").alias("deviation"), "identity_error",
+                         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "own"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "own.whitened", "own.explained",
+                    "identity_error"))
