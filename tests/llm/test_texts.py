@@ -161,6 +161,32 @@ def test_packing(docs, rows, weights):
         assert ids == b"".join(n.to_bytes(4, "little") for n in want)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_token_ids_of_many_lines_without_blanks():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    exact, tokens = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.TokenIds(folder)
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("ab,.{é\t\r\x1c\x85", k=draw.randint(0, 6))) for _ in range(100_000)]
+    for text in ["\n".join(lines), "\n".join(f"row{n}" for n in range(100_000)), "\n" * 5000 + "x", "a.\nb\n\nc\n d\n"]:
+        want = exact.encode(text, add_special_tokens=False).ids
+        assert tokens.ids(text) == b"".join(n.to_bytes(2, "little") for n in want)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_every_sequence_holds_the_target_proportions(spark):
+    rows = [(n, "word " * (5 + n % 90), "ab"[n % 3 == 0]) for n in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    pieces = packing.packed(docs, os.environ["TOKENIZER_DIR"], length=512, weights={"a": 3, "b": 1}).collect()
+    source, held = {row[0]: row[2] for row in rows}, {}
+    for piece in pieces:
+        own = held.setdefault(piece.sequence_id, {"a": 0, "b": 0})
+        own[source[piece.doc_id]] += piece.length
+    mixed = [held[n] for n in range(len(held)) if all(held[later]["b"] for later in range(n, min(n + 2, len(held))))]
+    assert len(mixed) > 50
+    assert all(abs(own["a"] - 384) <= 1 for own in mixed[:-1])
+
+
 def test_personal_data(spark):
     # invented addresses and numbers
     texts = ["mail a.b@c.example.org, a@b.c_d@e.f or x@y", "10.0.0.256 10.1.2.3.4 001.2.3.4", "+1 (555) 010-9999 +12",

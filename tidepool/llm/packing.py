@@ -35,7 +35,10 @@ _BITS = 14  # fraction bits of a source's share, in tokens a round
 _PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Blanks that join two runs of white space: their tokens depend on both sides.
 _JOINED = re.compile(r"\s \s|\s $|^ \s")
+# A single line break between words is a token of its own.
+_BETWEEN_WORDS = re.compile(r"(?<=\S)\n(?=\S)")
 _CACHED = 400_000
+_LONG = 100  # characters of a piece that is not worth remembering
 
 
 class _Pieces(dict):
@@ -48,14 +51,15 @@ class _Pieces(dict):
         self.marks = {mark: encode(mark) for mark in ",."}
 
     def __missing__(self, piece: str) -> bytes:
-        first, line, rest = piece.partition("\n")
+        lines = _BETWEEN_WORDS.split(piece)
+        if len(lines) > 1:
+            return self.line.join([self[line] for line in lines])
         if piece[-1:] in self.marks and piece[-2:-1].isalpha():
             ids = self[piece[:-1]] + self.marks[piece[-1]]
-        elif line and first.strip() and rest[:1].strip() and not first[-1].isspace():
-            ids = self[first] + self.line + self[rest]
         else:
             ids = self.encode(piece)
-        self[piece] = ids
+        if len(piece) < _LONG:
+            self[piece] = ids
         return ids
 
 
