@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import feed, kafka, tweets
-from tidepool.functions.json import parse
+from tidepool.functions.json import accept_repeated_keys, parse
 from tidepool.functions.tokens import SPACE, WHITESPACE, split_words
 from tidepool.operators.sketches import distinct_count
 from tidepool.plans import operations, readings
@@ -21,8 +21,11 @@ LEAST, MOST = -2**63, 2**63 - 1
 
 @pytest.mark.parametrize("text, valid", [
     ('{"a":1}', True), (' {"a":{}} \n', True), ('{"a":1} x', False), ('{"a":1}{"a":2}', False),
-    ('{"a":1}}', False), ('{"a":1},"length":7}', False), ('{"a":', False), ("", False), ("é", False), (None, False)])
+    ('{"a":1},"x":2}', False), ('{"a":1},{"a":2}', False), ('{"a":1}]', False), ('{"a":1},"x"', False),
+    ('{"a":1},"x"],["y"', False), ('{"a":1}],[{"a":2}', False), ('{"a":1},"length":15}', False), ('{"a":1},', False),
+    ('{"a":1,"a":2}', True), ('{"a":1}}', False), ('{"a":1},"length":7}', False), ('{"a":', False), ("", False), ("é", False), (None, False)])
 def test_only_complete_json_documents_parse(spark, text, valid):
+    accept_repeated_keys(spark)
     row = spark.createDataFrame([(text,)], "text string").select(parse(F.col("text")).isNotNull()).first()
     assert row[0] is valid
 

@@ -8,7 +8,7 @@ stated exactly without a Python parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import SIGNED_INT
@@ -22,13 +22,20 @@ def parse(text: Column) -> Column:
     """JSON text to VARIANT, or null when the text is not one complete JSON document.
 
     The parser stops at the end of the first value.  The text is therefore
-    parsed as the first member of an object whose second member states the
-    text's length: text after the document keeps that member from being read.
+    parsed as the first of two array elements, the second being the text's
+    digest.  Text after the document moves the digest to another place, and
+    text that closes the array itself can't contain its own digest.
     """
-    whole = F.concat(F.lit('{"document":'), text, F.lit(',"length":'), F.length(text).cast("string"), F.lit("}"))
-    return F.element_at(F.transform(F.array(F.try_parse_json(whole)), lambda value: F.when(
-        F.try_variant_get(value, "$.length", "int") == F.length(text),
-        F.variant_get(value, "$.document", "variant"))), 1)
+    def document(digest: Column) -> Column:
+        pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+        return F.element_at(F.transform(F.array(pair), lambda value: F.when(
+            F.try_variant_get(value, "$[1]", "string") == digest, F.variant_get(value, "$[0]", "variant"))), 1)
+    return F.element_at(F.transform(F.array(F.sha2(text.cast("binary"), 256)), document), 1)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last one counting.  Spark reads this when it plans a query."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_parsed(df: DataFrame, text: str, name: str = "_doc") -> DataFrame:
@@ -40,6 +47,7 @@ def with_parsed(df: DataFrame, text: str, name: str = "_doc") -> DataFrame:
     a generator, which Catalyst computes once and does not copy into
     predicates or projections above it.
     """
+    accept_repeated_keys(df.sparkSession)
     return df.withColumn(name, F.explode(F.array(parse(F.col(text)))))
 
 
