@@ -21,12 +21,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import shared_dir
+from tidepool.session import shared_dir, shuffle_width
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85  # share of a host's trust that it passes on
 LOST = 0.02  # rounds end when at most this share of the trust is still on its way
 _ROUNDS_BETWEEN_CHECKPOINTS = 5
+_EDGES_IN_TASK = 100_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
@@ -76,19 +77,26 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, lost: f
     """
     shared_dir(edges.sparkSession)
     out = edges.groupBy("kind", "source").agg(F.sum("links").alias("out"))
-    # partitioned once; every round joins against the same partitions
     shares = (edges.join(out, ["kind", "source"])
               .select("kind", F.col("source").alias("host"), "target",
-                      (F.lit(damping) * F.col("links") / F.col("out")).alias("share"))
-              .checkpoint().repartition("kind", "host").persist(StorageLevel.MEMORY_AND_DISK))
+                      (F.lit(damping) * F.col("links") / F.col("out")).alias("share")).checkpoint())
+    tasks = shares.count() // _EDGES_IN_TASK + edges.sparkSession.sparkContext.defaultParallelism
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """A round is short, so a small graph is not spread over many tasks."""
+        return rows.coalesce(tasks) if tasks < shuffle_width(edges.sparkSession) else rows
+
+    # partitioned once; every round joins against the same partitions
+    shares = dealt(shares.repartition("kind", "host")).persist(StorageLevel.MEMORY_AND_DISK)
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = (seeds.join(F.broadcast(total), "kind")  # a row per kind
-             .groupBy("kind", "host").agg(F.sum(F.col("weight") / F.col("total")).alias("score")).checkpoint())
+             .groupBy("kind", "host").agg(F.sum(F.col("weight") / F.col("total")).alias("score")))
+    start = dealt(start).checkpoint()
     scores = start
     for left in range(math.ceil(math.log(lost) / math.log(damping)) - 1, -1, -1):
         passed = scores.join(shares, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        scores = start.unionAll(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = dealt(start.unionAll(passed).groupBy("kind", "host").agg(F.sum("score").alias("score")))
         if left % _ROUNDS_BETWEEN_CHECKPOINTS == 0:
             scores = scores.checkpoint()
     shares.unpersist()
