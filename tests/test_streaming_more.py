@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidepool.plans import chat, operations, orders, sales
 from tidepool.sources.tables import read_folder_stream, read_table
 from tidepool.streaming import jobs
-from tests.builders import FEED_SCHEMA, feed
 from tests.reference import normalized
 from tests.test_streaming import _run_twice
 
@@ -56,37 +55,6 @@ def test_name_line_count_stream(spark, small_dir, run_dir):
         map(tuple, chat.name_line_count_from(table).collect()))
 
 
-def test_window_stream_closes_on_a_later_row(spark, run_dir):
-    landing = os.path.join(run_dir, "landing")
-    lines = ["101000,1", "104999,2", "105000,4", "102000,8", "103000,16", "111000,32"]
-    feed(spark, lines).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    # a far-future reading closes every open window
-    spark.createDataFrame([(99, dt.datetime(2000, 1, 1), "f", "999999999,0")], FEED_SCHEMA) \
-        .coalesce(1).write.parquet(os.path.join(landing, "b"))
-    stream = read_folder_stream(spark, landing + "/*", spark.createDataFrame([], FEED_SCHEMA).schema,
-                                max_files_per_trigger=1)
-    out = os.path.join(run_dir, "out")
-    jobs.reading_window_sum_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
-    got = sorted(r.line for r in spark.read.schema("line string, bucket string").text(out)
-                 .collect())
-    assert got == ["(1970-01-01 00:01:40,27)", "(1970-01-01 00:01:45,4)",
-                   "(1970-01-01 00:01:50,32)"]
-
-
-def test_session_stream_one_batch(spark, run_dir):
-    landing = os.path.join(run_dir, "landing")
-    lines = ["101000,1", "102000,8", "103000,16", "104999,2", "105000,4", "111000,32",
-             "999999999,0"]
-    feed(spark, lines).coalesce(1).write.parquet(landing)
-    stream = read_folder_stream(spark, landing, spark.createDataFrame([], FEED_SCHEMA).schema)
-    out = os.path.join(run_dir, "out")
-    jobs.reading_session_sum_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
-    got = sorted((r.session_start, r.session_end, r.total) for r in spark.read.parquet(out).collect())
-    at = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
-    assert got == [(at(101000), at(104000), 25), (at(104999), at(106000), 6),
-                   (at(111000), at(112000), 32)]
-
-
 def test_writers_split_every_line(spark, small_dir, run_dir):
     good, bad = os.path.join(run_dir, "good"), os.path.join(run_dir, "bad")
     sales.write_sales_lines(spark, small_dir, good, bad)
@@ -103,45 +71,6 @@ def test_writers_split_every_line(spark, small_dir, run_dir):
     assert spark.read.parquet(ops_good).columns == ["event_time", "table_name", "operation"]
 
 
-def test_orders_per_minute_stream(spark, small_dir, run_dir):
-    from tests.test_streaming import _split_into_files, _stage
-    table = read_table(spark, small_dir, "pizza_orders")
-    src, landing = os.path.join(run_dir, "src"), os.path.join(run_dir, "landing")
-    os.makedirs(landing)
-    _split_into_files(table, "seq", 3, src)
-    _stage(src, landing, 3)
-    # a far-future order closes every window
-    late = table.limit(1).withColumn("place_time", F.lit(dt.datetime(2030, 1, 1))) \
-        .withColumn("seq", F.lit(10 ** 18))
-    late.coalesce(1).write.parquet(os.path.join(src, "p999"))
-    for f in os.listdir(os.path.join(src, "p999")):
-        if f.endswith(".parquet"):
-            os.symlink(os.path.join(src, "p999", f), os.path.join(landing, "zz-" + f))
-    stream = read_folder_stream(spark, landing, table.schema, max_files_per_trigger=1)
-    out = os.path.join(run_dir, "out")
-    jobs.orders_per_minute_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
-    got = {(r.window_start, r.pizza_type): r.orders for r in spark.read.parquet(out).collect()}
-    batch = {(r.window_start, r.pizza_type): r.orders
-             for r in orders.orders_per_minute_from(table).collect()}
-    # windows the stream closed agree with the batch rule wherever both count
-    common = set(got) & set(batch)
-    assert common and all(got[k] == batch[k] for k in common)
-
-
-def test_profit_window_stream_lines(spark, small_dir, run_dir):
-    table = read_table(spark, small_dir, "sales_feed")
-    landing = os.path.join(run_dir, "landing")
-    table.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    closing = spark.createDataFrame([(10 ** 18, dt.datetime(2030, 1, 1), "f", "x,June,C,P,1")],
-                                    FEED_SCHEMA)
-    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
-    stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
-    out = os.path.join(run_dir, "out")
-    jobs.profit_by_arrival_window_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
-    lines = spark.read.schema("value string, bucket string").text(out).count()
-    assert lines == sales.profit_by_arrival_window_from(table).count()
-
-
 def test_stateless_streams_equal_batch(spark, small_dir, run_dir):
     from tidepool.plans import readings as rd
     orders_table = read_table(spark, small_dir, "pizza_orders")
@@ -174,36 +103,6 @@ def test_status_dedup_stream_keeps_first_receipt(spark, small_dir, run_dir):
         map(tuple, want.collect()))
 
 
-def test_word_window_stream_one_batch(spark, small_dir, run_dir):
-    table = read_table(spark, small_dir, "chat_records")
-    landing = os.path.join(run_dir, "landing")
-    table.coalesce(1).write.parquet(os.path.join(landing, "a"))
-    closing = spark.createDataFrame([(None, b"x", "chat-lines", 0, 10 ** 9, dt.datetime(2030, 1, 1), 0)],
-                                    table.schema)
-    closing.coalesce(1).write.parquet(os.path.join(landing, "b"))
-    stream = read_folder_stream(spark, landing + "/*", table.schema, max_files_per_trigger=1)
-    out = os.path.join(run_dir, "out")
-    jobs.windowed_word_count_stream(stream, out, os.path.join(run_dir, "ck")).awaitTermination()
-    assert normalized(map(tuple, spark.read.parquet(out).collect())) == normalized(
-        map(tuple, chat.windowed_word_count_from(table).collect()))
-
-
-def test_sliding_window_stream_one_batch(spark, run_dir):
-    landing = os.path.join(run_dir, "landing")
-    lines = ["101000,1", "104999,2", "105000,4", "102000,8", "103000,16", "111000,32"]
-    feed(spark, lines).coalesce(1).write.parquet(os.path.join(landing, "a"))
-    spark.createDataFrame([(99, dt.datetime(2000, 1, 1), "f", "999999999,0")], FEED_SCHEMA) \
-        .coalesce(1).write.parquet(os.path.join(landing, "b"))
-    stream = read_folder_stream(spark, landing + "/*", spark.createDataFrame([], FEED_SCHEMA).schema,
-                                max_files_per_trigger=1)
-    out = os.path.join(run_dir, "out")
-    jobs.reading_window_sum_stream(stream, out, os.path.join(run_dir, "ck"), size="4 seconds",
-                                   slide="2 seconds").awaitTermination()
-    got = sorted(r.line for r in spark.read.schema("line string, bucket string").text(out).collect())
-    assert got == ["(1970-01-01 00:01:38,1)", "(1970-01-01 00:01:40,25)", "(1970-01-01 00:01:42,30)",
-                   "(1970-01-01 00:01:44,6)", "(1970-01-01 00:01:48,32)", "(1970-01-01 00:01:50,32)"]
-
-
 def test_remaining_writers(spark, small_dir, run_dir):
     from tidepool.plans import kafka, posts, readings as rd
     p = lambda name: os.path.join(run_dir, name)

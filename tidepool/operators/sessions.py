@@ -3,23 +3,24 @@
 Rows sorted by time form a session until the distance to the previous row
 exceeds the gap (rows exactly one gap apart stay together).  Sorting a key's
 rows in one task is what a plain ``lag`` window does; with a hot key, or no
-key at all, that task holds everything.  Here the time axis is cut into
-ranges of equal row counts (see :mod:`tidepool.operators.ordered`) and one
-window per ``(key, range)`` finds, for every row, the gap to the previous
-row of its range and the latest session start inside the range so far.
+key at all, that task holds everything.
 
-What a range cannot see locally is decided from a small per-range table:
+:func:`session_totals` first adds up, before anything is shuffled, the rows of
+a key that lie in one stretch of time as long as the gap: they are in the same
+session whatever else there is.  What is left are spans, a first and a last
+time with their totals, and spans can be merged further in the same way, which
+is how a stream carries its open sessions along (:func:`merge_spans`).
 
-* the range's first row starts a session when it is more than the gap after
+The time axis is cut into ranges of equal span counts (see
+:mod:`tidepool.operators.ordered`) and one window per ``(key, range)`` finds,
+for every span, the distance to the latest time before it in its range and the
+latest session start inside the range so far.  What a range cannot see locally
+is decided from a small table with one row per ``(key, range)``:
+
+* the range's first span starts a session when it is more than the gap after
   the largest time of the key's earlier ranges (or when there are none);
 * session starts only grow with time, so the start in effect when a range
   begins is the largest start found in the key's earlier ranges.
-
-That table has one row per ``(key, range)``; it is joined back, and a
-grouped aggregate on ``(key, session start)`` finishes the job.
-:func:`session_totals` also collapses rows that share a key and a time
-before the window, so a burst at one instant is aggregated, not sorted.  The rows cross one window shuffle; the windowed rows are
-checkpointed so they are computed once and read twice.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordered import BUCKET, KEY, materialize, order_splits, with_bucket
-from tidepool.operators.windows import duration_ms
+from tidepool.operators.windows import duration_ms, floor_to
 
 
 def _ranged(df: DataFrame, keys: list[str], ms: str) -> tuple[DataFrame, list[str]]:
@@ -46,19 +47,18 @@ def _apart(later: Column, earlier: Column, gap_ms: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
 
 
-def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: list[str],
-         name: str) -> DataFrame:
+def _tag(ranged: DataFrame, part: list[str], ms: str, last: str, gap_ms: int, name: str) -> DataFrame:
     key_cols = part[:-1]
-    in_range = Window.partitionBy(*part).orderBy(F.col(ms), *[F.col(c) for c in tiebreak])
+    in_range = Window.partitionBy(*part).orderBy(ms)
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag(ms).over(in_range)
+    prev = F.max(last).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
     local = (ranged
              .withColumn("_inner_start", F.when(prev.isNotNull() & _apart(F.col(ms), prev, gap_ms),
                                                 F.col(ms)))
              .withColumn("_local_start", F.max("_inner_start").over(upto)))
     local = materialize(local)
 
-    summary = local.groupBy(*part).agg(F.min(ms).alias("_first"), F.max(ms).alias("_last"),
+    summary = local.groupBy(*part).agg(F.min(ms).alias("_first"), F.max(last).alias("_last"),
                                        F.max("_inner_start").alias("_inner"))
     earlier = (Window.partitionBy(*key_cols).orderBy(BUCKET)
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -80,37 +80,34 @@ def _tag(ranged: DataFrame, part: list[str], ms: str, gap_ms: int, tiebreak: lis
             .drop("_inner_start", "_local_start", "_first", "_opens", "_start_before", *part))
 
 
-def assign_sessions(df: DataFrame, keys: list[str], ms: str, gap, *,
-                    tiebreak: list[str] | None = None,
-                    name: str = "session_start_ms") -> DataFrame:
-    """Add ``name``: the start (an ``ms`` value) of the session each row
-    belongs to.  A null key is a key like any other; ``ms`` may be any
-    integer time unit as long as ``gap`` is given in the same unit."""
-    ranged, part = _ranged(df, keys, ms)
-    return _tag(ranged, part, ms, duration_ms(gap), tiebreak or [], name)
-
-
 _PARTIAL = {"sum": F.sum, "min": F.min, "max": F.max}
 _MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
+def spans(df: DataFrame, keys: list[str], ms: str, gap, aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Rows of a key that are surely in one session, added up: keys,
+    ``first_ms``, ``last_ms`` and the aggregates in ``aggs`` (output name ->
+    ``(kind, column)``, kind ``sum``, ``count``, ``min`` or ``max``)."""
+    partial = [F.count(F.lit(1)).alias(name) if kind == "count"
+               else _PARTIAL[kind](col).alias(name) for name, (kind, col) in aggs.items()]
+    stretch = floor_to(F.col(ms), duration_ms(gap) + 1).alias("_stretch")
+    return (df.groupBy(*keys, stretch).agg(F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"), *partial)
+            .drop("_stretch"))
+
+
+def merge_spans(parts: DataFrame, keys: list[str], gap, aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Join spans that are at most a gap apart; returns the same columns, a row per session."""
+    ranged, part = _ranged(materialize(parts), keys, "first_ms")
+    tagged = _tag(ranged, part, "first_ms", "last_ms", duration_ms(gap), "_session")
+    return (tagged.groupBy(*keys, "_session")
+            .agg(F.max("last_ms").alias("last_ms"), *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
+            .select(*keys, F.col("_session").alias("first_ms"), "last_ms", *aggs))
+
+
 def session_totals(df: DataFrame, keys: list[str], ms: str, gap,
                    aggs: dict[str, tuple[str, str | None]]) -> DataFrame:
     """One row per session: keys, ``session_start_ms``, ``session_end_ms``
-    (last time plus the gap) and the aggregates in ``aggs`` (output name ->
-    ``(kind, column)``, kind ``sum``, ``count``, ``min`` or ``max``).
-
-    Sessions depend only on the distinct times of a key.  Rows are shuffled
-    once by ``(key, time range)``; inside those partitions rows sharing a
-    time are collapsed (the partitioning already groups them, so this adds
-    no shuffle), and the session window runs on the collapsed rows.  Many
-    rows at one instant are aggregated, never sorted."""
-    gap_ms = duration_ms(gap)
-    ranged, part = _ranged(df, keys, ms)
-    partial = [F.count(F.lit(1)).alias(name) if kind == "count"
-               else _PARTIAL[kind](col).alias(name) for name, (kind, col) in aggs.items()]
-    per_time = ranged.repartition(*part).groupBy(*part, *keys, ms).agg(*partial)
-    tagged = _tag(per_time, part, ms, gap_ms, [], "session_start_ms")
-    return (tagged.groupBy(*keys, "session_start_ms")
-            .agg(F.try_add(F.max(ms), F.lit(gap_ms)).alias("session_end_ms"),
-                 *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]))
+    (last time plus the gap) and the aggregates in ``aggs`` (see :func:`spans`)."""
+    merged = merge_spans(spans(df, keys, ms, gap, aggs), keys, gap, aggs)
+    return merged.select(*keys, F.col("first_ms").alias("session_start_ms"),
+                         F.try_add("last_ms", F.lit(duration_ms(gap))).alias("session_end_ms"), *aggs)

@@ -62,11 +62,14 @@ def sliding(df: DataFrame, ms: str, size, slide, prefix: str = "window") -> Data
 
 def with_watermark(df: DataFrame, order: list[str], ms: str, delay=0,
                    name: str = "watermark_ms", keys: list[str] | None = None,
-                   splits=None) -> DataFrame:
+                   splits=None, high: int | None = None) -> DataFrame:
     """Add the watermark each row meets on arrival: the largest ``ms`` of
-    strictly earlier rows (in ``order``) minus ``delay``; null for the first."""
+    strictly earlier rows (in ``order``) minus ``delay``; null for the first.
+    ``high`` is the largest ``ms`` of rows that came before all of ``df``."""
     delay_ms = duration_ms(delay)
     out = previous_max(df, order, ms, "_high_water", keys=keys, splits=splits)
+    if high is not None:
+        out = out.withColumn("_high_water", F.greatest("_high_water", F.lit(high)))
     return out.withColumn(name, F.try_subtract("_high_water", F.lit(delay_ms))).drop("_high_water")
 
 

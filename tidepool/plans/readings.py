@@ -8,7 +8,7 @@ arrival order (watermarks, positions) uses the parallel prefix scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, parse_reading, timestamp_to_millis
@@ -74,15 +74,19 @@ def reading_sliding_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     return reading_sliding_sum_from(reading_feed(spark, base_dir))
 
 
+def in_open_session(gap_ms: int) -> Column:
+    """Whether a burst that a row opens would still be open when the row arrives."""
+    return (F.col("watermark_ms").isNull()
+            | F.coalesce(F.try_add("ms", F.lit(gap_ms)) > F.col("watermark_ms"), F.lit(True)))
+
+
 def reading_session_sum_from(feed: DataFrame, gap="1 second", delay=0) -> DataFrame:
     """Sum per burst over all feeds.  A row is late when its own session would
     already have closed: event time plus gap at or before the watermark."""
     gap_ms = duration_ms(gap)
     valid = valid_from(feed)
     marked = with_watermark(valid, ["seq"], "ms", delay, splits=order_splits(feed, "seq"))
-    counted = materialize(marked.filter(F.col("watermark_ms").isNull()
-                                        | F.coalesce(F.try_add("ms", F.lit(gap_ms)) > F.col("watermark_ms"), F.lit(True)))
-                          .select("seq", "ms", "value"))
+    counted = marked.filter(in_open_session(gap_ms))
     sessions = session_totals(counted, [], "ms", gap_ms,
                               {"total": ("sum", "value"), "rows": ("count", None)})
     return sessions.select(millis_to_timestamp(F.col("session_start_ms")).alias("session_start"),

@@ -2,9 +2,13 @@
 
 Each function takes a streaming DataFrame (from Kafka, a socket, or a
 folder of landed files), output folders and a checkpoint folder, and
-returns the started ``StreamingQuery``.  Stateless jobs and windowed
-aggregates use Spark's own streaming operators; per-row running results
+returns the started ``StreamingQuery``.  Stateless jobs use
+Spark's own streaming operators; per-row running results
 use :func:`tidepool.streaming.state.run_with_state`.
+
+Windowed aggregates are described by the functions that return a
+:class:`~tidepool.streaming.windows.Windowed`; start one with
+:func:`~tidepool.streaming.windows.windowed_stream`.
 """
 
 from __future__ import annotations
@@ -12,11 +16,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.times import hour_bucket
+from tidepool.functions.lines import millis_to_timestamp, timestamp_to_millis
+from tidepool.operators.sessions import merge_spans, spans
+from tidepool.operators.windows import duration_ms, on_time, sliding_aggregate, tumbling, window_bounds
 from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sinks.files import console, rolling_text
+from tidepool.sinks.keyed import KeyedTable, merge_stream
 from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.state import run_with_state
+from tidepool.streaming.windows import Windowed
+
+# Part of a table of windows that windows of one hour share.
+WINDOW_HOUR = "unix_micros(window_start) div 3600000000"
 
 
 def _trigger(trigger: dict | None) -> dict:
@@ -163,22 +174,19 @@ def topic_echo_stream(records: DataFrame, checkpoint: str, num_rows: int = 20,
     return console(chat.topic_echo_from(records), checkpoint, num_rows, _trigger(trigger))
 
 
-def windowed_word_count_stream(records: DataFrame, output_path: str, checkpoint: str,
-                               size: str = "5 seconds", delay: str = "0 seconds",
+def windowed_word_count_stream(records: DataFrame, table: KeyedTable, checkpoint: str, size: str = "5 seconds",
                                trigger: dict | None = None):
-    """Words per tumbling window of record time; a window is written once,
-    when the watermark passes its end (append mode)."""
-    from tidepool.functions.tokens import WHITESPACE, explode_words
-    deduped = records.withWatermark("timestamp", delay).dropDuplicates([*RECORD_ID, "timestamp"])
-    words = explode_words(chat.messages(deduped, dedupe=False), "value", WHITESPACE)
-    counts = (words.groupBy(F.window("timestamp", size), "word")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "word", "n"))
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+    """Keep ``table`` up to date with the words per tumbling window of record time.
+
+    Records of a topic's partitions are not in time order, so a window never
+    closes: what arrives late is added to its stored counts.  Make the table
+    with ``by=WINDOW_HOUR``, so that a batch leaves older hours alone."""
+    def added(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+        counts = new if stored is None else new.unionByName(stored)
+        return counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
 
+    return merge_stream(records.dropDuplicates(RECORD_ID), lambda batch, number: table.merge(
+        number, chat.windowed_word_count_from(batch, size), added), checkpoint, trigger)
 
 
 def name_line_count_stream(records: DataFrame, output_root: str, state_root: str,
@@ -253,46 +261,71 @@ def order_status_upsert_stream(feed: DataFrame, output_root: str, state_root: st
     return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
 
 
-def reading_window_sum_stream(feed: DataFrame, output_path: str, checkpoint: str,
-                              size: str = "5 seconds", slide: str | None = None,
-                              delay: str = "0 seconds", trigger: dict | None = None):
-    """Sum per event-time window over all feeds with Spark's watermark: a
-    window is emitted once, when the watermark passes its end, into hourly
-    folders of the hour it was emitted.  Late rows are dropped by the
-    watermark (Spark starts dropping one micro-batch later than the per-row
-    rule of the batch job)."""
-    valid = readings.valid_from(feed).withWatermark("event_time", delay)
-    window = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    sums = (valid.groupBy(window.alias("w"))
-            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "total", "rows"))
-    lines = sums.select(
-        F.concat(F.lit("("), F.col("window_start").cast("string"), F.lit(","),
-                 F.col("total").cast("string"), F.lit(")")).alias("value"),
-        hour_bucket(F.current_timestamp()).alias("bucket"))
-    return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
-
-
-def reading_session_sum_stream(feed: DataFrame, output_path: str, checkpoint: str,
-                               gap: str = "1 second", delay: str = "0 seconds",
-                               trigger: dict | None = None):
-    """Sum per burst over all feeds with a streaming session window.  A
-    streaming session window needs a grouping key; pooling all feeds uses a
-    constant one, so session state sits in one task (per-feed sessions
-    spread out)."""
-    valid = readings.valid_from(feed).withWatermark("event_time", delay)
-    # A literal key would be folded away; a key computed from the row is not.
-    pooled = (F.col("ms") * 0).alias("_all")
-    sums = (valid.groupBy(pooled, F.session_window("event_time", gap).alias("s"))
-            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
-            .select(F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "total", "rows"))
-    return (sums.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
+def reading_windows(size: str = "5 seconds", slide: str | None = None, delay: str = "0 seconds") -> Windowed:
+    """Sum per event-time window over all feeds, tumbling or sliding."""
+    def partial(marked: DataFrame) -> DataFrame:
+        return sliding_aggregate(marked, [], "ms", size, slide or size,
+                                 {"total": ("sum", "value"), "rows": ("count", None)}, watermark="watermark_ms")
+
+    return Windowed(
+        rows=lambda feed: readings.valid_from(feed).select("seq", "ms", "value"), partial=partial,
+        merge=lambda parts: parts.groupBy("window_start_ms", "window_end_ms").agg(
+            F.sum("total").alias("total"), F.sum("rows").alias("rows")),
+        closed=lambda watermark: F.col("window_end_ms") <= watermark,
+        result=lambda sums: window_bounds(sums).select("window_start", "window_end", "total", "rows"),
+        delay_ms=duration_ms(delay))
+
+
+def reading_sessions(gap: str = "1 second", delay: str = "0 seconds") -> Windowed:
+    """Sum per burst over all feeds.
+
+    A row counts when it arrives less than a gap after the watermark, and can
+    join a burst that ended up to a gap before it, so bursts stay open for two
+    gaps."""
+    gap_ms, sums = duration_ms(gap), {"total": ("sum", "value"), "rows": ("count", None)}
+    return Windowed(
+        rows=lambda feed: readings.valid_from(feed).select("seq", "ms", "value"),
+        partial=lambda marked: spans(marked.filter(readings.in_open_session(gap_ms)), [], "ms", gap_ms, sums),
+        merge=lambda parts: merge_spans(parts, [], gap_ms, sums),
+        closed=lambda watermark: F.try_add("last_ms", F.lit(2 * gap_ms)) <= watermark,
+        result=lambda merged: merged.select(
+            millis_to_timestamp(F.col("first_ms")).alias("session_start"),
+            millis_to_timestamp(F.try_add("last_ms", F.lit(gap_ms))).alias("session_end"), "total", "rows"),
+        delay_ms=duration_ms(delay))
+
+
+def profit_windows(size: str = "2 seconds") -> Windowed:
+    """Profit and line count per month and window of arrival time, with the
+    category and product of the window's earliest line.  Lines arrive in the
+    order of their arrival times, so none is late."""
+    def partial(marked: DataFrame) -> DataFrame:
+        return (tumbling(marked, "ms", size).groupBy("window_start_ms", "window_end_ms", "month")
+                .agg(F.min_by(F.struct("seq", "category", "product"), "seq").alias("first"),
+                     F.sum("profit").alias("total_profit"), F.count(F.lit(1)).alias("line_count")))
+
+    return Windowed(
+        rows=lambda feed: sales.valid_from(feed).withColumn("ms", timestamp_to_millis(F.col("arrived_at"))), partial=partial,
+        merge=lambda parts: parts.groupBy("window_start_ms", "window_end_ms", "month").agg(
+            F.min_by("first", "first.seq").alias("first"), F.sum("total_profit").alias("total_profit"),
+            F.sum("line_count").alias("line_count")),
+        closed=lambda watermark: F.col("window_end_ms") <= watermark,
+        result=lambda sums: window_bounds(sums).select("window_start", "window_end", "month", "first.category",
+                                                       "first.product", "total_profit", "line_count"))
+
+
+def order_windows(size: str = "1 minute", delay: str = "100 seconds") -> Windowed:
+    """Distinct orders per window of place time and pizza type; the orders of
+    open windows are remembered one by one."""
+    key = ["window_start_ms", "window_end_ms", "pizza_type"]
+    return Windowed(
+        rows=lambda feed: feed.withColumn("ms", timestamp_to_millis(F.col("place_time"))),
+        partial=lambda marked: tumbling(marked, "ms", size).filter(
+            on_time(F.col("window_end_ms"), F.col("watermark_ms"))).select(*key, "order_id"),
+        merge=lambda parts: parts.distinct(),
+        closed=lambda watermark: F.col("window_end_ms") <= watermark,
+        result=lambda placed: window_bounds(placed.groupBy(*key).agg(F.count(F.lit(1)).alias("orders"))).select(
+            "window_start", "window_end", "pizza_type", "orders"),
+        delay_ms=duration_ms(delay))
 
 
 def distinct_operations_stream(records: DataFrame, table_path: str, checkpoint: str,
@@ -323,7 +356,6 @@ def tweet_status_dedup_stream(stream: DataFrame, output_root: str, state_root: s
     already emitted are remembered for ``horizon`` of arrival time, so a
     repeat within the horizon is dropped and the remembered set stays
     bounded (a repeat arriving later than the horizon is emitted again)."""
-    from tidepool.operators.windows import duration_ms
     horizon_us = duration_ms(horizon) * 1000
 
     def step(batch: DataFrame, carry: DataFrame | None):
@@ -372,42 +404,3 @@ def arrival_order_fold_stream(feed: DataFrame, output_root: str, state_root: str
             return last
         return result, state
     return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
-
-
-def profit_by_arrival_window_stream(feed: DataFrame, output_path: str, checkpoint: str,
-                                    size: str = "2 seconds", delay: str = "0 seconds",
-                                    trigger: dict | None = None):
-    """Profit and line count per month and processing-time window
-    (``arrived_at``), with the category and product of the window's
-    earliest line, as ``(window_start,month,category,product,total,count)``
-    text lines in hourly folders of the window start.  A window is written
-    once, when the watermark on arrival time passes its end."""
-    valid = sales.valid_from(feed).withWatermark("arrived_at", delay)
-    sums = (valid.groupBy(F.window("arrived_at", size).alias("w"), "month")
-            .agg(F.min_by(F.struct("category", "product"), F.col("seq")).alias("_f"),
-                 F.sum("profit").alias("total_profit"), F.count(F.lit(1)).alias("line_count")))
-    from tidepool.functions.lines import format_pair
-    lines = sums.select(
-        format_pair(F.col("w.start"), F.col("month"), F.col("_f.category"), F.col("_f.product"),
-                    F.col("total_profit"), F.col("line_count")).alias("value"),
-        hour_bucket(F.col("w.start")).alias("bucket"))
-    return (lines.writeStream.format("text").partitionBy("bucket").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())
-
-
-def orders_per_minute_stream(feed: DataFrame, output_path: str, checkpoint: str,
-                             size: str = "1 minute", delay: str = "100 seconds",
-                             trigger: dict | None = None):
-    """Distinct orders per minute of place time and pizza type.  Repeated
-    rows of an order are dropped per window first (state evicted by the
-    watermark), then the remaining rows are counted per window."""
-    timed = (feed.withWatermark("place_time", delay)
-             .select(F.window("place_time", size).alias("w"), "pizza_type", "order_id"))
-    once = timed.dropDuplicates(["w", "pizza_type", "order_id"])
-    counts = (once.groupBy("w", "pizza_type").agg(F.count(F.lit(1)).alias("orders"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "pizza_type", "orders"))
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("path", output_path).option("checkpointLocation", checkpoint)
-            .trigger(**_trigger(trigger)).start())

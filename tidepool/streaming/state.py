@@ -60,6 +60,30 @@ def state_before(spark: SparkSession, state_root: str, batch_id: int) -> DataFra
     return state.drop(_BATCH)
 
 
+def newest_state(spark: SparkSession, state_root: str) -> tuple[int, DataFrame] | None:
+    """The last batch that left a state, with that state; None before the first."""
+    found = []
+    for slot in (0, 1):
+        try:
+            state = spark.read.parquet(_slot(state_root, slot))
+        except AnalysisException:
+            continue
+        batch = state.agg(F.max(_BATCH)).first()[0]
+        if batch is not None:
+            found.append((batch, slot, state.drop(_BATCH)))
+    if not found:
+        return None
+    batch, _, state = max(found, key=lambda entry: entry[:2])
+    return batch, state
+
+
+def write_batch(result: DataFrame, output_root: str, batch_id: int, output_format: str = "parquet") -> str:
+    """Write the result of one micro-batch to its folder, in place of an earlier try."""
+    folder = os.path.join(output_root, f"batch={batch_id}")
+    result.write.mode("overwrite").format(output_format).save(folder)
+    return folder
+
+
 def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root: str,
                    checkpoint: str, trigger: dict | None = None, query_name: str | None = None,
                    output_format: str = "parquet"):
@@ -74,8 +98,7 @@ def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root:
     def handle(batch: DataFrame, batch_id: int) -> None:
         carry = state_before(spark, state_root, batch_id)
         result, new_state = step(batch, carry)
-        written = os.path.join(output_root, f"batch={batch_id}")
-        result.write.mode("overwrite").format(output_format).save(written)
+        written = write_batch(result, output_root, batch_id, output_format)
         if callable(new_state):
             new_state = new_state(spark.read.format(output_format).schema(result.schema)
                                   .load(written))
