@@ -27,8 +27,8 @@ def _cases():
     from tidepool.plans import readings as r, operations as o, chat as c, tweets as t
     from tidepool.plans import orders as od, kafka as k, catalog as cg
     found = dict(CASES)
-    from tidepool.plans import posts as ps, statuses as st, corrections as co
-    for mod in (r, o, c, t, od, k, cg, ps, st, co):
+    from tidepool.plans import posts as ps, statuses as st, corrections as co, delivery as de
+    for mod in (r, o, c, t, od, k, cg, ps, st, co, de):
         for name in dir(mod):
             if name.endswith("_SQL") and not name.startswith("_"):
                 query = name[: -len("_SQL")].lower()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import chat, operations, orders, sales
+from tidepool.sinks.hourly import HourlyFolders
 from tidepool.sources.tables import read_folder_stream, read_table
 from tidepool.streaming import jobs
 from tests.reference import normalized
@@ -166,7 +167,7 @@ def test_english_tweets_from_text_lines(spark, run_dir):
     # made-up status lines for the test
     with open(os.path.join(landing, "a.txt"), "w") as fh:
         fh.write('{"user":{"lang":"en"},"text":"hi\\nthere"}\n{"user":{"lang":"fr"},"text":"x"}\nbroken\n')
-    out = os.path.join(run_dir, "out")
+    folders = HourlyFolders(spark, os.path.join(run_dir, "out"), "text")
     feed_ = tw.as_status_feed(read_lines_stream(spark, landing))
-    jobs.english_tweets_hourly_stream(feed_, out, os.path.join(run_dir, "ck")).awaitTermination()
-    assert [r.value for r in spark.read.text(out).collect()] == ["(hi\\nthere,1)"]
+    jobs.english_tweets_hourly_stream(feed_, folders, os.path.join(run_dir, "ck")).awaitTermination()
+    assert [r.value for r in folders.read().collect()] == ["(hi\\nthere,1)"]

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import new_run_dir
-from tidepool.sinks.files import read_hourly_lines
+from tidepool.sinks.hourly import HourlyFolders
 from tidepool.sources.tables import read_table_stream
-from tidepool.streaming.jobs import english_tweets_hourly_stream, operations_to_parquet_stream
+from tidepool.streaming.jobs import (english_tweets_hourly_stream, operations_to_parquet_stream,
+                                     reading_archive_stream)
 
 
 def _finish(*queries) -> None:
@@ -39,8 +40,28 @@ def tweets_to_hourly_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """English tweet lines written into hourly folders by a restartable
     stream, read back as ``(bucket, line)``."""
     run = new_run_dir(spark, "tweets-hourly")
-    out, checkpoint = os.path.join(run, "lines"), os.path.join(run, "checkpoint")
+    folders = HourlyFolders(spark, f"{run}/lines", "text")
     for _ in range(2):
         _finish(english_tweets_hourly_stream(read_table_stream(spark, base_dir, "tweet_stream"),
-                                             out, checkpoint))
-    return read_hourly_lines(spark, out).select("bucket", F.col("line"))
+                                             folders, f"{run}/checkpoint"))
+    return folders.read().select("bucket", F.col("value").alias("line"))
+
+
+def reading_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every hourly folder of the reading archive holds after a stream
+    has filled it and its small files have been merged."""
+    run = new_run_dir(spark, "readings-hourly")
+    folders = HourlyFolders(spark, f"{run}/readings")
+    _finish(reading_archive_stream(read_table_stream(spark, base_dir, "reading_feed"), folders, f"{run}/checkpoint"))
+    folders.merge()
+    folders.remove_replaced()
+    return folders.read().groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+        F.count_distinct("file").alias("files"))
+
+
+# DuckDB SQL over the feed as a view; all its hours fit into one file each.
+READING_ARCHIVE_SQL = """
+SELECT strftime(arrived_at, '%Y-%m-%d--%H') AS bucket, count(*) AS rows, min(seq) AS first_seq,
+       max(seq) AS last_seq, CAST(1 AS BIGINT) AS files
+FROM reading_feed GROUP BY 1"""

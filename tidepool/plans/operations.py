@@ -19,6 +19,7 @@ from tidepool.operators.ranking import top_k_per_group
 from tidepool.operators.windows import sliding_aggregate, tumbling, window_bounds
 from tidepool.sources.kafka import ARRIVAL_ORDER, distinct_records
 from tidepool.sources.tables import read_table
+from tidepool.sources.topics import topic_table
 
 OPERATION_FIELDS = ["event_time", "table_name", "operation"]
 
@@ -84,6 +85,20 @@ def latest_operation_every_fifth(spark: SparkSession, base_dir: str) -> DataFram
     return every_nth_operation_from(op_records(spark, base_dir), 5)
 
 
+def declare_operations(records: DataFrame, name: str = "operations_topic", on_bad: str = "reject",
+                       delay: str = "0 seconds") -> DataFrame:
+    """The topic as SQL table ``name``, in batch or as a stream; see
+    :func:`tidepool.sources.topics.topic_table`."""
+    return topic_table(records, name, {"event_time": "bigint", "table_name": "string", "operation": "string"},
+                       on_bad, "event_time", delay)
+
+
+def operation_topic_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the SQL table over the topic."""
+    declare_operations(op_records(spark, base_dir))
+    return spark.sql("SELECT partition, offset, event_time, table_name, operation, proctime FROM operations_topic")
+
+
 def lenient_operations(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records whose value is a UTF-8 JSON object, with
     ``event_time`` (the JSON integer, else null) and ``operation`` (the JSON
@@ -334,3 +349,15 @@ def operation_lag_from(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def operation_lag_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return operation_lag_from(op_records(spark, base_dir))
+
+OPERATION_TOPIC_TABLE_SQL = """
+WITH records AS (SELECT DISTINCT topic, partition, "offset", value, timestamp FROM op_records WHERE value IS NOT NULL),
+texts AS (SELECT *, TRY(decode(value)) AS text FROM records),
+parsed AS (SELECT *, CASE WHEN regexp_matches(text, '^[ \\t\\n\\r]*[{]') AND json_valid(text) THEN text::JSON END AS j FROM texts)
+SELECT partition, "offset",
+       CASE WHEN json_type(j, '$.event_time') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(j, '$.event_time') AS BIGINT) END AS event_time,
+       CASE WHEN json_type(j, '$.table_name') = 'VARCHAR' THEN json_extract_string(j, '$.table_name') END AS table_name,
+       CASE WHEN json_type(j, '$.operation') = 'VARCHAR' THEN json_extract_string(j, '$.operation') END AS operation,
+       timestamp AS proctime
+FROM parsed WHERE j IS NOT NULL"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions import avro
 from tidepool.functions.schemas import conform_json, stored_schema
 from tidepool.sinks.files import write_parquet, write_quarantine
 from tidepool.sources.tables import read_table
@@ -38,6 +39,21 @@ def write_typed_posts(spark: SparkSession, base_dir: str, table_path: str,
     conformed.unpersist()
 
 
+def post_messages_from(posts: DataFrame, schemas: DataFrame, name: str = "post_record",
+                       version: int = 1) -> DataFrame:
+    """Every post as ``(doc_id, message, reason)``: a binary Avro message under
+    the stored schema, or the reason why the post does not conform to it."""
+    schema = stored_schema(schemas, name, version)
+    return conform_json(posts, "body", schema).select(
+        "doc_id", F.when(F.col("reason").isNull(), avro.message(schema)).alias("message"), "reason")
+
+
+def posts_to_avro_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conforming posts as binary messages, ready to publish to a topic."""
+    messages = post_messages_from(read_table(spark, base_dir, "post_json"), read_table(spark, base_dir, "record_schemas"))
+    return messages.filter(F.col("reason").isNull()).select("doc_id", "message")
+
+
 # Reference SQL (DuckDB, tables as views under their names): posts that
 # conform to post_record v1 (username and tweet JSON strings, timestamp a
 # JSON integer within 64 bits).

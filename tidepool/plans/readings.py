@@ -16,7 +16,7 @@ from tidepool.functions.times import utc_hour
 from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
                                         previous_max, running)
 from tidepool.operators.sessions import session_totals
-from tidepool.operators.windows import (duration_ms, on_time, sliding_aggregate, tumbling,
+from tidepool.operators.windows import (duration_ms, floor_to, on_time, sliding_aggregate, tumbling,
                                         window_bounds, with_watermark)
 from tidepool.sources.tables import read_table
 
@@ -273,6 +273,42 @@ def sampled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return sample_from(reading_feed(spark, base_dir))
 
 
+DAY_MS = 86_400_000
+
+
+def usual_values_from(feed: DataFrame) -> DataFrame:
+    """The median value of every feed and UTC day of event time: ``feed, day_ms, usual_value``.
+
+    Of an even number of values it is the lower middle one.  Equal values are
+    counted first, and the counts are added up along the values by many
+    tasks, so no task holds a feed's readings or even all its values.
+    """
+    day = floor_to(F.col("ms"), DAY_MS).alias("day_ms")
+    counts = materialize(valid_from(feed).groupBy("feed", day, "value").agg(F.count(F.lit(1)).alias("n")))
+    upto = running(counts, ["feed", "day_ms"], ["value"], Running(sums={"upto": "n"}))
+    halves = counts.groupBy("feed", "day_ms").agg(F.ceil(F.sum("n") / 2).alias("half"))
+    return (upto.join(halves, ["feed", "day_ms"]).filter(F.col("upto") >= F.col("half"))
+            .groupBy("feed", "day_ms").agg(F.min("value").alias("usual_value")))
+
+
+def reading_spike_alerts_from(feed: DataFrame, factor: int = 10) -> DataFrame:
+    """Readings above ``factor`` times what their feed usually sent the day before.
+
+    The usual value counts as 1 at least, so readings up to ``factor`` are
+    left out before they are matched with it.  Without readings on the day
+    before there is no alert.
+    """
+    usual = usual_values_from(feed).select(
+        "feed", F.try_add("day_ms", F.lit(DAY_MS)).alias("day_ms"), F.greatest("usual_value", F.lit(1)).alias("usual_value"))
+    high = valid_from(feed).filter(F.col("value") > factor).withColumn("day_ms", floor_to(F.col("ms"), DAY_MS))
+    return (high.join(usual, ["feed", "day_ms"]).filter(F.col("value") > F.col("usual_value").cast("long") * factor)
+            .select("seq", "feed", "event_time", "value", "usual_value"))
+
+
+def reading_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reading_spike_alerts_from(reading_feed(spark, base_dir))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above compute with their default parameters.
 _VALID_READINGS_CTE = """
@@ -472,3 +508,13 @@ g AS (SELECT *, sum(fresh) OVER (PARTITION BY feed ORDER BY seq ROWS UNBOUNDED P
 SELECT feed, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS lines,
        min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
 FROM g WHERE fresh = 0 GROUP BY feed, run"""
+
+READING_SPIKE_ALERTS_SQL = f"""
+WITH {_VALID_READINGS_CTE},
+days AS (SELECT *, ms - (((ms % 86400000) + 86400000) % 86400000) AS day FROM rd_valid),
+ranked AS (SELECT feed, day, value, row_number() OVER (PARTITION BY feed, day ORDER BY value) AS place,
+                  count(*) OVER (PARTITION BY feed, day) AS n FROM days),
+usual AS (SELECT feed, day, greatest(value, 1) AS usual_value FROM ranked WHERE place = (n + 1) // 2)
+SELECT seq, d.feed, make_timestamp(ms * 1000) AS event_time, value, usual_value
+FROM days d JOIN usual u ON u.feed = d.feed AND u.day = d.day - 86400000
+WHERE value > 10 * CAST(usual_value AS BIGINT)"""

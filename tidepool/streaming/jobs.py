@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp, timestamp_to_millis
+from tidepool.functions.times import hour_bucket
 from tidepool.operators.sessions import merge_spans, spans
 from tidepool.operators.windows import duration_ms, on_time, sliding_aggregate, tumbling, window_bounds
 from tidepool.plans import chat, operations, orders, readings, sales, tweets
-from tidepool.sinks.files import console, rolling_text
+from tidepool.sinks.files import console
+from tidepool.sinks.hourly import HourlyFolders
 from tidepool.sinks.keyed import KeyedTable, merge_stream
 from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.state import run_with_state
@@ -151,13 +153,18 @@ def operations_to_parquet_stream(records: DataFrame, output_path: str, quarantin
     return q_good, q_bad
 
 
-def english_tweets_hourly_stream(stream: DataFrame, output_path: str, checkpoint: str,
+def english_tweets_hourly_stream(stream: DataFrame, folders: HourlyFolders, checkpoint: str,
                                  trigger: dict | None = None):
-    """``(text,1)`` lines of English tweets into hourly folders of arrival
-    time.  Files are committed per micro-batch through the sink's log."""
-    lines = tweets.english_tweet_lines(tweets.english_tweets_from(stream))
-    return rolling_text(lines.withColumnRenamed("line", "value"), output_path, checkpoint,
-                        trigger=_trigger(trigger))
+    """``(text,1)`` lines of English tweets into hourly text folders of
+    arrival time."""
+    return merge_stream(stream, lambda batch, number: folders.append(number, tweets.english_tweet_lines(
+        tweets.english_tweets_from(batch)).withColumnRenamed("line", "value")), checkpoint, trigger)
+
+
+def reading_archive_stream(feed: DataFrame, folders: HourlyFolders, checkpoint: str, trigger: dict | None = None):
+    """Every reading line, unchanged, into hourly folders of arrival time."""
+    return merge_stream(feed, lambda batch, number: folders.append(
+        number, batch.withColumn("bucket", hour_bucket(F.col("arrived_at")))), checkpoint, trigger)
 
 
 def shipped_orders_stream(feed: DataFrame, output_path: str, checkpoint: str,
