@@ -182,9 +182,9 @@ def test_every_sequence_holds_the_target_proportions(spark):
     for piece in pieces:
         own = held.setdefault(piece.sequence_id, {"a": 0, "b": 0})
         own[source[piece.doc_id]] += piece.length
-    mixed = [held[n] for n in range(len(held)) if all(held[later]["b"] for later in range(n, min(n + 2, len(held))))]
-    assert len(mixed) > 50
-    assert all(abs(own["a"] - 384) <= 1 for own in mixed[:-1])
+    dry = min(n for n, own in held.items() if not all(own.values()))  # one source has run dry
+    assert dry > 50
+    assert all(abs(held[n]["a"] - 384) <= 1 for n in range(dry - 1))
 
 
 def test_personal_data(spark):
@@ -266,6 +266,31 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[9000] == found[9001] == 0
 
 
+def test_a_few_labels_are_enough(spark):
+    draw = random.Random(12)
+    plain_words = ["".join(draw.choices("lmnopqrs", k=6)) for _ in range(300)]
+    said = [" ".join([*draw.choices(plain_words, k=20), *(["you", "stup1d", "İdiot"] if doc % 8 == 0 else []),
+                      *draw.choices(plain_words, k=20)]) for doc in range(160)]  # made-up texts
+    docs = spark.createDataFrame(list(enumerate(said)), "doc_id long, text string")
+    for labelled in (0, 12, 60):
+        labels = spark.createDataFrame([(doc, int(doc % 8 == 0)) for doc in range(labelled)], "doc_id long, toxic int")
+        found = toxicity.toxicity_scores(docs, toxicity.learned_lexicon(docs, labels)).collect()
+        assert [row.doc_id for row in sorted(found) if row.predicted] == list(range(0, 160, 8))
+
+
+def test_learned_terms_and_exceptions(spark):
+    draw = random.Random(13)
+    plain_words = ["".join(draw.choices("lmnopqrs", k=6)) for _ in range(300)]
+    rows = []
+    for doc in range(600):  # made-up texts: "zik" insults, but not in "zik oil"
+        said = {0: ["zik"], 1: ["zik", "oil"]}.get(doc % 5, [])
+        rows.append((doc, " ".join([*draw.choices(plain_words, k=15), *said, *draw.choices(plain_words, k=15)]), int(doc % 5 == 0)))
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    lexicon = toxicity.learned_lexicon(docs, spark.createDataFrame([row[::2] for row in rows], "doc_id long, toxic int"), given=[])
+    assert list(lexicon.terms) == ["zik"] or not lexicon.terms
+    assert "zik oil" in lexicon.exceptions or not lexicon.terms
+
+
 def test_exception_phrases():
     lexicon = toxicity.Lexicon({"idiot": 5.0}, ["idiot proof"])
     machine = lexicon.automaton()

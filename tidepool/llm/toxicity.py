@@ -6,7 +6,9 @@ automaton then finds the lexicon's terms at word starts and the exception
 phrases that excuse them.  The weights found, divided by the text's length,
 go through a logistic curve to a score between 0 and 1.
 
-A lexicon can be given or learned from labelled texts.
+A lexicon can be given or learned from labelled texts.  Learning starts from a
+given one, so a few labels are enough to set the curve, and adds the terms that
+tell toxic texts from clean ones by more than chance.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -27,9 +30,20 @@ from tidepool.llm.wordhash import portions
 
 # Labelled texts that a lexicon is learned from at most.
 TRAIN_ROWS = 30_000
-# How much a term must tell (its occurrences times its log odds) to be listed.
-EVIDENCE = 30.0
-SHORTEST, LONGEST = 4, 10
+# How many terms without meaning may be expected among those learned.
+ACCIDENTS = 1.0
+SHORTEST, LONGEST = 3, 10
+
+# Common insults in English, German, French and Spanish, as starts of folded words.
+INSULTS = """
+asshole bastard bitch clown coward disgusting dumbass filthy freak garbage idiot imbecil jerk loser lowlife
+moron pathetic pervert scum slut stupid trash vermin whore worthless
+abschaum arschloch drecksau dummkopf hurensohn missgeburt schlampe schweinehund versager widerlich
+abruti batard connard connasse cretin degueulasse ordure putain salaud salope
+asqueroso basura cabron estupid gilipollas mierda pendejo
+""".split()
+GIVEN_WEIGHT = 4.0  # log odds of a given term
+_GIVEN_TEXTS = 5  # how many labelled texts the given weight counts for
 
 # Letters of other scripts that look like Latin ones, and what they look like.
 LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁɡһαβεικνορτυχı", "abeijkmhopcstyxdghabeiknoptuxi", strict=True))
@@ -98,7 +112,7 @@ def _counted(texts: DataFrame, count) -> dict[str, tuple[int, int]]:
         for batch in portions(batches, 5000):
             totals = Counter()
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                totals.update((term, toxic) for term in count(set(folded(text.as_py(), folding).split())))
+                totals.update((term, toxic) for term in count(folded(text.as_py(), folding).split()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([term for term, _ in totals], pa.string()),
                  pa.array([n * (1 - toxic) for (_, toxic), n in totals.items()], pa.int64()),
@@ -113,16 +127,27 @@ def _weight(clean: int, toxic: int, of_clean: int, of_toxic: int) -> float:
     return math.log((toxic + 0.5) / (of_toxic + 1)) - math.log((clean + 0.5) / (of_clean + 1))
 
 
+def _surprise(clean: int, toxic: int, share: float) -> float:
+    """How unlikely a term's toxic share is by chance: a bound on the log of one over that probability."""
+    own = toxic / (clean + toxic)
+    if own <= share:
+        return 0.0
+    return (clean + toxic) * (own * math.log(own / share) + (1 - own) * math.log(max(1 - own, 1e-300) / (1 - share)))
+
+
 def learned_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text", label_column: str = "toxic",
-                    train_rows: int = TRAIN_ROWS) -> Lexicon:
+                    train_rows: int = TRAIN_ROWS, given: Iterable[str] = INSULTS) -> Lexicon:
     """Learn a lexicon from labelled documents (label 1: toxic, 0: clean).
 
     At most ``train_rows`` labelled documents are used, chosen by a hash of
     their id.  Three quarters of them give terms and exceptions, the others
-    the curve.  Other labels and documents without a label are ignored;
-    without documents of both labels nothing is learned and all scores are
-    low.
+    the curve.  Other labels and documents without a label are ignored.
+    ``given`` terms are listed from the start, and labels change their
+    weights; without documents of both labels they are all there is.
+
+    Exceptions are words that begin like a term, and pairs of words with one
+    in them, that clean documents have as often as toxic ones.
     """
     chosen = (labels.select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_toxic"))
               .where("_id is not null and _toxic in (0, 1)").dropDuplicates(["_id"])
@@ -133,37 +158,52 @@ def learned_lexicon(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
                       (F.pmod(F.xxhash64("_id", F.lit("curve")), F.lit(4)) == 0).alias("curve"))
               .withColumn("_content", F.xxhash64("text")).dropDuplicates(["_content"]).drop("_content").persist())
     try:
-        return _fit(sample)
+        return _fit(sample, sorted(set(given)))
     finally:
         sample.unpersist()
 
 
-def _fit(sample: DataFrame) -> Lexicon:
+def _starts(words: list[str]) -> set[str]:
+    return {word[:size] for word in set(words) for size in range(SHORTEST, min(LONGEST, len(word)) + 1)}
+
+
+def _with_neighbours(words: list[str], heads: tuple[str, ...]) -> set[str]:
+    """The words that begin with one of ``heads``, alone and with the word on either side."""
+    found = set()
+    for place, word in enumerate(words):
+        if word.startswith(heads):
+            found.update((word, " ".join(words[max(0, place - 1):place + 1]), " ".join(words[place:place + 2])))
+    return found
+
+
+def _fit(sample: DataFrame, given: list[str]) -> Lexicon:
     sizes = {(row.curve, row.toxic): row["count"] for row in sample.groupBy("curve", "toxic").count().collect()}
     clean, toxic = sizes.get((False, 0), 0), sizes.get((False, 1), 0)
     if not clean or not toxic:
-        return Lexicon({})
-    base = sample.where("not curve")
-
-    def starts(words):
-        return {word[:size] for word in words for size in range(SHORTEST, min(LONGEST, len(word)) + 1)}
+        return Lexicon(dict.fromkeys(given, GIVEN_WEIGHT))
+    base, share = sample.where("not curve"), toxic / (clean + toxic)
 
-    # A term must tell enough even if no clean document had it.
-    common = {row.term for row in _counted(base.where("toxic = 1"), starts).where(F.col("toxic") >= 3).collect()
-              if row.toxic * _weight(0, row.toxic, clean, toxic) >= EVIDENCE}
+    # A term must be surprising even if no clean document had it.
+    in_toxic = _counted(base.where("toxic = 1"), _starts).select("term", "toxic").collect()
+    needed = math.log(max(1, len(in_toxic)) / ACCIDENTS)
+    common = {row.term for row in in_toxic if _surprise(0, row.toxic, share) >= needed} | set(given)
     listed = base.sparkSession.sparkContext.broadcast(common)
-    weighed = {row.term: (row.toxic, _weight(row.clean, row.toxic, clean, toxic))
-               for row in _counted(base, lambda words: starts(words) & listed.value).collect()}
+    counts = {row.term: (row.clean, row.toxic)
+              for row in _counted(base, lambda words: _starts(words) & listed.value).collect()}
     terms: dict[str, float] = {}
-    for term in sorted(weighed, key=lambda t: (-weighed[t][0] * weighed[t][1], -len(t), t)):
-        often, weight = weighed[term]
-        if often * weight >= EVIDENCE and weight >= 1.5 and not any(
+    for term in given:
+        often = sum(counts.get(term, (0, 0)))
+        own = _weight(*counts[term], clean, toxic) if often else 0.0
+        terms[term] = (GIVEN_WEIGHT * _GIVEN_TEXTS + own * often) / (_GIVEN_TEXTS + often)
+    weights = {term: _weight(*found, clean, toxic) for term, found in counts.items()}
+    for term in sorted(counts, key=lambda t: (-counts[t][1] * weights[t], -len(t), t)):
+        if weights[term] >= 1.5 and _surprise(*counts[term], share) >= needed and not any(
                 term.startswith(other) or other.startswith(term) for other in terms):
-            terms[term] = weight
+            terms[term] = weights[term]
+    terms = {term: weight for term, weight in terms.items() if weight > 0}
     heads = tuple(terms)
-    # Words that start like a term but are as usual in clean documents excuse it.
-    words = _counted(base, lambda words: {word for word in words if word.startswith(heads)})
-    exceptions = sorted(row.term for row in words.where("clean >= 3").collect()
+    phrases = _counted(base, lambda words: _with_neighbours(words, heads))
+    exceptions = sorted(row.term for row in phrases.where("clean >= 3").collect()
                         if _weight(row.clean, row.toxic, clean, toxic) <= 0.5) if heads else []
     lexicon = Lexicon(terms, exceptions)
     rows = [(row.strength, row.carried) for row in
