@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
@@ -58,6 +60,35 @@ def test_near_duplicates(docs, rows):
     assert sorted(map(tuple, found)) == sorted(plain.near_duplicates(pairs(rows)))
 
 
+def test_texts_that_share_a_sentence(spark):
+    draw = random.Random(14)
+    shared = [f"s{n}" for n in range(20)]
+    rows = []
+    for doc in range(3000):  # made-up texts: some words of their own before, after or inside a shared sentence
+        own, place = [f"w{draw.randrange(10 ** 6)}" for _ in range(draw.randint(0, 5))], draw.choice([0, 10, 20])
+        rows.append((doc, " ".join([*shared[:place], *own, *shared[place:]])))
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).drop("document").collect()
+    assert sorted(map(tuple, found)) == sorted(plain.near_duplicates(rows))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_links_connect_what_the_full_product_connects(percent):
+    draw = random.Random(percent)
+    sets = [np.array(sorted(draw.sample(range(draw.choice([12, 40])), draw.randint(1, 11)))) for _ in range(300)]
+
+    def groups(links):
+        head = list(range(len(sets)))
+        for one, other in links:
+            old, new = head[one], head[other]
+            head = [new if own == old else own for own in head]
+        return {frozenset(n for n, own in enumerate(head) if own == group) for group in head}
+
+    every = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+    links = jaccard.spanning_links(sets, percent)
+    assert groups(links) == groups(every) and len(links) == len(sets) - len(groups(every))
+
+
 def test_one_row_of_each_group_stays(docs, rows):
     kept = jaccard.without_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -135,6 +166,18 @@ def test_archives_round_trip(spark):
         assert found[page].record_type == "revisit" or bytes(found[page].payload) == payload
 
 
+def test_archived_records_have_the_headers_that_the_format_asks_for(spark):
+    path = new_folder(spark, "archives")
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "a"), (3, "u", "b" * 900)], "page_id long, url string, html string")
+    warc.write_archives(pages, path, segment_bytes=300, date=dt.datetime(2026, 3, 2, 5))
+    records = "\r\n".join(row.value for row in spark.read.option("lineSep", "\r\n").text(path).collect()).split("WARC/1.1\r\n")[1:]
+    assert len(records) > 4
+    for record in records:
+        for header in ("WARC-Record-ID: <", "WARC-Date: 2026-03-02T05:00:00Z", "WARC-Type: ", "Content-Length: "):
+            assert header in record
+        assert ("WARC-Profile: http" in record) == ("WARC-Type: revisit" in record)
+
+
 def test_damaged_framing_is_an_error():
     assert warc.unchunked(warc.chunked(b"x" * 10_000, 99)) == b"x" * 10_000
     with pytest.raises(ValueError):

@@ -7,11 +7,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.session import shared_dir
+from tidepool.sinks.storage import Storage
+
+
+_made: list[str] = []
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the session's shared folder."""
-    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _made.append(f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}")
+    return _made[-1]
+
+
+def remove_intermediate(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process has written.
+
+    Results are computed from them, so save what is still needed first.
+    """
+    while _made:
+        Storage(spark, _made.pop()).delete("")
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

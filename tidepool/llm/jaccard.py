@@ -16,9 +16,9 @@ sizes keep the rest away:
 * a family larger than a block is cut into blocks, and each pair of blocks is
   multiplied on its own.
 
-In a block, overlap counts accumulate per row against all rows that are not
-linked yet, and only a spanning tree of the links leaves the task, never all
-pairs.
+In a block, overlap counts accumulate per row against those rows, not linked
+yet, that share one of its rarest columns.  Only a spanning tree of the links
+leaves the task, never all pairs.
 """
 
 from __future__ import annotations
@@ -114,43 +114,61 @@ def _totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return total[edges[1:]] - total[edges[:-1]]
 
 
+def _slices(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of several slices, one after another."""
+    return np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (by position) that connect whatever the full product connects.
 
-    Rows are taken breadth first: the overlap counts of one row with all rows
-    not yet reached are accumulated in one pass over their columns.
+    Columns are numbered from rare to frequent.  Linked rows share one of
+    the first few columns of both, so lists of the rows that begin with a
+    column give the partners worth counting, and a column that all rows
+    have gives none.  Rows are taken breadth first, and those already reached
+    leave the lists when they have been met in vain often enough.
     """
-    columns = np.unique(np.concatenate(sets), return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
-    marks = np.zeros(columns.max() + 1, np.int64)
+    begins = np.cumsum(sizes) - sizes
+    _, columns, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.empty(len(often), np.int64)
+    number[np.argsort(often, kind="stable")] = np.arange(len(often))
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((number[columns], rows))
+    columns = number[columns][order]
+    first = sizes - -(-percent * sizes // 100) + 1  # how many columns a link must begin with
+    leading = np.arange(len(columns)) - begins[rows] < first[rows]
+
+    def listed() -> tuple[np.ndarray, np.ndarray]:
+        """Rows not yet reached by leading column, and where each column's list begins."""
+        kept = leading & ~reached[rows]
+        by_column = np.argsort(columns[kept], kind="stable")
+        return rows[kept][by_column], np.searchsorted(columns[kept][by_column], np.arange(len(often) + 1))
+
+    reached, marks = np.zeros(len(sets), bool), np.zeros(len(often), np.int64)
+    holders, lists = listed()
     links: list[tuple[int, int]] = []
-    queue: list[int] = []
-    reached = np.zeros(len(sets), bool)
-    waiting = len(sets)
-    # the rows still compared, their columns one after another, and where each begins
-    left, table, begins = np.arange(len(sets)), columns, ends - sizes
-    while waiting:
-        if not queue:
-            queue.append(int(left[~reached[left]][0]))
-            reached[queue[0]] = True
-            waiting -= 1
-            continue
-        if 2 * waiting <= len(left):
-            left = left[~reached[left]]
-            table = np.concatenate([columns[ends[i] - sizes[i]:ends[i]] for i in left])
-            begins = np.cumsum(sizes[left]) - sizes[left]
-        row = queue.pop()
-        own = columns[ends[row] - sizes[row]:ends[row]]
-        marks[own] = 1
-        overlap = np.add.reduceat(marks[table], begins)
-        marks[own] = 0
-        linked = 100 * overlap >= percent * (sizes[row] + sizes[left] - overlap)
-        near = left[linked & ~reached[left]].tolist()
-        reached[near] = True
-        waiting -= len(near)
-        links.extend((row, other) for other in near)
-        queue.extend(near)
+    wasted = 0
+    for start in range(len(sets)):
+        queue = [] if reached[start] else [start]
+        reached[start] = True
+        while queue:
+            row = queue.pop()
+            own = columns[begins[row]:begins[row] + sizes[row]]
+            low = lists[own[:first[row]]]
+            met = holders[_slices(low, lists[own[:first[row]] + 1] - low)]
+            new = np.unique(met[~reached[met]])
+            wasted += len(met) - len(new)
+            if len(new):
+                marks[own] = 1
+                overlap = np.add.reduceat(marks[columns[_slices(begins[new], sizes[new])]], np.cumsum(sizes[new]) - sizes[new])
+                marks[own] = 0
+                near = new[100 * overlap >= percent * (sizes[row] + sizes[new] - overlap)].tolist()
+                reached[near] = True
+                links.extend((row, other) for other in near)
+                queue.extend(near)
+            if wasted > len(columns):
+                (holders, lists), wasted = listed(), 0
     return links
 
 
@@ -177,16 +195,23 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     # Columns that only this row has come first in the order from rare to
     # frequent.  A row may miss at most n - least of its columns in a partner, so
     # linked rows share one of the first n - least + 1; what follows the columns
-    # of its own among those is posted.
+    # of its own among those is posted.  The smaller row of a pair may miss fewer
+    # columns, so the first one they share is even among its first n - close + 1.
     least = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
+    close = F.ceil(F.col("n_shingles") * 2 * percent / (100 + percent)).cast("int")
     posted = (entries.join(often, "shingle").groupBy("row", "n_shingles")
               .agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("found"))
               .where(F.size("found") >= least)
-              .select("row", F.explode(F.slice("found", F.lit(1), F.size("found") - least + 1)).alias("entry"))
-              .select("row", F.col("entry.shingle").alias("shingle")))
+              .select("row", "n_shingles", (F.size("found") - close).alias("early"),
+                      F.posexplode(F.slice("found", F.lit(1), F.size("found") - least + 1)).alias("place", "entry"))
+              .select("row", "n_shingles", F.col("entry.shingle").alias("shingle"),
+                      (F.col("place") <= F.col("early")).alias("early")))
     posted = written(posted, "shingle-columns")
-    meeting = posted.groupBy("shingle").agg(F.min("row").alias("least"))
-    families = components(posted.join(meeting, "shingle").select("row", "least"))
+    # a column brings rows together only if it is an early one of a row no larger than they are
+    meeting = (posted.where("early").groupBy("shingle").agg(F.min(F.struct("n_shingles", "row")).alias("smallest"))
+               .select("shingle", F.col("smallest.n_shingles").alias("least_size"), F.col("smallest.row").alias("least")))
+    posted = posted.join(meeting, "shingle").where("n_shingles >= least_size")
+    families = components(posted.select("row", "least"))
     families = families.unionAll(families.select(F.col("component").alias("node"), "component").distinct())
 
     links = _block_links(matrix.join(families, matrix["row"] == families["node"])

@@ -13,6 +13,7 @@ length is verified, and the chunked framing is decoded.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 
@@ -26,6 +27,7 @@ CHUNK_BYTES = 4_096
 # With the segment size, this bounds an archive file (about 64 MB).
 RECORDS_PER_FILE = 4_000
 _END = "\r\n\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
          b"Transfer-Encoding: chunked\r\n\r\n")
 
@@ -57,27 +59,28 @@ def unchunked(body: bytes) -> bytes:
         place += 2
 
 
-def _record(kind: str, name: str, block: bytes, **headers) -> bytes:
-    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>"]
+def _record(kind: str, name: str, block: bytes, date: str, **headers) -> bytes:
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     lines += [f"{key.replace('_', '-')}: {value}" for key, value in headers.items() if value is not None]
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
 def _records(page: int | None, url: str | None, payload: bytes, holder: int | None,
-             mark: str, segment_bytes: int) -> list[bytes]:
+             mark: str, segment_bytes: int, date: str) -> list[bytes]:
     """The records of one page; ``mark`` tells repeated rows of a page apart."""
     name = f"urn:page:{'' if page is None else page}:{mark}"
-    about = {"WARC_Target_URI": None if url is None else "".join(url.split()),
+    about = {"date": date, "WARC_Target_URI": None if url is None else "".join(url.split()),
              "WARC_Payload_Digest": f"sha1:{payload_digest(payload)}"}
     if holder is not None and page != holder:
-        return [_record("revisit", name, b"", WARC_Refers_To=f"<urn:page:{holder}>", **about)]
+        return [_record("revisit", name, b"", WARC_Profile=_SAME_PAYLOAD,
+                        WARC_Refers_To=f"<urn:page:{holder}>", **about)]
     block = _HTTP + chunked(payload)
     if len(block) <= segment_bytes:
         return [_record("response", name, block, **about)]
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     out = [_record("response", name, parts[0], WARC_Segment_Number=1, **about)]
     for number, part in enumerate(parts[1:], 2):
-        out.append(_record("continuation", f"{name}:{number}", part, WARC_Segment_Number=number,
+        out.append(_record("continuation", f"{name}:{number}", part, date, WARC_Segment_Number=number,
                            WARC_Segment_Origin_ID=f"<{name}>",
                            WARC_Segment_Total_Length=len(block) if number == len(parts) else None))
     return out
@@ -85,9 +88,11 @@ def _records(page: int | None, url: str | None, payload: bytes, holder: int | No
 
 def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url",
                    html_column: str = "html", segment_bytes: int = SEGMENT_BYTES,
-                   records_per_file: int = RECORDS_PER_FILE) -> None:
+                   records_per_file: int = RECORDS_PER_FILE, date: dt.datetime | None = None) -> None:
     """Write a record per page to gzip-compressed archive files in ``path``.
 
+    ``date`` (in UTC) is when the pages were fetched, now if it isn't given.
+
     Of pages with equal payloads the one with the largest id is a response
     and the others revisit it; rows that repeat that id are responses too.  A
     null page text is an empty payload.  A page without an id revisits an
@@ -99,6 +104,8 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     holders = (hashed.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
                .where("copies > 1").select("digest", "holder"))
 
+    fetched = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches):
         part, row = TaskContext.get().partitionId(), 0
         for whole in batches:
@@ -107,7 +114,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
                 for page, url, payload, holder in zip(*(column.to_pylist() for column in
                                                         whole.slice(first, 500).columns)):
                     row += 1
-                    out += _records(page, url, payload, holder, f"{part}-{row}", segment_bytes)
+                    out += _records(page, url, payload, holder, f"{part}-{row}", segment_bytes, fetched)
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
     (hashed.join(holders, "digest", "left").select("page_id", "url", "payload", "holder")
