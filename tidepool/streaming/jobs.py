@@ -13,6 +13,9 @@ Windowed aggregates are described by the functions that return a
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sinks.files import console
 from tidepool.sinks.hourly import HourlyFolders
 from tidepool.sinks.keyed import KeyedTable, merge_stream
-from tidepool.sources.kafka import RECORD_ID
+from tidepool.streaming.offsets import take_once
 from tidepool.streaming.state import run_with_state
 from tidepool.streaming.windows import Windowed
 
@@ -36,6 +39,11 @@ def _trigger(trigger: dict | None) -> dict:
     return trigger or {"availableNow": True}
 
 
+def _once(state_root: str) -> Callable[[DataFrame, int], DataFrame]:
+    """Leave redelivered records out of a micro-batch."""
+    return lambda batch, number: take_once(batch, number, os.path.join(state_root, "offsets"))
+
+
 def avg_profit_per_month_stream(feed: DataFrame, output_root: str, state_root: str,
                                 checkpoint: str, trigger: dict | None = None,
                                 as_text: bool = False):
@@ -86,10 +94,7 @@ def profit_every_n_stream(feed: DataFrame, output_root: str, state_root: str,
 
 def word_count_running_stream(records: DataFrame, output_root: str, state_root: str,
                               checkpoint: str, trigger: dict | None = None):
-    """Running word counts per occurrence; redelivered records are dropped by
-    Spark's streaming de-duplication before the batch step."""
-    deduped = records.dropDuplicates(RECORD_ID)
-
+    """Running word counts per occurrence; redelivered records count once."""
     def step(batch: DataFrame, carry: DataFrame | None):
         result = chat.word_count_running_from(batch, carry)
 
@@ -99,15 +104,13 @@ def word_count_running_stream(records: DataFrame, output_root: str, state_root:
                 totals = totals.unionByName(carry.select("word", "n"))
             return totals.groupBy("word").agg(F.max("n").alias("n"))
         return result, state
-    return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
+    return run_with_state(records, step, output_root, state_root, checkpoint, trigger, prepare=_once(state_root))
 
 
 def every_nth_operation_stream(records: DataFrame, output_root: str, state_root: str,
                                checkpoint: str, every: int = 5, trigger: dict | None = None):
     """Every ``every``-th valid operation over the whole topic, the count
     carried across micro-batches (state is one number)."""
-    deduped = records.dropDuplicates(RECORD_ID)
-
     def step(batch: DataFrame, carry: DataFrame | None):
         from tidepool.operators.ordered import arrival_index, order_splits
         from tidepool.sources.kafka import ARRIVAL_ORDER
@@ -119,38 +122,27 @@ def every_nth_operation_stream(records: DataFrame, output_root: str, state_root:
                   .select("position", *operations.OPERATION_FIELDS))
         state = valid.agg((F.count(F.lit(1)) + F.lit(before)).alias("seen"))
         return result, state
-    return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
+    return run_with_state(records, step, output_root, state_root, checkpoint, trigger, prepare=_once(state_root))
 
 
 def operations_to_parquet_stream(records: DataFrame, output_path: str, quarantine_path: str,
-                                 checkpoint_root: str, trigger: dict | None = None,
-                                 dedup_horizon: str | None = None):
+                                 checkpoint_root: str, trigger: dict | None = None):
     """Valid operation records into a Parquet folder, rejects (with reason)
-    into a quarantine folder.
-
-    The file sink writes a log of committed files next to the data; Spark
-    readers list files through it, so a crashed micro-batch is never seen
-    and a rerun does not duplicate it.  Redelivered copies are dropped with
-    streaming de-duplication; ``dedup_horizon`` bounds that state by record
-    time (copies arriving later than the horizon would pass again).
-    """
-    if dedup_horizon:
-        deduped = (records.withWatermark("timestamp", dedup_horizon)
-                   .dropDuplicatesWithinWatermark(RECORD_ID))
-    else:
-        deduped = records.dropDuplicates(RECORD_ID)
-    decoded = operations.decode_operations(deduped)
-    good = (decoded.filter(F.col("reason").isNull())
-            .select("partition", "offset", *operations.OPERATION_FIELDS))
-    bad = decoded.filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "value", "reason")
-    q_good = (good.writeStream.format("parquet").option("path", output_path)
-              .option("checkpointLocation", f"{checkpoint_root}/valid")
-              .trigger(**_trigger(trigger)).start())
-    q_bad = (bad.writeStream.format("parquet").option("path", quarantine_path)
-             .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-             .trigger(**_trigger(trigger)).start())
-    return q_good, q_bad
+    into a quarantine folder, each record once however late a copy comes.
+
+    A micro-batch's files appear when all of them are written; one that runs
+    again replaces its own files, so nothing is lost or repeated."""
+    def start(name: str, path: str, pick):
+        def step(batch: DataFrame, carry: DataFrame | None):
+            return pick(operations.decode_operations(batch)), batch.sparkSession.range(0)
+        root = f"{checkpoint_root}/{name}"
+        return run_with_state(records, step, path, f"{root}/state", f"{root}/progress", trigger,
+                              prepare=_once(f"{root}/state"))
+
+    return (start("valid", output_path, lambda decoded: decoded.filter(F.col("reason").isNull()).select(
+                "partition", "offset", *operations.OPERATION_FIELDS)),
+            start("quarantine", quarantine_path, lambda decoded: decoded.filter(F.col("reason").isNotNull()).select(
+                "topic", "partition", "offset", "timestamp", "value", "reason")))
 
 
 def english_tweets_hourly_stream(stream: DataFrame, folders: HourlyFolders, checkpoint: str,
@@ -192,16 +184,15 @@ def windowed_word_count_stream(records: DataFrame, table: KeyedTable, checkpoint
         counts = new if stored is None else new.unionByName(stored)
         return counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
 
-    return merge_stream(records.dropDuplicates(RECORD_ID), lambda batch, number: table.merge(
-        number, chat.windowed_word_count_from(batch, size), added), checkpoint, trigger)
+    once = _once(f"{table.storage.root}/offsets")
+    return merge_stream(records, lambda batch, number: table.merge(
+        number, chat.windowed_word_count_from(once(batch, number), size), added), checkpoint, trigger)
 
 
 def name_line_count_stream(records: DataFrame, output_root: str, state_root: str,
                            checkpoint: str, prefix: str = "N", trigger: dict | None = None):
     """Running count of each whole message starting with ``prefix``; counts
     carry on across micro-batches (state is one count per distinct line)."""
-    deduped = records.dropDuplicates(RECORD_ID)
-
     def step(batch: DataFrame, carry: DataFrame | None):
         result = chat.name_line_count_from(batch, prefix, carry)
 
@@ -211,7 +202,7 @@ def name_line_count_stream(records: DataFrame, output_root: str, state_root: str
                 totals = totals.unionByName(carry.select("line", "n"))
             return totals.groupBy("line").agg(F.max("n").alias("n"))
         return result, state
-    return run_with_state(deduped, step, output_root, state_root, checkpoint, trigger)
+    return run_with_state(records, step, output_root, state_root, checkpoint, trigger, prepare=_once(state_root))
 
 
 def _latest_state(step_latest, key: str, order: str):

@@ -77,6 +77,13 @@ def newest_state(spark: SparkSession, state_root: str) -> tuple[int, DataFrame]
     return batch, state
 
 
+def write_state(state: DataFrame, state_root: str, batch_id: int) -> None:
+    """Keep the state that a micro-batch leaves, beside the one it began with.
+    It is small, and writing it cuts its lineage."""
+    (state.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").parquet(_slot(state_root, batch_id)))
+
+
 def write_batch(result: DataFrame, output_root: str, batch_id: int, output_format: str = "parquet") -> str:
     """Write the result of one micro-batch to its folder, in place of an earlier try."""
     folder = os.path.join(output_root, f"batch={batch_id}")
@@ -86,8 +93,9 @@ def write_batch(result: DataFrame, output_root: str, batch_id: int, output_forma
 
 def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root: str,
                    checkpoint: str, trigger: dict | None = None, query_name: str | None = None,
-                   output_format: str = "parquet"):
-    """Start a streaming query applying ``step`` to every micro-batch.
+                   output_format: str = "parquet",
+                   prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch):
+    """Start a streaming query applying ``step`` to every micro-batch, after ``prepare``.
 
     Results land in ``output_root/batch=<id>`` (Parquet, or text when the
     result is one string column and ``output_format="text"``); read the
@@ -97,14 +105,12 @@ def run_with_state(stream: DataFrame, step: Step, output_root: str, state_root:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         carry = state_before(spark, state_root, batch_id)
-        result, new_state = step(batch, carry)
+        result, new_state = step(prepare(batch, batch_id), carry)
         written = write_batch(result, output_root, batch_id, output_format)
         if callable(new_state):
             new_state = new_state(spark.read.format(output_format).schema(result.schema)
                                   .load(written))
-        # The new state is small (one row per key); writing it cuts its lineage.
-        (new_state.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(_slot(state_root, batch_id)))
+        write_state(new_state, state_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:
