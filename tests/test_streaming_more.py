@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.plans import chat, operations, orders, sales
 from tidepool.sinks.hourly import HourlyFolders
+from tidepool.sinks.keyed import KeyedTable
 from tidepool.sources.tables import read_folder_stream, read_table
 from tidepool.streaming import jobs
 from tests.reference import normalized
@@ -22,29 +23,22 @@ def run_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def _latest_batch(spark, root):
-    table = spark.read.parquet(root)
-    last = table.agg(F.max("batch")).first()[0]
-    return table.filter(F.col("batch") == last).drop("batch")
-
-
 def test_order_upsert_in_batches_equals_one_run(spark, small_dir, run_dir):
     table = read_table(spark, small_dir, "pizza_orders")
-    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    stored = KeyedTable(spark, os.path.join(run_dir, "table"), "order_id", parts=4)
     _run_twice(spark, table, table.schema,
-               lambda s: [jobs.order_status_upsert_stream(s, out, state, ck)], run_dir)
-    assert normalized(map(tuple, _latest_batch(spark, out).collect())) == normalized(
-        map(tuple, orders.order_status_from(table).collect()))
+               lambda s: [jobs.order_status_upsert_stream(s, stored, os.path.join(run_dir, "ck"))], run_dir)
+    want = orders.order_status_from(table)
+    assert normalized(map(tuple, stored.read().select(*want.columns).collect())) == normalized(map(tuple, want.collect()))
 
 
 def test_latest_operation_upsert(spark, small_dir, run_dir):
     table = read_table(spark, small_dir, "op_records")
-    out, state, ck = (os.path.join(run_dir, d) for d in ("out", "state", "ck"))
+    stored = KeyedTable(spark, os.path.join(run_dir, "table"), "table_name", parts=4)
     _run_twice(spark, table, table.schema,
-               lambda s: [jobs.latest_operation_per_table_stream(s, out, state, ck)], run_dir)
-    current = jobs.current_operations(_latest_batch(spark, out))
-    assert normalized(map(tuple, current.collect())) == normalized(
-        map(tuple, operations.latest_per_table_from(table).collect()))
+               lambda s: [jobs.latest_operation_per_table_stream(s, stored, os.path.join(run_dir, "ck"))], run_dir)
+    want = operations.latest_per_table_from(table)
+    assert normalized(map(tuple, stored.read().select(*want.columns).collect())) == normalized(map(tuple, want.collect()))
 
 
 def test_name_line_count_stream(spark, small_dir, run_dir):

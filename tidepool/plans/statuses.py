@@ -20,7 +20,7 @@ STATUS_FIELDS = ["seq", "created_at", "text", "lang", "user_id", "screen_name",
 PROFILE = ["screen_name", "name", "user_lang"]
 
 
-def _typed(stream: DataFrame) -> DataFrame:
+def typed_statuses(stream: DataFrame) -> DataFrame:
     """Statuses and delete notices with typed fields; ``deleted`` tells them apart.
 
     Other payloads are left out.  A field that is missing, null or of
@@ -63,7 +63,7 @@ def live(statuses: DataFrame) -> DataFrame:
 
 def current_statuses_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None):
     """Keep ``table`` (by ``status_id``) up to date with the feed."""
-    return merge_stream(stream, lambda batch, number: table.merge(number, _typed(batch), merged_statuses),
+    return merge_stream(stream, lambda batch, number: table.merge(number, typed_statuses(batch), merged_statuses),
                         checkpoint, trigger)
 
 
@@ -109,28 +109,29 @@ def merged_profiles(statuses: DataFrame, stored: DataFrame | None = None) -> Dat
     return versions if stored is None else versions.unionByName(stored.where("valid_to is not null"))
 
 
-def author_profiles_stream(stream: DataFrame, profiles: KeyedTable, seen: KeyedTable, checkpoint: str,
-                           trigger: dict | None = None):
-    """Keep ``profiles`` (by ``user_id``) up to date with the feed.
+def take_in_profiles(batch: DataFrame, number: int, profiles: KeyedTable, seen: KeyedTable) -> None:
+    """Take in micro-batch ``number`` of the feed.
 
     ``seen`` (by ``status_id``) remembers the statuses that have counted,
     and in which batch, so that a status received again changes nothing.
     """
-    def take_in(batch: DataFrame, number: int) -> None:
-        first = (_typed(batch).where("not deleted").groupBy("status_id")
-                 .agg(F.min_by(F.struct("seq", "received_at", "user_id", *PROFILE), "seq").alias("first"))
-                 .select("status_id", "first.*").withColumn("batch", F.lit(number)))
+    first = (typed_statuses(batch).where("not deleted").groupBy("status_id")
+             .agg(F.min_by(F.struct("seq", "received_at", "user_id", *PROFILE), "seq").alias("first"))
+             .select("status_id", "first.*").withColumn("batch", F.lit(number)))
+
+    def remembered(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+        return new if stored is None else stored.unionByName(new.join(stored, "status_id", "left_anti"))
 
-        def remembered(new: DataFrame, stored: DataFrame | None) -> DataFrame:
-            return new if stored is None else stored.unionByName(new.join(stored, "status_id", "left_anti"))
+    seen.merge(number, first, remembered)
+    statuses = seen.rewritten(number)
+    new = first.limit(0) if statuses is None else statuses.where((F.col("batch") == number) & F.col("user_id").isNotNull())
+    profiles.merge(number, materialize(new), merged_profiles)
 
-        seen.merge(number, first, remembered)
-        statuses = seen.rewritten(number)
-        if statuses is not None:
-            new = materialize(statuses.where((F.col("batch") == number) & F.col("user_id").isNotNull()))
-            profiles.merge(number, new, merged_profiles)
 
-    return merge_stream(stream, take_in, checkpoint, trigger)
+def author_profiles_stream(stream: DataFrame, profiles: KeyedTable, seen: KeyedTable, checkpoint: str,
+                           trigger: dict | None = None):
+    """Keep ``profiles`` (by ``user_id``) up to date with the feed; see :func:`take_in_profiles`."""
+    return merge_stream(stream, lambda batch, number: take_in_profiles(batch, number, profiles, seen), checkpoint, trigger)
 
 
 def current_status_table(spark: SparkSession, base_dir: str) -> DataFrame:

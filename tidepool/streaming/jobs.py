@@ -205,58 +205,32 @@ def name_line_count_stream(records: DataFrame, output_root: str, state_root: str
     return run_with_state(records, step, output_root, state_root, checkpoint, trigger, prepare=_once(state_root))
 
 
-def _latest_state(step_latest, key: str, order: str):
-    """A step that merges each batch's latest rows into the current-state table.
+def latest_operation_per_table_stream(records: DataFrame, table: KeyedTable, checkpoint: str,
+                                      trigger: dict | None = None):
+    """Keep ``table`` (by ``table_name``) up to date with the latest valid
+    operation per table name.  A stored row gives way only to one that is
+    later by arrival order, so a copy that comes again changes nothing."""
+    def merged(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+        rows = new if stored is None else new.unionByName(stored)
+        last = F.max_by(F.struct(*[name for name in rows.columns if name != "table_name"]),
+                        F.struct("last_time", "partition", "offset"))
+        return rows.groupBy("table_name").agg(last.alias("_last")).select("table_name", "_last.*")
 
-    A stored row is replaced only by a row that is later by ``order``, so a
-    replayed or out-of-date batch never reverts a newer row."""
-    def step(batch: DataFrame, carry: DataFrame | None):
-        latest = step_latest(batch)
-        if carry is not None:
-            latest = latest.unionByName(carry)
-        merged = (latest.groupBy(key)
-                  .agg(F.max_by(F.struct(*[c for c in latest.columns if c != key]),
-                                F.col(order)).alias("_row"))
-                  .select(key, "_row.*"))
-        # the table as written is the next state
-        return merged, lambda written: written
-    return step
-
-
-def latest_operation_per_table_stream(records: DataFrame, output_root: str, state_root: str,
-                                      checkpoint: str, trigger: dict | None = None):
-    """Upsert the latest valid operation per table name, by arrival order.
-    The newest batch folder of ``output_root`` is the current table."""
-    def latest(batch: DataFrame) -> DataFrame:
-        return (operations.latest_per_table_from(batch)
-                .withColumn("_order", F.struct("last_time", "partition", "offset")))
-    step = _latest_state(latest, "table_name", "_order")
-    return run_with_state(records, step, output_root, state_root, checkpoint, trigger)
-
-
-def current_operations(table: DataFrame) -> DataFrame:
-    """The current-state table of ``latest_operation_per_table_stream`` (the
-    latest batch folder), without its ordering column."""
-    return table.drop("_order")
-
-
-def order_status_upsert_stream(feed: DataFrame, output_root: str, state_root: str,
-                               checkpoint: str, trigger: dict | None = None):
-    """Upsert the current status per order; update counts add up across
-    batches and a row older than the stored ``last_seq`` never wins."""
-    def step(batch: DataFrame, carry: DataFrame | None):
-        latest = orders.order_status_from(batch)
-        if carry is not None:
-            latest = latest.unionByName(carry)
-        merged = (latest.groupBy("order_id")
-                  .agg(F.max_by(F.struct("status", "place_time", "addr_lon", "addr_lat",
-                                         "pizza_type", "last_seq"), F.col("last_seq")).alias("_r"),
-                       F.sum("updates").alias("updates"))
-                  .select("order_id", "_r.status", "_r.place_time", "_r.addr_lon", "_r.addr_lat",
-                          "_r.pizza_type", "updates", "_r.last_seq"))
-        # the table as written is the next state
-        return merged, lambda written: written
-    return run_with_state(feed, step, output_root, state_root, checkpoint, trigger)
+    return merge_stream(records, lambda batch, number: table.merge(
+        number, operations.latest_per_table_from(batch), merged), checkpoint, trigger)
+
+
+def order_status_upsert_stream(feed: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None):
+    """Keep ``table`` (by ``order_id``) up to date with the current status per
+    order; update counts add up, and an older row never wins."""
+    def merged(new: DataFrame, stored: DataFrame | None) -> DataFrame:
+        rows = new if stored is None else new.unionByName(stored)
+        last = F.max_by(F.struct(*[name for name in rows.columns if name not in ("order_id", "updates")]), "last_seq")
+        return (rows.groupBy("order_id").agg(last.alias("_last"), F.sum("updates").alias("updates"))
+                .select("order_id", "_last.*", "updates").select(*rows.columns))
+
+    return merge_stream(feed, lambda batch, number: table.merge(number, orders.order_status_from(batch), merged),
+                        checkpoint, trigger)
 
 
 def reading_windows(size: str = "5 seconds", slide: str | None = None, delay: str = "0 seconds") -> Windowed:
