@@ -22,21 +22,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators.ordered import materialize
+
 
 def _summaries(df: DataFrame, column: str, k: int) -> DataFrame:
     item_type = df.schema[column].dataType
     schema = T.StructType([T.StructField(column, item_type), T.StructField("_c", T.LongType())])
 
     def summarize(batches):
-        counts = pd.Series(dtype="int64")
+        counts, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
+            rows += len(batch)
             seen = batch[column].value_counts()
             counts = counts.add(seen, fill_value=0).astype("int64")
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts - cut
                 counts = counts[counts > 0]
-        yield pd.DataFrame({column: counts.index.to_numpy(), "_c": counts.to_numpy(dtype="int64")})
+        # under a null item: how many rows the task has seen
+        yield pd.DataFrame({column: [*counts.index, None], "_c": [*counts.astype("int64"), rows]})
 
     return df.select(column).mapInPandas(summarize, schema)
 
@@ -49,10 +53,9 @@ def frequent_items(df: DataFrame, column: str, threshold: float, error: float,
         raise ValueError("need 0 < error <= threshold")
     k = math.ceil(1 / error)
     items = df.filter(F.col(column).isNotNull())
-    estimates = (_summaries(items, column, k).groupBy(column)
-                 .agg(F.sum("_c").alias(name)))
-    total = items.agg(F.count(F.lit(1)).alias("_total"))
+    estimates = materialize(_summaries(items, column, k).groupBy(column).agg(F.sum("_c").alias(name)))
     # one row: the total number of occurrences
-    return (estimates.crossJoin(F.broadcast(total))
+    total = estimates.filter(F.col(column).isNull()).select(F.col(name).alias("_total"))
+    return (estimates.filter(F.col(column).isNotNull()).crossJoin(F.broadcast(total))
             .filter(F.col(name) >= F.lit(threshold - error) * F.col("_total"))
             .select(column, name))
