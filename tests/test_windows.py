@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import feed
 from tidepool.operators.windows import duration_ms, on_time, sliding, sliding_aggregate
+from tidepool.plans.readings import feed_sliding_avg_from
 
 
 @pytest.mark.parametrize("size,slide", [(4000, 2000), (5000, 2000), (3000, 3000), (7000, 3000),
@@ -39,3 +42,13 @@ def test_duration_parsing():
     assert duration_ms("100 ms") == 100
     assert duration_ms("2 hours") == 7_200_000
     assert duration_ms(250) == 250
+
+
+def test_sliding_windows_stay_spread_over_tasks(spark):
+    minutes = range(-1500, 1500)
+    lines = feed(spark, [f"{60_000 * minute},1" for minute in minutes])
+    found = feed_sliding_avg_from(lines, "10 minutes", "1 minute").withColumn("task", F.spark_partition_id()).collect()
+    starts = {row.window_start: row.rows for row in found}
+    assert len(starts) == len(found) == len(minutes) + 9
+    assert sorted(starts.values())[:18] == sorted([*range(1, 10)] * 2) and sum(starts.values()) == 10 * len(minutes)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.lines import millis_to_timestamp
 from tidepool.operators.ordered import previous_max
+from tidepool.session import fine_width
 
 _UNITS_MS = {"ms": 1, "millisecond": 1, "second": 1000, "minute": 60_000,
              "hour": 3_600_000, "day": 86_400_000}
@@ -90,6 +91,8 @@ def _ceil_to(ms: Column, step_ms: int) -> Column:
     return F.try_add(floor_to(F.try_subtract(ms, F.lit(1)), step_ms), F.lit(step_ms))
 
 
+# How many times the windows of one pane a block of neighbouring windows holds.
+_BLOCK = 64
 _MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
@@ -102,7 +105,9 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
     ``size / slide`` before anything is aggregated.  Instead rows are first
     aggregated per pane of width ``gcd(size, slide)`` (every row of a pane
     lies in the same windows), and only the pane totals are spread over
-    their windows and merged.  ``aggs`` maps an output name to ``(kind,
+    their windows and merged.  The totals are shuffled by blocks of
+    neighbouring windows and spread afterwards, so a task holds the windows
+    of its own blocks only.  ``aggs`` maps an output name to ``(kind,
     column)`` with kind ``sum``, ``count``, ``min`` or ``max``.
 
     With ``watermark`` (a column of epoch ms, null for none), a row is left
@@ -136,9 +141,14 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
             partial.append({"sum": F.sum, "min": F.min, "max": F.max}[kind](col).alias(name))
     panes = (rows.filter(F.col("_skip") < F.col("_n"))
              .groupBy(*keys, "_pane", "_first", "_skip").agg(*partial))
-    starts = F.sequence(F.col("_first") + F.col("_skip") * F.lit(slide_ms),
-                        floor_to(F.col("_pane"), slide_ms), F.lit(slide_ms).cast("long"))
-    spread = panes.withColumn("window_start_ms", F.explode(starts))
-    merged = spread.groupBy(*keys, "window_start_ms").agg(
-        *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()])
+    block_ms = _BLOCK * max(size_ms, slide_ms)
+    low, high = F.col("_first") + F.col("_skip") * F.lit(slide_ms), floor_to(F.col("_pane"), slide_ms)
+    placed = (panes.withColumn("_low", low).withColumn("_high", high)
+              .withColumn("_block", F.explode(F.expr(f"sequence(_low div {block_ms}, _high div {block_ms})")))
+              .select(*keys, "_block", "_low", "_high", *aggs)
+              .repartition(fine_width(df.sparkSession), *keys, "_block"))
+    spread = (placed.withColumn("window_start_ms", F.explode(F.sequence("_low", "_high", F.lit(slide_ms).cast("long"))))
+              .where(F.expr(f"window_start_ms div {block_ms} = _block")))
+    merged = spread.groupBy(*keys, "_block", "window_start_ms").agg(
+        *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]).drop("_block")
     return merged.withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))

@@ -76,3 +76,11 @@ def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks a full shuffle is spread over on this cluster."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def fine_width(spark: SparkSession) -> int:
+    """Number of parts for rows that multiply after their shuffle.
+
+    Adaptive execution joins parts by their size in the shuffle, down to one
+    for each core; given as a number, the parts stay small."""
+    return max(shuffle_width(spark), 16 * spark.sparkContext.defaultParallelism)
