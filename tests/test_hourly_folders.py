@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,14 @@ def test_a_batch_that_runs_again_adds_nothing(spark, table):
     folders.append(0, lines)
     assert folders.read().count() == 80
     assert all(re.fullmatch(r"batch-0-part-.*\.txt", row.file) for row in folders.read().collect())
+
+
+def test_long_folder_names_cost_nothing_per_row(spark):
+    root = "/".join([tempfile.mkdtemp(prefix="run-", dir="/tmp"), *["x" * 240] * 6])
+    folders = HourlyFolders(spark, root)
+    for batch in range(2):
+        folders.append(batch, spark.range(500_000).withColumn("bucket", F.lit("1970-01-01--00")))
+    start = time.perf_counter()
+    assert folders.merge() == ["1970-01-01--00"]
+    assert [tuple(row) for row in folders.read().groupBy("bucket").count().collect()] == [("1970-01-01--00", 1_000_000)]
+    assert time.perf_counter() - start < 20

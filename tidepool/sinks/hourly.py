@@ -94,8 +94,8 @@ class HourlyFolders:
         paths = [f"{self.storage.root}/{hour}/{name}" for hour, names in groups for name in names]
         version = max(number for number, _ in known.values()) + 1
         merging = f"_incoming/merge={version}"
-        (self._load(paths).withColumn("file", F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0))
-         .join(place, "file").drop("file").repartition(len(groups), "number")
+        (self._load(paths).withColumn("file", F.substring_index("_metadata.file_path", "/", -2))
+         .join(place, "file").drop("file").repartitionById(len(groups), "number")
          .write.partitionBy("number").mode("overwrite").format(self.format).save(f"{self.storage.root}/{merging}"))
         changed: dict[str, dict[str, int]] = {}
         for number, (hour, names) in enumerate(groups):
@@ -127,6 +127,6 @@ class HourlyFolders:
                  for name in self._catalogue(hour)[1]["files"]]
         if not paths:
             raise FileNotFoundError(f"no files in the hourly folders of {self.storage.root}")
-        path = F.col("_metadata.file_path")
-        return self._load(paths).select("*", F.regexp_extract(path, "([^/]+)/[^/]+$", 1).alias(BUCKET),
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        return self._load(paths).select("*", folder.alias(BUCKET),
                                         F.col("_metadata.file_name").alias("file"))
