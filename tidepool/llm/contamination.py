@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.llm.folders import written
-from tidepool.llm.wordhash import byte_classes, portions
+from tidepool.llm.wordhash import byte_classes, map_texts, portions
 
 SIZE = 13
 # Bytes of benchmark text in one automaton.  A longer benchmark is scanned for
@@ -138,11 +138,11 @@ def _hits(docs: DataFrame, carried: F.Column, benchmark: DataFrame, size: int, t
                         F.lit(None).cast("array<long>").alias("item_ids"))
     blocks = list(_block_filters(benchmark, item_column, item_text_column, block_bytes))
     for items in blocks[:-1]:
-        found = written(found.mapInArrow(_scanner(_sent(spark, items), size, last=False), found.schema),
+        found = written(map_texts(found, _scanner(_sent(spark, items), size, last=False), found.schema),
                         "benchmark-scan")
     schema = StructType([found.schema["carried"], *StructType.fromDDL(
         "n_words long, n_hit long, spans array<struct<start:int,end:int>>, item_ids array<long>")])
-    return found.mapInArrow(_scanner(_sent(spark, blocks[-1]), size, last=True), schema)
+    return map_texts(found, _scanner(_sent(spark, blocks[-1]), size, last=True), schema)
 
 
 def _sent(spark, items: DataFrame):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import components
 from tidepool.llm.folders import written
 from tidepool.llm.repeats import is_repeated, repeated_keys
-from tidepool.llm.wordhash import WordHasher, byte_classes, mix, portions, whole_windows, windows
+from tidepool.llm.wordhash import WordHasher, byte_classes, map_texts, mix, portions, whole_windows, windows
 
 SIZE = 5
 PERCENT = 80
@@ -103,8 +103,8 @@ def shingle_sets(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                      pa.array(high.view(np.int64)), pa.array(low.view(np.int64)), lists],
                     names=["doc_id", "document", "n_shingles", "high", "low", "shingles"])
 
-    return texts.mapInArrow(
-        describe, "doc_id long, document long, n_shingles long, high long, low long, shingles array<long>")
+    return map_texts(
+        texts, describe, "doc_id long, document long, n_shingles long, high long, low long, shingles array<long>")
 
 
 def _totals(values: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.folders import written
-from tidepool.llm.wordhash import portions
+from tidepool.llm.wordhash import map_texts, portions
 
 LENGTH = 2048
 END = 1
@@ -126,8 +126,8 @@ def tokenized(docs: DataFrame, tokenizer_dir: str, id_column: str = "doc_id",
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                         F.col(source_column).cast("string").alias("source"), F.col(text_column).alias("text"))
-    return written(texts.mapInArrow(encode, "doc_id long, source string, ids binary, tokens long, "
-                                            "part int, before long"), "token-ids")
+    return written(map_texts(texts, encode, "doc_id long, source string, ids binary, tokens long, "
+                                    "part int, before long"), "token-ids")
 
 
 class Rounds:

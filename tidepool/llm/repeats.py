@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 
-from tidepool.llm.wordhash import mix, portions
+from tidepool.llm.wordhash import map_texts, mix, portions
 
 BITS = 27
 # Cells that one task gathers before it passes them on.
@@ -99,7 +99,7 @@ def repeated_keys(df: DataFrame,
             schema=_SCHEMA)
 
     spark = df.sparkSession
-    merged = (df.mapInArrow(sketch, "part int, cells binary").repartition("part")
+    merged = (map_texts(df, sketch, "part int, cells binary").repartition("part")
               .mapInArrow(merge, "part int, cells binary"))
     bitmap = np.zeros((depth * ranges, (1 << _RANGE) // 8), np.uint8)
     for part, found in merged.collect():  # at most one row of 8 KB per cell range

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidepool.llm.wordhash import portions
+from tidepool.llm.wordhash import map_texts, portions
 
 # Labelled texts that a lexicon is learned from at most.
 TRAIN_ROWS = 30_000
@@ -118,7 +118,7 @@ def _counted(texts: DataFrame, count) -> dict[str, tuple[int, int]]:
                  pa.array([n * (1 - toxic) for (_, toxic), n in totals.items()], pa.int64()),
                  pa.array([n * toxic for (_, toxic), n in totals.items()], pa.int64())],
                 names=["term", "clean", "toxic"])
-    return (texts.mapInArrow(run, "term string, clean long, toxic long")
+    return (map_texts(texts, run, "term string, clean long, toxic long")
             .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
 
 
@@ -235,7 +235,7 @@ def _strengths(docs: DataFrame, lexicon: Lexicon, carried: F.Column, text_column
             found = [strength(folded(text.as_py(), folding), machine) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["carried"], pa.array(found, pa.float64())],
                                              names=["carried", "strength"])
-    return texts.mapInArrow(run, StructType([texts.schema["carried"], StructField("strength", DoubleType())]))
+    return map_texts(texts, run, StructType([texts.schema["carried"], StructField("strength", DoubleType())]))
 
 
 def _score(lexicon: Lexicon) -> F.Column:

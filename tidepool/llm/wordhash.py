@@ -9,12 +9,17 @@ the buffer.  No Python object is made per word.  Equal words have equal
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+# Bytes of rows that Spark and a Python worker exchange at once, each holding copies of them.
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Bytes handled at once; bounds the temporary arrays (about 40 bytes a byte).
 CHUNK_BYTES = 400_000
 _SPACES = b" \t\n\x0b\x0c\r"
@@ -64,6 +69,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data or b"", np.uint8), bounds
 
 
+def map_texts(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` in batches of limited size, however long the texts are.
+
+    Spark limits batches by a session setting, which stays as it is if the session has its own.
+    """
+    conf = df.sparkSession.conf
+    if _BATCH_SETTING not in conf.getAll:
+        conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def portions(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The batches in slices of ``rows`` rows, which keeps copies of them small."""
     for batch in batches:
