Operations stream: compare and decode each record once for both outputs

Symptom: operations_to_parquet_resumable shuffled ten times what it read: 135 MB for 13 MB of records.
Evidence: Valid and rejected records were written by two queries. Each compared all records by a shuffle, kept them, then compared them again before decoding; from the second micro-batch on there was one more shuffle of the records.
Fix: One query fills both folders. It drops copies in one shuffle of the columns that are used and keeps the decoded records, from which both outputs are written. Progress stays where the query for valid records had it; let both old queries finish before going on with an existing checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 419 s, shuffle 1.46 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2388 -> 1212 s, shuffle 9.02 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.17 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 658 -> 377 s, shuffle 1.46 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.20 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -28,7 +28,7 @@ def op_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "op_records")
 
 
-def decode_operations(records: DataFrame) -> DataFrame:
+def decode_operations(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct records with ``event_time, table_name, operation, reason``.
 
     Strict rules: the value must be UTF-8 text of a JSON object;
@@ -36,7 +36,8 @@ def decode_operations(records: DataFrame) -> DataFrame:
     integer (``12.0`` is rejected); ``table_name`` and ``operation`` JSON
     strings.  Reasons, first that applies: ``null_value``, ``not_json``,
     ``bad_event_time``, ``bad_table_name``, ``bad_operation``.  Fields are
-    null on rejected records.
+    null on rejected records.  ``dedupe=False`` is for input already
+    de-duplicated upstream.
     """
     text = F.col("_text")
     doc = F.col("_doc")
@@ -49,7 +50,8 @@ def decode_operations(records: DataFrame) -> DataFrame:
               .when(F.col("table_name").isNull(), F.lit("bad_table_name"))
               .when(F.col("operation").isNull(), F.lit("bad_operation")))
     ok = F.col("reason").isNull()
-    decoded = (J.with_parsed(distinct_records(records, ["value", "timestamp"])
+    decoded = (J.with_parsed((distinct_records(records, ["value", "timestamp"]) if dedupe
+                              else records)
                              .withColumn("_text", F.try_validate_utf8(F.col("value"))), "_text")
                .withColumn("event_time", event_time)
                .withColumn("table_name", table_name)

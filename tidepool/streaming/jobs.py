@@ -27,8 +27,9 @@ from tidepool.plans import chat, operations, orders, readings, sales, tweets
 from tidepool.sinks.files import console
 from tidepool.sinks.hourly import HourlyFolders
 from tidepool.sinks.keyed import KeyedTable, merge_stream
+from tidepool.sources.kafka import RECORD_ID
 from tidepool.streaming.offsets import take_once
-from tidepool.streaming.state import run_with_state
+from tidepool.streaming.state import run_with_state, write_batch
 from tidepool.streaming.windows import Windowed
 
 # Part of a table of windows that windows of one hour share.
@@ -129,20 +130,24 @@ def operations_to_parquet_stream(records: DataFrame, output_path: str, quarantin
                                  checkpoint_root: str, trigger: dict | None = None):
     """Valid operation records into a Parquet folder, rejects (with reason)
     into a quarantine folder, each record once however late a copy comes.
+    One query fills both, so records are compared and decoded once.
 
     A micro-batch's files appear when all of them are written; one that runs
     again replaces its own files, so nothing is lost or repeated."""
-    def start(name: str, path: str, pick):
-        def step(batch: DataFrame, carry: DataFrame | None):
-            return pick(operations.decode_operations(batch)), batch.sparkSession.range(0)
-        root = f"{checkpoint_root}/{name}"
-        return run_with_state(records, step, path, f"{root}/state", f"{root}/progress", trigger,
-                              prepare=_once(f"{root}/state"))
-
-    return (start("valid", output_path, lambda decoded: decoded.filter(F.col("reason").isNull()).select(
-                "partition", "offset", *operations.OPERATION_FIELDS)),
-            start("quarantine", quarantine_path, lambda decoded: decoded.filter(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "timestamp", "value", "reason")))
+    root = f"{checkpoint_root}/valid"
+
+    def prepare(batch: DataFrame, number: int) -> DataFrame:
+        decoded = take_once(batch.select(*RECORD_ID, "value", "timestamp"), number, f"{root}/state/offsets",
+                            lambda new: operations.decode_operations(new, dedupe=False))
+        write_batch(decoded.filter(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "timestamp", "value", "reason"), quarantine_path, number)
+        return decoded
+
+    def step(decoded: DataFrame, carry: DataFrame | None):
+        valid = decoded.filter(F.col("reason").isNull())
+        return valid.select("partition", "offset", *operations.OPERATION_FIELDS), decoded.sparkSession.range(0)
+
+    return (run_with_state(records, step, output_path, f"{root}/state", f"{root}/progress", trigger, prepare=prepare),)
 
 
 def english_tweets_hourly_stream(stream: DataFrame, folders: HourlyFolders, checkpoint: str,
