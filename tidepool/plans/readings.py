Silence gaps: reduce readings that lie close together before sorting them

Symptom: feed_silence_gaps shuffled more than it read: 50 MB for 46 MB of readings.
Evidence: Nearly every reading has an event time of its own, so taking distinct times removed little: 2,382,102 of 2,400,000 rows went through two shuffles and a sort.
Fix: No gap can lie between readings of a feed within one stretch of time as long as the threshold, so only the first and last time of each stretch is shuffled and sorted. The gaps found are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 381 s, shuffle 0.65 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 370 -> 110 MB; at 6 GB of input CPU 2404 -> 1460 s, shuffle 4.55 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 38 -> 45 s, peak JVM execution memory of a task 705 -> 371 MB; with hot keys, at 1 GB of input CPU 534 -> 502 s, shuffle 0.65 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 370 -> 110 MB.

@@ -15,7 +15,7 @@ from tidepool.functions.lines import millis_to_timestamp, parse_reading, timesta
 from tidepool.functions.times import utc_hour
 from tidepool.operators.ordered import (Running, arrival_index, materialize, order_splits,
                                         previous_max, running)
-from tidepool.operators.sessions import session_totals
+from tidepool.operators.sessions import session_totals, spans
 from tidepool.operators.windows import (duration_ms, floor_to, on_time, sliding_aggregate, tumbling,
                                         window_bounds, with_watermark)
 from tidepool.sources.tables import read_table
@@ -212,15 +212,17 @@ def feed_sliding_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_silence_gaps_from(feed: DataFrame, threshold="60 seconds") -> DataFrame:
     """Per feed, stretches of event time longer than ``threshold`` with no
-    valid reading, between consecutive distinct event times."""
+    valid reading, between consecutive distinct event times.
+
+    Readings too close for a gap between them are first reduced to their
+    first and last time, so a busy feed is as little to sort as a quiet one."""
     threshold_ms = duration_ms(threshold)
-    times = materialize(valid_from(feed).select("feed", "ms").distinct())
-    prev = previous_max(times, ["ms"], "ms", "_prev", keys=["feed"])
-    gaps = prev.filter(F.col("_prev").isNotNull()
-                       & F.coalesce(F.try_subtract("ms", "_prev") > threshold_ms, F.lit(True)))
+    busy = materialize(spans(valid_from(feed), ["feed"], "ms", threshold_ms, {}))
+    prev = previous_max(busy, ["first_ms"], "last_ms", "_prev", keys=["feed"])
+    gap_ms = F.try_subtract("first_ms", "_prev")
+    gaps = prev.filter(F.col("_prev").isNotNull() & F.coalesce(gap_ms > threshold_ms, F.lit(True)))
     return gaps.select("feed", millis_to_timestamp(F.col("_prev")).alias("gap_start"),
-                       millis_to_timestamp(F.col("ms")).alias("gap_end"),
-                       F.try_subtract("ms", "_prev").alias("gap_ms"))
+                       millis_to_timestamp(F.col("first_ms")).alias("gap_end"), gap_ms.alias("gap_ms"))
 
 
 def feed_silence_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
