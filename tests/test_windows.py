@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -36,6 +37,28 @@ def test_panes_equal_row_expansion(spark, size, slide):
         sorted(map(tuple, want.select(cols).collect()))
 
 
+@pytest.mark.parametrize("size,slide", [(5000, 2000), (1000, 4000)])
+def test_panes_without_watermark_and_odd_rows(spark, size, slide):
+    rng = random.Random(size)
+    # rows without a key, a time or a value, and rows that come twice
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *[rng.randint(-300_000, 300_000) for _ in range(9)]]),
+             rng.choice([None, 1, 2, 3])) for _ in range(400)] * 2
+    df = spark.createDataFrame(rows, "k string, ms long, v int")
+    got = sliding_aggregate(df, ["k"], "ms", size, slide, {"s": ("sum", "v"), "n": ("count", None)})
+    want = (sliding(df, "ms", size, slide).groupBy("k", "window_start_ms", "window_end_ms")
+            .agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")))
+    assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_panes_travel_with_their_start_and_totals_only(spark):
+    df = spark.createDataFrame([("a", 1, 1)], "k string, ms long, v int")
+    plan = sliding_aggregate(df, ["k"], "ms", 6000, 1000, {"s": ("sum", "v")})._jdf.queryExecution().executedPlan().toString()
+    shuffled = [re.findall(r"(\w+)#", below[below.rindex("["):]) if "Project" in below else re.findall(
+        r"(\w+)#", re.search(r"keys=\[(.*?)\]", below).group(1))
+        for line, below in zip(plan.splitlines(), plan.splitlines()[1:]) if "Exchange" in line]
+    assert shuffled == [["k", "_block", "_pane", "s"], ["k", "_pane"]]
+
+
 def test_duration_parsing():
     assert duration_ms("5 seconds") == 5000
     assert duration_ms("1 minute") == 60_000

Sliding windows: shuffle each pane's start and totals, not its windows

Symptom: feed_sliding_avg shuffled more than it read: 60 MB for 46 MB of readings.
Evidence: Readings are totalled by pane, and the totals cross two shuffles. Every total carried the first window of its pane and a constant through the first one, and its first and last window through the second.
Fix: These windows follow from the start of the pane, so they are worked out after each shuffle instead of being sent. All sliding windows use this; which rows belong together is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 468 -> 402 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1956 -> 1802 s, shuffle 4.38 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 393 -> 440 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -120,34 +120,36 @@ def sliding_aggregate(df: DataFrame, keys: list[str], ms: str, size, slide,
     """
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     pane_ms = math.gcd(size_ms, slide_ms)
-    pane = floor_to(F.col(ms), pane_ms)
-    first = _ceil_to(F.try_add(pane, F.lit(pane_ms - size_ms)), slide_ms)
-    last = floor_to(pane, slide_ms)
-    windows = ((last - first) / F.lit(slide_ms) + F.lit(1)).cast("long")
-    rows = df.withColumn("_pane", pane).withColumn("_first", first).withColumn("_n", windows)
+    first = _ceil_to(F.try_add("_pane", F.lit(pane_ms - size_ms)), slide_ms)
+    last = floor_to(F.col("_pane"), slide_ms)
+    windows = ((last - F.col("_first")) / F.lit(slide_ms) + F.lit(1)).cast("long")
+    rows = (df.withColumn("_pane", floor_to(F.col(ms), pane_ms)).withColumn("_first", first)
+            .withColumn("_n", windows))
     if watermark:
         late = ((F.try_subtract(floor_to(F.try_subtract(F.col(watermark), F.lit(size_ms)), slide_ms), F.col("_first")))
                 / F.lit(slide_ms) + F.lit(1)).cast("long")
         skip = F.when(F.col(watermark).isNull(), F.lit(0)).otherwise(
             F.least(F.greatest(late, F.lit(0)), F.col("_n")))
-        rows = rows.withColumn("_skip", skip.cast("long"))
+        rows = rows.withColumn("_skip", skip.cast("long")).filter(F.col("_skip") < F.col("_n"))
+        low, pane = first + F.col("_skip") * F.lit(slide_ms), ["_pane", "_skip"]
     else:
-        rows = rows.withColumn("_skip", F.lit(0).cast("long"))
+        rows = rows.filter(F.col("_n") > 0)
+        low, pane = first, ["_pane"]
     partial = []
     for name, (kind, col) in aggs.items():
         if kind == "count":
             partial.append(F.count(F.lit(1)).alias(name))
         else:
             partial.append({"sum": F.sum, "min": F.min, "max": F.max}[kind](col).alias(name))
-    panes = (rows.filter(F.col("_skip") < F.col("_n"))
-             .groupBy(*keys, "_pane", "_first", "_skip").agg(*partial))
+    # The windows of a pane follow from its start.  They are worked out again
+    # after each shuffle, so that the totals travel with few columns.
+    panes = rows.groupBy(*keys, *pane).agg(*partial)
     block_ms = _BLOCK * max(size_ms, slide_ms)
-    low, high = F.col("_first") + F.col("_skip") * F.lit(slide_ms), floor_to(F.col("_pane"), slide_ms)
-    placed = (panes.withColumn("_low", low).withColumn("_high", high)
+    placed = (panes.withColumn("_low", low).withColumn("_high", last)
               .withColumn("_block", F.explode(F.expr(f"sequence(_low div {block_ms}, _high div {block_ms})")))
-              .select(*keys, "_block", "_low", "_high", *aggs)
+              .select(*keys, "_block", *pane, *aggs)
               .repartition(fine_width(df.sparkSession), *keys, "_block"))
-    spread = (placed.withColumn("window_start_ms", F.explode(F.sequence("_low", "_high", F.lit(slide_ms).cast("long"))))
+    spread = (placed.withColumn("window_start_ms", F.explode(F.sequence(low, last, F.lit(slide_ms).cast("long"))))
               .where(F.expr(f"window_start_ms div {block_ms} = _block")))
     merged = spread.groupBy(*keys, "_block", "window_start_ms").agg(
         *[_MERGE[kind](name).alias(name) for name, (kind, _) in aggs.items()]).drop("_block")
